@@ -227,9 +227,9 @@ WITH r AS (
   FROM sellout_feed WHERE id IS NULL
 )
 SELECT (SELECT coalesce(max(id), 0) FROM sellout_loaded)
-       + row_number() OVER (ORDER BY {sql_strict_ts('sale_date')} NULLS LAST, sale_date COLLATE "C" NULLS LAST,
-                            product_name COLLATE "C" NULLS LAST, customer_name COLLATE "C" NULLS LAST,
-                            quantity NULLS LAST, sale_amount NULLS LAST, store_location COLLATE "C" NULLS LAST)
+       + row_number() OVER (ORDER BY {sql_strict_ts('sale_date')} NULLS LAST, sale_date NULLS LAST,
+                            product_name NULLS LAST, customer_name NULLS LAST,
+                            quantity NULLS LAST, sale_amount NULLS LAST, store_location NULLS LAST)
          AS new_id,
        product_name, customer_name, sale_date, quantity, sale_amount, store_location
 FROM r
