@@ -46,7 +46,7 @@ def array_elements(v) -> Column:
 
 def field(v, name: str) -> Column:
     """The value stored under key ``name``; SQL NULL when the key is absent."""
-    return F.variant_get(_col(v), f"$.{name}")
+    return F.variant_get(_col(v), f"$.{name}", "variant")
 
 
 def is_present(value) -> Column:

@@ -85,10 +85,14 @@ def check_primary_key(feed: DataFrame, target: DataFrame) -> DataFrame:
     return flagged.select("id", "sale_date", v.alias("violations")).where(F.size("violations") > 0)
 
 
-def row_rule_reasons(date_text: Column | None = F.col("sale_date")) -> list[tuple[Column, str]]:
-    """Per-row sale rules: date shape, int quantity, storable amount, text length."""
+def row_rule_reasons(date_text: str | None = "sale_date") -> list[tuple[Column, str]]:
+    """Per-row sale rules: date shape, int quantity, storable amount, text length.
+
+    ``date_text`` names the sale-date text column; ``None`` skips the date rule.
+    """
     rules = []
     if date_text is not None:
+        date_text = F.col(date_text)
         rules.append((date_text.isNotNull() & parse_iso_timestamp(date_text).isNull(), "sale_date"))
     rules += [
         (F.coalesce(~fits_int(F.col("quantity")), F.lit(False)), "quantity"),

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from tillflow.functions.dates import parse_iso_timestamp
 from tillflow.plans import common as C
+from tillflow.plans.common import sql_strict_ts
 from tillflow.schemas import CLIENT_DOCUMENT_SCHEMA, SALE_RECORD_SCHEMA, SALE_TABLE_SCHEMA
 from tillflow.session import work_dir
 from tillflow.sinks import files
@@ -24,6 +25,16 @@ def rest_json_scan(spark: SparkSession, folder: str) -> DataFrame:
     return R.bind_sale_records(R.capture_elements(C.responses(spark, folder)))
 
 
+def normalize_sale_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured records mapped to the seven sale fields, with the strict mapping's errors."""
+    return R.normalize_sale_records(R.capture_elements(C.responses(spark, folder)))
+
+
+def check_sale_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured records with fields that are neither NULL nor of the declared JSON type."""
+    return R.sale_type_violations(R.capture_elements(C.responses(spark, folder)))
+
+
 def capture_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Non-200 and unparseable captures, the ones that yield no records."""
     return R.capture_report(C.responses(spark, folder))
@@ -163,3 +174,99 @@ def client_registry_write(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "documents")
     files.append_documents(C.registry(spark, folder), path)
     return spark.read.schema(CLIENT_DOCUMENT_SCHEMA).json(path)
+
+
+# Reference SQL for the capture plans: DuckDB reads each successful body as
+# a JSON list, unnests it with 0-based positions and types values with
+# json_type, which names integers UBIGINT or BIGINT.
+CAPTURE_ELEMENTS_CTE = """
+c AS (SELECT DISTINCT fetch_id, body FROM sellout_responses WHERE http_status = 200),
+p AS (SELECT fetch_id, try_cast(body AS JSON[]) AS arr FROM c),
+e AS (SELECT fetch_id, unnest(arr) AS j, unnest(range(len(arr))) AS position FROM p WHERE len(arr) > 0)"""
+
+
+def _sql_bound(field: str) -> str:
+    t = f"json_type(j, '$.{field}')"
+    if field == "id":
+        return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.id') AS BIGINT) END"
+    if field == "quantity":
+        return f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.quantity') AS INTEGER) END"
+    if field == "sale_amount":
+        return (
+            f"CASE WHEN {t} IN ('UBIGINT', 'BIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(j, '$.sale_amount') AS DOUBLE) END"
+        )
+    return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(j, '$.{field}') END"
+
+
+def _sql_bad_fields() -> str:
+    from tillflow.schemas import SALE_COLUMNS
+
+    parts = [
+        f"CASE WHEN coalesce(json_type(j, '$.{f}') <> 'NULL', false) AND ({_sql_bound(f)}) IS NULL THEN '{f}' END"
+        for f in SALE_COLUMNS
+    ]
+    return "list_filter([" + ", ".join(parts) + "], lambda x: x IS NOT NULL)"
+
+
+REST_JSON_SCAN_SQL = (
+    "WITH "
+    + CAPTURE_ELEMENTS_CTE
+    + "\nSELECT fetch_id, CAST(position AS INTEGER) AS position, "
+    + ", ".join(
+        f"{_sql_bound(f)} AS {f}"
+        for f in ("id", "product_name", "customer_name", "sale_date", "quantity", "sale_amount", "store_location")
+    )
+    + f", {_sql_bad_fields()} AS bad_fields FROM e"
+)
+
+CHECK_SALE_TYPES_SQL = (
+    "WITH "
+    + CAPTURE_ELEMENTS_CTE
+    + f""", v AS (
+  SELECT fetch_id, CAST(position AS INTEGER) AS position,
+         CASE WHEN json_type(j) <> 'OBJECT' THEN ['record'] ELSE {_sql_bad_fields()} END AS violations
+  FROM e)
+SELECT * FROM v WHERE len(violations) > 0"""
+)
+
+NORMALIZE_SALE_RECORDS_SQL = (
+    "WITH "
+    + CAPTURE_ELEMENTS_CTE
+    + f""", m AS (
+  SELECT fetch_id, CAST(position AS INTEGER) AS position,
+    CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.id') AS BIGINT) END AS id,
+    json_extract_string(j, '$.product_name') AS product_name,
+    json_extract_string(j, '$.customer_name') AS customer_name,
+    CASE WHEN json_type(j, '$.sale_date') = 'VARCHAR'
+         THEN {sql_strict_ts("json_extract_string(j, '$.sale_date')")} END AS sale_date,
+    CASE WHEN json_type(j, '$.quantity') IN ('UBIGINT', 'BIGINT')
+         THEN try_cast(json_extract(j, '$.quantity') AS BIGINT) END AS quantity,
+    CASE WHEN json_type(j, '$.sale_amount') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+           THEN CAST(json_extract(j, '$.sale_amount') AS DOUBLE)
+         WHEN json_type(j, '$.sale_amount') = 'VARCHAR'
+              AND regexp_full_match(json_extract_string(j, '$.sale_amount'), '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*')
+           THEN CAST(trim(json_extract_string(j, '$.sale_amount')) AS DOUBLE) END AS sale_amount,
+    json_extract_string(j, '$.store_location') AS store_location
+  FROM e)
+SELECT *, list_filter([CASE WHEN sale_date IS NULL THEN 'sale_date' END,
+                       CASE WHEN sale_amount IS NULL THEN 'sale_amount' END], lambda x: x IS NOT NULL) AS error
+FROM m"""
+)
+
+RESPONSE_ERROR_SUMMARY_SQL = """
+WITH c AS (SELECT DISTINCT * FROM sellout_responses),
+p AS (SELECT *, CASE WHEN http_status = 200 THEN try_cast(body AS JSON[]) END AS arr FROM c),
+e AS (SELECT endpoint, unnest(arr) AS j FROM p WHERE len(arr) > 0),
+ids AS (
+  SELECT endpoint, count(*) AS records,
+         count(DISTINCT CASE WHEN json_type(j, '$.id') IN ('UBIGINT', 'BIGINT')
+                             THEN try_cast(json_extract(j, '$.id') AS BIGINT) END) AS distinct_ids
+  FROM e GROUP BY endpoint)
+SELECT p.endpoint, count(*) AS captures, count(*) FILTER (WHERE http_status <> 200) AS failed,
+       count(*) FILTER (WHERE http_status = 200 AND arr IS NULL) AS unparseable,
+       count(*) FILTER (WHERE arr IS NOT NULL AND len(arr) = 0) AS empty,
+       coalesce(max(ids.records), 0) AS records, coalesce(max(ids.distinct_ids), 0) AS distinct_ids,
+       min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM p LEFT JOIN ids USING (endpoint) GROUP BY p.endpoint
+"""

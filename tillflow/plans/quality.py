@@ -15,7 +15,6 @@ from tillflow.operators import contracts
 from tillflow.operators.numbering import dense_global_number
 from tillflow.plans import common as C
 from tillflow.plans.common import sql_fraction_ts, sql_money, sql_strict_ts, sql_too_long
-from tillflow.sources import responses as R
 
 
 def check_length(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,16 +104,6 @@ SELECT id, fetch_id, len(reasons) = 0 AS valid, reasons FROM r
 """
 
 
-def normalize_sale_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured records mapped to the seven sale fields, with the strict mapping's errors."""
-    return R.normalize_sale_records(R.capture_elements(C.responses(spark, folder)))
-
-
-def check_sale_types(spark: SparkSession, folder: str) -> DataFrame:
-    """Captured records with fields that are neither NULL nor of the declared JSON type."""
-    return R.sale_type_violations(R.capture_elements(C.responses(spark, folder)))
-
-
 def conform_products(spark: SparkSession, folder: str) -> DataFrame:
     """The product master in the short form, flagging missing name or price."""
     return conform_ops.conform_products(C.products(spark, folder))

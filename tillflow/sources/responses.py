@@ -192,7 +192,7 @@ def read_inferred_records(elements: DataFrame, schema: list[tuple[str, str]] | N
     schema = schema if schema is not None else infer_record_schema(elements)
     cols = []
     for key, kind in schema:
-        value = F.variant_get(F.col("record"), f'$["{key}"]') if "." in key else J.field("record", key)
+        value = F.variant_get(F.col("record"), f'$["{key}"]', "variant") if "." in key else J.field("record", key)
         if kind == "string":
             cols.append(J.as_text(value).alias(key))
         else:
