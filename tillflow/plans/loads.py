@@ -188,3 +188,169 @@ SELECT r.month, r.id, r.parsed AS sale_date
 FROM rows r JOIN marks m USING (month)
 WHERE m.mark_before IS NULL OR r.parsed > m.mark_before
 """
+
+
+# --- loads that write -------------------------------------------------------------------------
+
+
+def load_feed(spark: SparkSession, feed: DataFrame, target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS,
+              quarantine_root: str | None = None):
+    """Select feed rows newer than the target's mark, check them, append the accepted ones.
+
+    ``target`` is a :class:`~tillflow.sinks.target.ParquetTarget`.  Rejected
+    rows go to ``quarantine_root`` with their reasons.  Returns the
+    :class:`~tillflow.operators.incremental.LoadResult` with the marks before
+    and after; the appended rows are ``target.read_batch(result.batch)``.
+    """
+    loader = inc.SalesLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
+    return loader.load(feed.select(*SALE_COLUMNS))
+
+
+def load_captures(spark: SparkSession, responses_df: DataFrame, target, as_of=C.AS_OF,
+                  lookback_days=C.LOOKBACK_DAYS, quarantine_root: str | None = None):
+    """Load captured ERP responses through the declared sale schema (the documented job).
+
+    Non-200 and unparseable captures yield no records (see
+    :func:`tillflow.sources.responses.capture_report`).  Records with a field
+    of the wrong JSON type are rejected with reason ``type`` once they fall in
+    the delta; the others follow :func:`load_feed`'s rule and contract.
+    """
+    from tillflow.sources import responses as R
+
+    bound = R.bind_sale_records(R.capture_elements(responses_df))
+    parsed = bound.withColumn("sale_date", parse_iso_timestamp("sale_date"))
+    loader = inc.SalesLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
+    delta = inc.newer_than(parsed, loader.current_mark())
+    typed_ok = delta.where(F.size("bad_fields") == 0).select(*SALE_COLUMNS)
+    if quarantine_root is not None:
+        bad = delta.where(F.size("bad_fields") > 0).select(*SALE_COLUMNS, F.array(F.lit("type")).alias("reasons"))
+        bad.write.mode("errorifexists").parquet(f"{quarantine_root}/type")
+        loader.quarantine_root = f"{quarantine_root}/contract"
+    return loader.load(typed_ok, date_parsed=True)
+
+
+class StrictMappingError(ValueError):
+    """A captured record has a sale_date or sale_amount the strict mapping refuses."""
+
+
+def strict_sale_records(responses_df: DataFrame) -> DataFrame:
+    """Captured records mapped strictly, or :class:`StrictMappingError` if any record fails.
+
+    The check is one aggregate over all records, run before anything is
+    written; only the count of refused records reaches the driver.  The
+    result has the columns of a schema inferred from the records: sorted by
+    name, whole numbers as bigint, amounts as double.
+    """
+    from tillflow.sources import responses as R
+
+    mapped = R.normalize_sale_records(R.capture_elements(responses_df))
+    refused = mapped.where(F.size("error") > 0).select(F.count(F.lit(1))).first()[0]
+    if refused:
+        raise StrictMappingError(f"{refused} captured records have a malformed sale_date or sale_amount")
+    return mapped.select(
+        "customer_name", "id", "product_name", "quantity", "sale_amount", "sale_date", "store_location"
+    )
+
+
+def load_captures_strict(spark: SparkSession, responses_df: DataFrame, target, as_of=C.AS_OF,
+                         lookback_days=C.LOOKBACK_DAYS):
+    """The alternative job: strict mapping first, then the load; any bad record stops it.
+
+    Returns the accepted rows in the inferred shape (columns sorted by name,
+    amounts as rounded doubles).  Raises :class:`StrictMappingError` before
+    writing anything when a record is malformed, leaving target and mark as
+    they were.
+    """
+    records = strict_sale_records(responses_df)
+    loader = inc.SalesLoader(spark, target, as_of, lookback_days)
+    result = loader.load(records.select(*SALE_COLUMNS), date_parsed=True)
+    rows = target.read_batch(result.batch)
+    return rows.select(
+        "customer_name",
+        "id",
+        "product_name",
+        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("sale_amount").cast("double").alias("sale_amount"),
+        "sale_date",
+        "store_location",
+    )
+
+
+STRICT_COLUMNS = "customer_name string, id bigint, product_name string, quantity bigint, sale_amount double, " \
+                 "sale_date timestamp_ntz, store_location string"
+
+
+def rewrite_target_types(target_df: DataFrame) -> DataFrame:
+    """The target with sale_amount as double and sale_date as spaced text."""
+    from tillflow.functions.dates import timestamp_to_text
+
+    return target_df.withColumns(
+        {"sale_amount": F.col("sale_amount").cast("double"), "sale_date": timestamp_to_text("sale_date")}
+    )
+
+
+def rewrite_in_place(spark: SparkSession, path: str) -> DataFrame:
+    """Retype the sales table at ``path`` onto itself without losing rows; return it read back."""
+    from tillflow.sinks.target import replace_in_place
+
+    current = spark.read.parquet(path)
+    replace_in_place(spark, path, rewrite_target_types(current))
+    return spark.read.parquet(path)
+
+
+def accepted_versions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted latest versions in stored form, rejected versions with reasons)."""
+    from tillflow.operators.contracts import reasons_array
+    from tillflow.functions.money import fits_int, money_overflow
+    from tillflow.functions.text import too_long
+    from tillflow.operators.records import latest_sale_version
+
+    v = latest_sale_version(feed, count_versions=False)
+    reasons = reasons_array(
+        (F.col("sale_date").isNull(), "sale_date"),
+        (F.coalesce(~fits_int(F.col("quantity")), F.lit(False)), "quantity"),
+        (money_overflow("sale_amount"), "sale_amount"),
+        (too_long("product_name") | too_long("customer_name") | too_long("store_location"), "length"),
+    )
+    checked = v.withColumn("reasons", reasons)
+    accepted = inc.to_stored_sale(checked.where(F.size("reasons") == 0))
+    return accepted, checked.where(F.size("reasons") > 0)
+
+
+def merge_versions(target_df: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Target rows without an accepted version, plus every accepted version (by id)."""
+    kept = target_df.join(accepted.select("id"), "id", "left_anti")
+    return kept.unionByName(accepted.select(*target_df.columns))
+
+
+def upsert_in_place(spark: SparkSession, path: str, feed: DataFrame, quarantine_path: str | None = None):
+    """Merge each sale's latest accepted version into the table at ``path`` in one publish."""
+    from tillflow.sinks.target import replace_in_place
+
+    accepted, rejected = accepted_versions(feed)
+    if quarantine_path is not None:
+        rejected.write.mode("errorifexists").parquet(quarantine_path)
+    current = spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
+    replace_in_place(spark, path, merge_versions(current, accepted))
+    return spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
+
+
+def create_sales_table_if_absent(spark: SparkSession, name: str, location: str) -> DataFrame:
+    """Create the sales table ``name`` at ``location`` unless it exists; return it.
+
+    Columns follow the stored sale: texts as ``varchar(100)`` (enforced by
+    Spark on insert), money as ``decimal(10,2)``.  Key and NOT NULL rules
+    are declared as table properties; Parquet tables do not enforce them,
+    so loads check them with the sale contract.  An existing table, or
+    existing data at ``location``, is left untouched.
+    """
+    spark.sql(
+        f"""
+        CREATE TABLE IF NOT EXISTS {name} (
+          id BIGINT, product_name VARCHAR(100), customer_name VARCHAR(100), sale_date TIMESTAMP_NTZ,
+          quantity INT, sale_amount DECIMAL(10,2), store_location VARCHAR(100))
+        USING parquet LOCATION '{location}'
+        TBLPROPERTIES ('primary_key' = 'id', 'not_null' = 'id')
+        """
+    )
+    return spark.table(name)

@@ -96,3 +96,22 @@ class ParquetTarget:
     def initialize_from(self, rows: DataFrame) -> str:
         """Publish ``rows`` as the table's first batch."""
         return self.publish(rows)
+
+
+def replace_in_place(spark: SparkSession, path: str, new_rows: DataFrame) -> str:
+    """Replace the table at ``path`` with ``new_rows``, which may be computed from it.
+
+    The new rows are first written completely to a sibling staging folder;
+    only then is the old folder moved aside (kept as ``<path>._replaced-<token>``
+    for recovery) and the staged folder moved into place.  A job that reads
+    the table it replaces therefore never loses rows: the read finishes
+    before anything is moved.  Between the two renames the path is briefly
+    absent; readers that must never see that should read through a catalog
+    table whose location is switched instead.
+    """
+    token = new_token()
+    staged = f"{path}._staging-{token}"
+    new_rows.write.mode("errorifexists").parquet(staged)
+    rename(spark, path, f"{path}._replaced-{token}")
+    rename(spark, staged, path)
+    return path
