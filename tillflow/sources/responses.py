@@ -45,23 +45,25 @@ def classify_captures(responses: DataFrame) -> DataFrame:
     ).withColumn("empty", F.col("parsed") & (F.size(J.array_elements("body_json")) == 0))
 
 
-def capture_elements(responses: DataFrame) -> DataFrame:
+def capture_elements(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per element of every successful capture whose body is a JSON array.
 
     Columns: ``fetch_id``, 0-based ``position`` and the element as a variant
     ``record``.  Non-200 captures and bodies that are not JSON arrays give
     no rows; :func:`capture_report` lists them.
     """
-    ok = unique_captures(responses.where(F.col("http_status") == OK_STATUS).select("fetch_id", "body"))
+    ok = responses.where(F.col("http_status") == OK_STATUS).select("fetch_id", "body")
+    if deduplicate:
+        ok = unique_captures(ok)
     parsed = ok.select("fetch_id", J.parse_json("body").alias("v")).where(J.is_json_array("v"))
     return parsed.select("fetch_id", F.posexplode(J.array_elements("v")).alias("position", "record")).select(
         "fetch_id", F.col("position").cast("int").alias("position"), "record"
     )
 
 
-def capture_report(responses: DataFrame) -> DataFrame:
+def capture_report(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Captures that yield no records: non-200 status or a body that is not a JSON array."""
-    c = classify_captures(unique_captures(responses))
+    c = classify_captures(unique_captures(responses) if deduplicate else responses)
     return c.where(~F.col("parsed")).select(
         "fetch_id",
         "endpoint",
