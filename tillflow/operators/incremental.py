@@ -228,7 +228,7 @@ def marks_by_batch(batches: DataFrame, start_mark, batch_order: list[str], ts: s
     columns; the result has one row per batch: ``batch``, ``mark_before``.
     """
     order_cols = [c for c in batch_order if c != "batch"]
-    per_batch = batches.groupBy("batch").agg(F.max(ts).alias("batch_max"), *[F.first(c).alias(c) for c in order_cols])
+    per_batch = batches.groupBy("batch").agg(F.max(ts).alias("batch_max"), *[F.min(c).alias(c) for c in order_cols])
     running = Window.orderBy(*order_cols, "batch").rowsBetween(Window.unboundedPreceding, -1)
     start = ntz_literal(start_mark)
     earlier = F.max("batch_max").over(running)

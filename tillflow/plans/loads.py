@@ -140,11 +140,13 @@ WITH start AS (
   SELECT max(sale_date) AS m FROM sellout_loaded
   WHERE sale_date >= TIMESTAMP '{C.AS_OF}' - INTERVAL {C.LOOKBACK_DAYS} DAY
 ), rows AS (
-  SELECT DISTINCT fetch_id, fetched_at, id, product_name, customer_name, sale_date, quantity,
+  SELECT DISTINCT fetch_id, id, product_name, customer_name, sale_date, quantity,
          sale_amount, store_location, {sql_strict_ts('sale_date')} AS parsed
   FROM sellout_feed WHERE fetched_at >= TIMESTAMP '{BATCHES_FROM}'
-), b AS (
-  SELECT fetch_id, min(fetched_at) AS fetched_at, max(parsed) AS bmax FROM rows GROUP BY fetch_id
+), t AS (SELECT fetch_id, min(fetched_at) AS fetched_at FROM sellout_feed
+        WHERE fetched_at >= TIMESTAMP '{BATCHES_FROM}' GROUP BY fetch_id),
+b AS (
+  SELECT fetch_id, min(t.fetched_at) AS fetched_at, max(parsed) AS bmax FROM rows JOIN t USING (fetch_id) GROUP BY fetch_id
 ), marks AS (
   SELECT fetch_id,
          greatest((SELECT m FROM start),
