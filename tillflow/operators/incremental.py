@@ -125,6 +125,12 @@ def to_stored_sale(rows: DataFrame) -> DataFrame:
     )
 
 
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows in stored form, rejected rows with reasons) of a checked delta."""
+    accepted = to_stored_sale(checked.where(F.size("reasons") == 0))
+    return accepted, checked.where(F.size("reasons") > 0)
+
+
 # --- loader ---------------------------------------------------------------------------------
 
 
@@ -172,35 +178,42 @@ class SalesLoader:
             self._mark_known = True
         return self.mark
 
-    def plan(self, source: DataFrame, date_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
-        """(accepted rows in stored form, rejected rows with reasons) for ``source``."""
+    def checked(self, source: DataFrame, date_parsed: bool = False) -> DataFrame:
+        """The delta of ``source`` (exact copies once) with the reasons barring each row."""
         parsed = source if date_parsed else source.withColumn("sale_date", parse_iso_timestamp("sale_date"))
         delta = newer_than(parsed, self.current_mark())
-        checked = delta_reasons(delta, self.target.read())
-        accepted = to_stored_sale(checked.where(F.size("reasons") == 0))
-        rejected = checked.where(F.size("reasons") > 0)
-        return accepted, rejected
+        return delta_reasons(delta, self.target.read())
+
+    def plan(self, source: DataFrame, date_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
+        """(accepted rows in stored form, rejected rows with reasons) for ``source``."""
+        checked = self.checked(source, date_parsed)
+        return split_checked(checked)
 
     def load(self, source: DataFrame, date_parsed: bool = False) -> LoadResult:
         """Select, check and append one batch; the mark moves only after the publish.
 
-        Rejected rows are written to the quarantine folder first (when one
-        is configured).  The accepted rows are staged and published with one
-        rename; the maximum date and row count are observed during that
-        write rather than recomputed.
+        With a quarantine folder, the checked delta is checkpointed once to
+        the shared checkpoint folder (it feeds two writes) and the rejected
+        rows are written first.  The accepted rows are staged and published
+        with one rename; their maximum date and count are observed during
+        that write rather than recomputed.
         """
         from pyspark.sql import Observation
 
         mark_before = self.current_mark()
-        accepted, rejected = self.plan(source, date_parsed)
+        checked = self.checked(source, date_parsed)
         quarantine_path = None
         quarantined = 0
         if self.quarantine_root is not None:
             from tillflow.sinks.target import new_token
 
+            checked = checked.checkpoint(eager=True)
             quarantine_path = f"{self.quarantine_root}/{new_token()}"
+            q_obs = Observation("quarantine")
+            rejected = split_checked(checked)[1].observe(q_obs, F.count(F.lit(1)).alias("rows"))
             rejected.write.mode("errorifexists").parquet(quarantine_path)
-            quarantined = self.spark.read.parquet(quarantine_path).count()
+            quarantined = int(q_obs.get.get("rows", 0) or 0)
+        accepted = split_checked(checked)[0]
         obs = Observation("load")
         observed = accepted.observe(obs, F.max("sale_date").alias("max_date"), F.count(F.lit(1)).alias("rows"))
         token = self.target.publish(observed)
