@@ -65,24 +65,24 @@ def test_trend_fit_matches_weighted_least_squares(spark):
 
 
 def test_forecast_on_held_out_weeks(spark, small_dir):
-    """Fit on the history before four held-out weeks; the forecast must beat predicting no sales."""
+    """Fit on the history before four held-out weeks; in squared error the forecast
+    must beat both predicting no sales and the trend variant."""
     from pyspark.sql import functions as F
 
-    from tillflow.functions.text import city_key, product_key
-    from tillflow.operators.records import current_sales
-    from tillflow.plans import common
-
     held_out = insights.demand_forecast(spark, small_dir, as_of="2025-11-17")
     assert held_out.where("forecast_units < 0").count() == 0
     assert held_out.count() == 4 * held_out.select("product", "store").distinct().count()
-    cur = current_sales(common.feed(spark, small_dir)).select(
-        product_key("product_name").alias("product"), city_key("store_location").alias("store"), "sale_date", "quantity"
-    )
-    actual = weekly_units(cur, ["product", "store"]).where(
+    actual = weekly_units(insights.demand_history(spark, small_dir), ["product", "store"]).where(
         (F.col("week") >= F.lit(dt.date(2025, 11, 17))) & (F.col("week") < F.lit(dt.date(2025, 12, 15)))
     )
-    joined = held_out.join(actual, ["product", "store", "week"], "left").fillna(0, ["units"])
-    errors = joined.agg(
-        F.sum(F.abs(F.col("forecast_units") - F.col("units"))).alias("model"), F.sum("units").alias("zero")
-    ).first()
-    assert errors["model"] < errors["zero"]
+
+    def squared_error(fc):
+        j = fc.join(actual, ["product", "store", "week"], "full").fillna(0, ["units", "forecast_units"])
+        return j.agg(
+            F.sum((F.col("forecast_units") - F.col("units")) ** 2).alias("model"), F.sum(F.col("units") ** 2).alias("zero")
+        ).first()
+
+    model = squared_error(held_out)
+    trend = squared_error(insights.demand_forecast(spark, small_dir, as_of="2025-11-17", with_trend=True))
+    assert model["model"] < model["zero"]
+    assert model["model"] < trend["model"]

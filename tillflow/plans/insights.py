@@ -60,19 +60,28 @@ def customer_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# Quantities outside this range are returns or entry errors, not demand.
+DEMAND_QUANTITY_RANGE = (1, 10_000)
+
+
+def demand_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Current sales as demand observations: normalised product and store, date, units."""
+    cur = current_sales(C.feed(spark, folder)).select(
+        product_key("product_name").alias("product"), city_key("store_location").alias("store"), "sale_date", "quantity"
+    )
+    lo, hi = DEMAND_QUANTITY_RANGE
+    return cur.where(F.col("product").isNotNull() & F.col("store").isNotNull() & F.col("quantity").between(lo, hi))
+
+
 def demand_forecast(
-    spark: SparkSession, folder: str, as_of=C.AS_OF, history_weeks: int = 26, horizon: int = 4
+    spark: SparkSession, folder: str, as_of=C.AS_OF, history_weeks: int = 26, horizon: int = 4, with_trend=False
 ) -> DataFrame:
     """Weekly units per product and store for the ``horizon`` weeks from ``as_of``.
 
     Series are current sales keyed by normalised product name and store
     city; the fit uses the ``history_weeks`` full weeks before ``as_of``.
     """
-    cur = current_sales(C.feed(spark, folder)).select(
-        product_key("product_name").alias("product"), city_key("store_location").alias("store"), "sale_date", "quantity"
-    )
-    cur = cur.where(F.col("product").isNotNull() & F.col("store").isNotNull())
     keys = ["product", "store"]
-    weekly = weekly_units(cur, keys)
-    fitted = fit_trend(weekly, keys, as_of, history_weeks)
+    weekly = weekly_units(demand_history(spark, folder), keys)
+    fitted = fit_trend(weekly, keys, as_of, history_weeks, with_trend=with_trend)
     return forecast(fitted, keys, as_of, horizon)
