@@ -52,7 +52,7 @@ def registry(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, REGISTRY)
 
 
-# Builders of DuckDB expressions for the reference SQL kept beside each
+# Builders of DuckDB expressions for the equivalent SQL kept beside each
 # plan: the strict sale-time parse, the ISO parse allowing a fraction,
 # rounding half away from zero on the shortest decimal text, money that fits
 # decimal(10,2), and the name normal forms.

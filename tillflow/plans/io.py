@@ -176,7 +176,7 @@ def client_registry_write(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CLIENT_DOCUMENT_SCHEMA).json(path)
 
 
-# Reference SQL for the capture plans: DuckDB reads each successful body as
+# Equivalent DuckDB SQL for the capture plans: DuckDB reads each successful body as
 # a JSON list, unnests it with 0-based positions and types values with
 # json_type, which names integers UBIGINT or BIGINT.
 CAPTURE_ELEMENTS_CTE = """

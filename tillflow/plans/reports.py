@@ -26,7 +26,7 @@ def _current(spark, folder) -> DataFrame:
     return current_sales(C.feed(spark, folder))
 
 
-# Reference SQL for the current version of each sale, shared by the report SQL.
+# Equivalent DuckDB SQL for the current version of each sale, shared by the report SQL.
 CURRENT_SALES_CTE = f"""
 cur AS (
   SELECT * FROM (

@@ -72,7 +72,7 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# Reference SQL (DuckDB) for the final results of the streams.
+# Equivalent DuckDB SQL for the final results of the streams.
 INCREMENTAL_STREAM_SQL = f"""
 WITH start AS (SELECT max(sale_date) AS m FROM sellout_loaded),
 rows AS (
