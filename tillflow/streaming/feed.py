@@ -239,10 +239,13 @@ def run_snapshot_stream(aggregated: DataFrame, sink: SnapshotSink, checkpoint: s
 class FirstDeliveryStream:
     """Emit each distinct record once, with the fetch that first delivered it.
 
-    Within a micro-batch the first delivery is the smallest (fetched_at,
-    fetch_id); records already emitted by earlier micro-batches are removed
-    with an anti-join on a record hash plus null-safe equality of the seven
-    sale columns.
+    A streaming aggregation per record keeps, in the state store, the
+    earliest delivery (fetched_at, fetch_id) and the first and last
+    micro-batch time in which the record appeared.  In ``update`` mode a
+    micro-batch outputs only the records it touched; those whose first and
+    last micro-batch times are equal appeared for the first time in it, and
+    are published.  State lookups cost per record touched, not per record
+    ever seen, and replays of a micro-batch restore the same state and time.
     """
 
     def __init__(self, spark: SparkSession, sink_root: str):
@@ -253,16 +256,24 @@ class FirstDeliveryStream:
         token = _epoch_token(epoch_id)
         if path_exists(self.spark, f"{self.sink.root}/batch={token}"):
             return
-        first = batch.groupBy(*SALE_COLUMNS).agg(F.min(F.struct("fetched_at", "fetch_id")).alias("f"))
-        first = first.select(*SALE_COLUMNS, F.col("f.fetch_id").alias("fetch_id"))
-        first = first.withColumn("_h", F.xxhash64(*SALE_COLUMNS))
-        seen = self.sink.read().select(*SALE_COLUMNS).withColumn("_h", F.xxhash64(*SALE_COLUMNS))
-        cond = [first["_h"] == seen["_h"]] + [first[c].eqNullSafe(seen[c]) for c in SALE_COLUMNS]
-        new = first.join(seen, cond, "left_anti").drop("_h")
-        self.sink.publish(new, token=token)
+        new = batch.where(F.col("seen_first") == F.col("seen_last"))
+        self.sink.publish(new.select(*SALE_COLUMNS, F.col("first.fetch_id").alias("fetch_id")), token=token)
+
+    def aggregate(self, stream: DataFrame) -> DataFrame:
+        # current_timestamp() is fixed per micro-batch (and restored on replay).
+        stamped = stream.withColumn("_batch_time", F.current_timestamp())
+        return stamped.groupBy(*SALE_COLUMNS).agg(
+            F.min(F.struct("fetched_at", "fetch_id")).alias("first"),
+            F.min("_batch_time").alias("seen_first"),
+            F.max("_batch_time").alias("seen_last"),
+        )
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = (
+            self.aggregate(stream).writeStream.outputMode("update")
+            .foreachBatch(self.process)
+            .option("checkpointLocation", checkpoint)
+        )
         return _run(writer, available_now)
 
     def result(self) -> DataFrame:
