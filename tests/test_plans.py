@@ -53,3 +53,15 @@ def test_jdbc_parallel_ranges_and_pushed_filter(spark, scratch, small_dir):
     assert recent.count() == loads.scan_or_empty(spark, small_dir).count()
     jdbc.staged_append(target.limit(3), url, "NEW_SALES", props, writers=2)
     assert jdbc.read_table(spark, url, "NEW_SALES", props).count() == 3
+
+
+def test_jdbc_self_rewrite_keeps_every_row(spark, scratch, small_dir):
+    url = f"jdbc:derby:{os.path.join(scratch, 'db2')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", "preferTimestampNTZ": "true"}
+    target = common.target(spark, small_dir)
+    jdbc.staged_append(target, url, "SALES", props, writers=2)
+    current = jdbc.read_table(spark, url, "SALES", props)
+    retyped = loads.rewrite_target_types(current)
+    back = jdbc.staged_overwrite(retyped, url, "SALES", os.path.join(scratch, "stage"), props, writers=2)
+    assert back.count() == target.count()
+    assert dict(back.dtypes)["sale_amount"] == "double" and dict(back.dtypes)["sale_date"] == "string"
