@@ -98,9 +98,16 @@ def delta_reasons(delta: DataFrame, target: DataFrame) -> DataFrame:
     Exact copies count once.  Reasons, in order: null_id, in_target,
     repeated_id (another delta record carries the id with other values),
     quantity, sale_amount, length.
+
+    The target is probed only for the delta's ids: its id column is
+    semi-joined with the (small) set of delta ids, which adaptive execution
+    broadcasts when its measured size allows, so the large target is
+    scanned for one column and never shuffled.
     """
     records = delta.select(*SALE_COLUMNS).distinct()
-    flagged = _flag_by_id(records, target_ids(target), "in_target")
+    delta_ids = records.select("id").where(F.col("id").isNotNull()).distinct()
+    loaded = target.select("id").join(delta_ids, "id", "left_semi")
+    flagged = _flag_by_id(records, target_ids(loaded), "in_target")
     flagged = _flag_by_id(flagged, ids_with_conflicts(records), "repeated_id")
     reasons = reasons_array(
         (F.col("id").isNull(), "null_id"),
@@ -179,10 +186,19 @@ class SalesLoader:
         return self.mark
 
     def checked(self, source: DataFrame, date_parsed: bool = False) -> DataFrame:
-        """The delta of ``source`` (exact copies once) with the reasons barring each row."""
+        """The delta of ``source`` (exact copies once) with the reasons barring each row.
+
+        The target is probed for existing ids only within the delta's id
+        range, a literal filter: serial ids rise with sale time, so the
+        Parquet reader (or the database) skips every older row group and the
+        probe reads the recent end of the target, not all of it.
+        """
         parsed = source if date_parsed else source.withColumn("sale_date", parse_iso_timestamp("sale_date"))
         delta = newer_than(parsed, self.current_mark())
-        return delta_reasons(delta, self.target.read())
+        lo, hi = delta.agg(F.min("id"), F.max("id")).first()
+        ids = self.target.read().select("id")
+        probe = ids.where(F.lit(False)) if lo is None else ids.where(F.col("id").between(F.lit(lo), F.lit(hi)))
+        return delta_reasons(delta, probe)
 
     def plan(self, source: DataFrame, date_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
         """(accepted rows in stored form, rejected rows with reasons) for ``source``."""

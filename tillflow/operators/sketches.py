@@ -4,9 +4,9 @@
   mergeable sketch per group.
 * Quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary
   with a rank-error bound of ``1 / accuracy``).
-* Exact medians are computed from a value histogram: rows are first counted
-  per (group, value) with partial aggregation, so the per-group window that
-  locates the middle ranks holds one row per *distinct* value, not per sale.
+* Exact medians use Spark's ``median``, whose buffer counts distinct values:
+  rows are combined per task first, so a group's final merge holds one
+  entry per *distinct* value, not per sale.
 * Per-group samples rank rows by a seeded hash and keep the ``k`` smallest in
   two stages: first within (group, salt) buckets, then within the group over
   at most ``salts * k`` survivors, so a group with a third of all rows is
@@ -23,23 +23,14 @@ from pyspark.sql.window import Window
 def exact_median(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
     """Per ``group``: the median of non-NULL ``value`` (mean of the two middle values when even).
 
+    Spark's exact ``median`` keeps a count per distinct value as its buffer:
+    each task combines its rows first, and only the distinct values of a
+    group meet in the final merge, so a store with a third of all sales
+    costs its number of distinct amounts there, not its number of sales.
     Returns ``group``, ``n`` (count of values) and ``name``.
     """
     v = df.where(F.col(value).isNotNull())
-    hist = v.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_upto", F.sum("_c").over(w)).withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-    # 0-based ranks of the middle values: floor((n-1)/2) and floor(n/2).
-    lo = F.floor((F.col("_n") - 1) / 2)
-    hi = F.floor(F.col("_n") / 2)
-    hits = hist.where(
-        ((F.col("_upto") - F.col("_c") <= lo) & (lo < F.col("_upto")))
-        | ((F.col("_upto") - F.col("_c") <= hi) & (hi < F.col("_upto")))
-    )
-    return hits.groupBy(group).agg(
-        F.first("_n").alias("n"),
-        ((F.min(value) + F.max(value)) / 2).alias(name),
-    )
+    return v.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.median(value).alias(name))
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, k: int, seed: int, salts: int = 64) -> DataFrame:
