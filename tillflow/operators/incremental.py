@@ -271,14 +271,15 @@ def load_batches_closed_form(
 
     ``rows`` carries ``batch``, the ``batch_order`` columns and parsed dates.
     Within a batch, rows equal in all seven sale columns are appended once.
-    The batch table is broadcast only after its size is checked against
-    ``max_batches``; it holds one row per batch, not per sale.
+    The batch table (one row per batch, not per sale) is checkpointed once,
+    its size checked against ``max_batches`` and only then broadcast.  Rows
+    are filtered by their batch's mark before exact copies are removed, so
+    only appended rows take part in that shuffle.
     """
-    marks = marks_by_batch(rows, start_mark, batch_order, ts)
+    marks = marks_by_batch(rows, start_mark, batch_order, ts).checkpoint(eager=True)
     n = marks.count()
     if n > max_batches:
         raise ValueError(f"{n} batches exceed the broadcast bound of {max_batches}")
-    deduped = rows.dropDuplicates(["batch", *SALE_COLUMNS])
-    joined = deduped.join(F.broadcast(marks), "batch")
+    joined = rows.join(F.broadcast(marks), "batch")
     keep = F.col("mark_before").isNull() | (F.col(ts) > F.col("mark_before"))
-    return joined.where(keep)
+    return joined.where(keep).dropDuplicates(["batch", *SALE_COLUMNS])

@@ -122,13 +122,21 @@ class IncrementalStream:
         self.spark = spark
         self.sink = ParquetTarget(spark, sink_root, STREAM_LOAD_SCHEMA)
         self.base_mark = existing_target.agg(F.max("sale_date")).first()[0]
+        self._mark = None
+        self._mark_known = False
 
     def current_mark(self):
-        appended = self.sink.read().agg(F.max("sale_date")).first()[0]
-        marks = [m for m in (self.base_mark, appended) if m is not None]
-        return max(marks) if marks else None
+        """The carried mark: read from the sink once per run, then kept from the batches it publishes."""
+        if not self._mark_known:
+            appended = self.sink.read().agg(F.max("sale_date")).first()[0]
+            marks = [m for m in (self.base_mark, appended) if m is not None]
+            self._mark = max(marks) if marks else None
+            self._mark_known = True
+        return self._mark
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
+        from pyspark.sql import Observation
+
         token = _epoch_token(epoch_id)
         if path_exists(self.spark, f"{self.sink.root}/batch={token}"):
             return
@@ -144,7 +152,11 @@ class IncrementalStream:
             "store_location",
             "fetch_id",
         )
-        self.sink.publish(out, token=token)
+        obs = Observation(f"stream-{epoch_id}")
+        self.sink.publish(out.observe(obs, F.max("sale_date").alias("max_date")), token=token)
+        new_max = obs.get.get("max_date")
+        if new_max is not None and (self._mark is None or new_max > self._mark):
+            self._mark = new_max
 
     def run(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
