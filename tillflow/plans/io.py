@@ -46,34 +46,46 @@ def json_inferred_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def response_error_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Per endpoint: captures, failures, unparseable and empty bodies, records and distinct ids."""
-    caps = R.classify_captures(C.responses(spark, folder).dropDuplicates())
-    elems = caps.where("parsed").select(
-        "endpoint", F.explode(R.J.array_elements("body_json")).alias("record")
-    )
-    id_value = R.J.field("record", "id")
-    ids = elems.select(
-        "endpoint", F.when(R.J.is_whole_number(id_value), R.J.as_type(id_value, "bigint")).alias("rid")
-    )
-    per_endpoint_ids = ids.groupBy("endpoint").agg(
-        F.count(F.lit(1)).alias("records"), F.count_distinct("rid").alias("distinct_ids")
-    )
-    per_capture = caps.groupBy("endpoint").agg(
+    """Per endpoint: captures, failures, unparseable and empty bodies, records and distinct ids.
+
+    Bodies are parsed where they are read and never shuffled: each capture
+    is reduced to a few flags and its element count, copies (rows sharing
+    ``fetch_id``) collapse on that small row, and record ids are counted
+    distinct per endpoint, which copies cannot change.
+    """
+    caps = R.classify_captures(C.responses(spark, folder))
+    per_capture = caps.select(
+        "fetch_id",
+        "endpoint",
+        "fetched_at",
+        "ok",
+        "parsed",
+        "empty",
+        F.when(F.col("parsed"), F.size(R.J.array_elements("body_json"))).otherwise(F.lit(0)).alias("n"),
+    ).dropDuplicates(["fetch_id"])
+    summary = per_capture.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("captures"),
         F.count(F.when(~F.col("ok"), 1)).alias("failed"),
         F.count(F.when(F.col("ok") & ~F.col("parsed"), 1)).alias("unparseable"),
         F.count(F.when(F.col("empty"), 1)).alias("empty"),
+        F.sum("n").alias("records"),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
-    out = per_capture.join(per_endpoint_ids, "endpoint", "left")
+    elems = caps.where("parsed").select("endpoint", F.explode(R.J.array_elements("body_json")).alias("record"))
+    id_value = R.J.field("record", "id")
+    ids = elems.select("endpoint", F.when(R.J.is_whole_number(id_value), R.J.as_type(id_value, "bigint")).alias("rid"))
+    distinct_ids = ids.where(F.col("rid").isNotNull()).distinct().groupBy("endpoint").agg(
+        F.count(F.lit(1)).alias("distinct_ids")
+    )
+    out = summary.join(distinct_ids, "endpoint", "left")
     return out.select(
         "endpoint",
         "captures",
         "failed",
         "unparseable",
         "empty",
-        F.coalesce("records", F.lit(0)).alias("records"),
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
         F.coalesce("distinct_ids", F.lit(0)).alias("distinct_ids"),
         "first_at",
         "last_at",
