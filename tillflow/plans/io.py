@@ -282,3 +282,10 @@ SELECT p.endpoint, count(*) AS captures, count(*) FILTER (WHERE http_status <> 2
        min(fetched_at) AS first_at, max(fetched_at) AS last_at
 FROM p LEFT JOIN ids USING (endpoint) GROUP BY p.endpoint
 """
+
+CAPTURE_PROBLEMS_SQL = """
+WITH c AS (SELECT DISTINCT fetch_id, endpoint, fetched_at, http_status, body FROM sellout_responses)
+SELECT fetch_id, endpoint, fetched_at, http_status,
+       CASE WHEN http_status <> 200 THEN 'failed' ELSE 'unparseable' END AS problem
+FROM c WHERE http_status <> 200 OR try_cast(body AS JSON[]) IS NULL
+"""

@@ -12,12 +12,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings a sell-out job wants whatever the cluster size: adaptive execution
-# (runtime coalescing, skew splitting, broadcast of small join sides measured
-# at run time), zone-free timestamps and no web UI.
+# (runtime coalescing to ~128 MB partitions, skew splitting, broadcast of
+# small join sides measured at run time), RocksDB for streaming state that
+# outgrows executor memory, zone-free timestamps and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.ui.enabled": "false",
