@@ -79,10 +79,34 @@ SELECT id, sale_date, v AS violations FROM (
 """
 
 
+def split_quarantine(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Write valid rows to ``clean_path`` and the others, with reasons, to ``quarantine_path``.
+
+    The checked rows are checkpointed once to the shared checkpoint folder so
+    the two writes do not validate the feed twice.
+    """
+    checked = checked.checkpoint(eager=True)
+    checked.where("valid").drop("valid", "reasons").write.mode("errorifexists").parquet(clean_path)
+    checked.where("NOT valid").drop("valid").write.mode("errorifexists").parquet(quarantine_path)
+
+
 def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feed row with the sale-contract rules it breaks and whether it is loadable."""
-    q = contracts.sale_quarantine(C.feed(spark, folder))
-    return q.select("id", "fetch_id", "valid", "reasons")
+    """Validate every feed row and split the feed into a clean table and a quarantine with reasons.
+
+    Returns every row's id, fetch_id, validity and reasons, read back from the two tables.
+    """
+    from tillflow.session import work_dir
+
+    root = work_dir(spark, "sale-quarantine")
+    checked = contracts.sale_quarantine(C.feed(spark, folder))
+    split_quarantine(checked, f"{root}/clean", f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/clean").select(
+        "id", "fetch_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")
+    )
+    quarantined = spark.read.parquet(f"{root}/quarantine").select(
+        "id", "fetch_id", F.lit(False).alias("valid"), "reasons"
+    )
+    return clean.unionByName(quarantined)
 
 
 SALE_QUARANTINE_SQL = f"""

@@ -143,3 +143,36 @@ def apply_restored_dates(target: DataFrame, restored: DataFrame) -> DataFrame:
     return j.select(
         *[F.coalesce("sale_date", "_restored").alias(c) if c == "sale_date" else F.col(c) for c in target.columns]
     )
+
+
+def recover_late_rows(spark: SparkSession, feed: DataFrame, target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS):
+    """Append the late, tied and undated records that pass the sale contract to ``target``.
+
+    ``target`` is a :class:`~tillflow.sinks.target.ParquetTarget` (or any
+    target with ``read`` and ``publish``).  The records are checked like a
+    delta (ids already loaded or shared with other values are rejected) and
+    published in one rename.  Returns ``(accepted, rejected)`` where
+    ``accepted`` is the published batch read back.
+    """
+    late = late_rows(feed, target.read(), as_of, lookback_days)
+    delta = late.select(*SALE_COLUMNS)
+    checked = inc.delta_reasons(delta, target.read()).checkpoint(eager=True)
+    accepted, rejected = inc.split_checked(checked)
+    token = target.publish(accepted)
+    return target.read_batch(token), rejected
+
+
+def repair_dates_in_place(spark: SparkSession, path: str, feed: DataFrame):
+    """Fill lost sale times of the sales table at ``path`` from the feed, in one publish.
+
+    Returns ``(restored, still_missing)``: the ids with their restored time,
+    and the ids that keep a NULL sale_date because no delivery has one.
+    """
+    from tillflow.schemas import SALE_TABLE_SCHEMA
+    from tillflow.sinks.target import replace_in_place
+
+    current = spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
+    restored = restored_dates(current, feed).checkpoint(eager=True)
+    replace_in_place(spark, path, apply_restored_dates(current, restored))
+    repaired = spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
+    return restored, repaired.where(F.col("sale_date").isNull()).select("id")
