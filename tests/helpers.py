@@ -16,9 +16,9 @@ def norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dict):
         return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
@@ -42,8 +42,34 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return ("f", float(f"{v:.6g}"))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", repr(v))
+
+
+def same_rows(got: Counter, want: Counter) -> bool:
+    """Equal multisets of rows, floats compared with a relative tolerance of 1e-9
+    (sums of doubles differ in their last bits with the order of addition)."""
+    if got == want:
+        return True
+    a = sorted(got.elements(), key=_coarse)
+    b = sorted(want.elements(), key=_coarse)
+    return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+
+
 def assert_same(df, sql: str, folder: str):
     got = rows_of(df.collect())
     want = rows_of(duck(folder).sql(sql).fetchall())
     extra, missing = got - want, want - got
-    assert not extra and not missing, f"spark-only {list(extra.items())[:3]} duckdb-only {list(missing.items())[:3]}"
+    assert same_rows(got, want), f"spark-only {list(extra.items())[:3]} duckdb-only {list(missing.items())[:3]}"
