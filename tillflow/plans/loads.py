@@ -281,8 +281,11 @@ def load_captures_strict(spark: SparkSession, responses_df: DataFrame, target, a
     )
 
 
-STRICT_COLUMNS = "customer_name string, id bigint, product_name string, quantity bigint, sale_amount double, " \
-                 "sale_date timestamp_ntz, store_location string"
+# Columns of the strict job's output: inferred from the records, sorted by name.
+STRICT_COLUMNS = (
+    "customer_name string, id bigint, product_name string, quantity bigint, sale_amount double, "
+    "sale_date timestamp_ntz, store_location string"
+)
 
 
 def rewrite_target_types(target_df: DataFrame) -> DataFrame:
