@@ -93,3 +93,17 @@ def test_documents_append_twice_doubles_clients(spark, scratch, small_dir):
     back = spark.read.schema(CLIENT_DOCUMENT_SCHEMA).json(path)
     counts = {r["cliente_id"]: r["count"] for r in back.groupBy("cliente_id").count().collect()}
     assert set(counts.values()) == {2} and len(counts) == registry.count()
+
+
+def test_even_write_balances_a_hot_store(spark, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    rows = [(i, "hot" if i % 3 else f"s{i % 50}") for i in range(30_000)]
+    df = spark.createDataFrame(rows, "id long, store_location string").repartition(7, "store_location")
+    out = os.path.join(scratch, "even")
+    files.write_evenly(df, out, 10)
+    counts = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(out + "/part-*.parquet")]
+    assert len(counts) == 10 and sum(counts) == 30_000
+    assert max(counts) - min(counts) <= 0.01 * 30_000 + 1
