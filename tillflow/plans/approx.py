@@ -53,6 +53,9 @@ def audit_sample(spark: SparkSession, folder: str, k: int = 20, seed: int = AUDI
 def amount_outliers(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
     """Sales whose amount is more than ``threshold`` median absolute deviations from the store median."""
     s = _stores(spark, folder).select("id", "store", "sale_amount").where(F.col("sale_amount").isNotNull())
+    # Three narrow columns of current sales feed the median, the deviations and
+    # the final join; checkpointing them keeps the feed shuffle to one pass.
+    s = s.checkpoint(eager=True)
     med = sketches.exact_median(s, "store", "sale_amount", "median").select("store", "median")
     dev = s.join(med, "store").withColumn("dev", F.abs(F.col("sale_amount") - F.col("median")))
     mad = sketches.exact_median(dev, "store", "dev", "mad").select("store", "mad")

@@ -79,15 +79,14 @@ SELECT id, sale_date, v AS violations FROM (
 """
 
 
-def split_quarantine(checked: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows to ``clean_path`` and the others, with reasons, to ``quarantine_path``.
+def split_quarantine(checked: DataFrame, root: str) -> tuple[str, str]:
+    """Write checked rows once, partitioned by ``valid``: the clean table is
+    ``<root>/valid=true`` and the quarantine with reasons ``<root>/valid=false``.
 
-    The checked rows are checkpointed once to the shared checkpoint folder so
-    the two writes do not validate the feed twice.
+    Returns the two table paths.
     """
-    checked = checked.checkpoint(eager=True)
-    checked.where("valid").drop("valid", "reasons").write.mode("errorifexists").parquet(clean_path)
-    checked.where("NOT valid").drop("valid").write.mode("errorifexists").parquet(quarantine_path)
+    checked.write.mode("errorifexists").partitionBy("valid").parquet(root)
+    return f"{root}/valid=true", f"{root}/valid=false"
 
 
 def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,15 +97,8 @@ def sale_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     from tillflow.session import work_dir
 
     root = work_dir(spark, "sale-quarantine")
-    checked = contracts.sale_quarantine(C.feed(spark, folder))
-    split_quarantine(checked, f"{root}/clean", f"{root}/quarantine")
-    clean = spark.read.parquet(f"{root}/clean").select(
-        "id", "fetch_id", F.lit(True).alias("valid"), F.array().cast("array<string>").alias("reasons")
-    )
-    quarantined = spark.read.parquet(f"{root}/quarantine").select(
-        "id", "fetch_id", F.lit(False).alias("valid"), "reasons"
-    )
-    return clean.unionByName(quarantined)
+    split_quarantine(contracts.sale_quarantine(C.feed(spark, folder)), root)
+    return spark.read.parquet(root).select("id", "fetch_id", F.col("valid").cast("boolean").alias("valid"), "reasons")
 
 
 SALE_QUARANTINE_SQL = f"""
