@@ -118,3 +118,17 @@ def test_documents_round_trip_and_masking(spark, odd_dir):
                 for key, value in (method["configuracao"] or {}).items():
                     if key in ("password", "token"):
                         assert value in (None, "***")
+
+
+def test_reports_from_a_materialised_current_sales_table(spark, small_dir, scratch):
+    import os
+
+    from helpers import rows_of, same_rows
+    from tillflow.plans import reports
+
+    table = reports.write_current_sales(spark, small_dir, os.path.join(scratch, "current"))
+    for report in (reports.daily_store_sales, reports.monthly_store_rollup, reports.top_products_per_store,
+                   reports.client_city_sales, approx.approx_top_products, approx.amount_outliers):
+        direct = rows_of(report(spark, small_dir).collect())
+        shared = rows_of(report(spark, small_dir, current=table).collect())
+        assert same_rows(direct, shared), report.__name__

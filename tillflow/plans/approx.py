@@ -15,44 +15,55 @@ from tillflow.plans.reports import CURRENT_SALES_CTE
 AUDIT_SEED = 20251215
 
 
-def _stores(spark, folder) -> DataFrame:
-    s = current_sales(C.feed(spark, folder)).withColumn("store", city_key("store_location"))
+def _stores(spark, folder, current: DataFrame | None = None) -> DataFrame:
+    cur = current if current is not None else current_sales(C.feed(spark, folder))
+    s = cur.withColumn("store", city_key("store_location"))
     return s.where(F.col("store").isNotNull())
 
 
-def approx_distinct_customers(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers(
+    spark: SparkSession, folder: str, rsd: float = 0.01, current: DataFrame | None = None
+) -> DataFrame:
     """Estimated distinct customers per store and month (HyperLogLog++, relative error ``rsd``)."""
-    s = _stores(spark, folder)
+    s = _stores(spark, folder, current)
     return s.groupBy("store", F.trunc(F.to_date("sale_date"), "month").alias("month")).agg(
         F.approx_count_distinct(customer_key("customer_name"), rsd).cast("double").alias("customers")
     )
 
 
-def approx_amount_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
+def approx_amount_quantiles(
+    spark: SparkSession, folder: str, accuracy: int = 10_000, current: DataFrame | None = None
+) -> DataFrame:
     """Per store: number of amounts and estimated median and 95th percentile."""
-    s = _stores(spark, folder).where(F.col("sale_amount").isNotNull())
+    s = _stores(spark, folder, current).where(F.col("sale_amount").isNotNull())
     q = F.percentile_approx("sale_amount", [0.5, 0.95], accuracy)
     return s.groupBy("store").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "store", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95")
     )
 
 
-def approx_top_products(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
+def approx_top_products(
+    spark: SparkSession, folder: str, share: float = 0.01, current: DataFrame | None = None
+) -> DataFrame:
     """Products making up at least ``share`` of current sales, with their sales count."""
-    s = current_sales(C.feed(spark, folder))
+    s = current if current is not None else current_sales(C.feed(spark, folder))
     hh = sketches.heavy_hitters(s, product_key("product_name"), share)
     return hh.select(F.col("item").alias("product"), F.col("n").cast("double").alias("est_sales"))
 
 
-def audit_sample(spark: SparkSession, folder: str, k: int = 20, seed: int = AUDIT_SEED) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, folder: str, k: int = 20, seed: int = AUDIT_SEED, current: DataFrame | None = None
+) -> DataFrame:
     """A repeatable random sample of ``k`` current sales per store for manual audit."""
-    s = _stores(spark, folder).select("store", "id", "sale_date")
+    s = _stores(spark, folder, current).select("store", "id", "sale_date")
     return sketches.sample_per_group(s, "store", "id", k, seed)
 
 
-def amount_outliers(spark: SparkSession, folder: str, threshold: float = 5.0) -> DataFrame:
+def amount_outliers(
+    spark: SparkSession, folder: str, threshold: float = 5.0, current: DataFrame | None = None
+) -> DataFrame:
     """Sales whose amount is more than ``threshold`` median absolute deviations from the store median."""
-    s = _stores(spark, folder).select("id", "store", "sale_amount").where(F.col("sale_amount").isNotNull())
+    s = _stores(spark, folder, current).select("id", "store", "sale_amount").where(F.col("sale_amount").isNotNull())
     # Three narrow columns of current sales feed the median, the deviations and
     # the final join; checkpointing them keeps the feed shuffle to one pass.
     s = s.checkpoint(eager=True)

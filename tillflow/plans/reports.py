@@ -22,8 +22,27 @@ from tillflow.plans import common as C
 from tillflow.plans.common import sql_capital, sql_city, sql_strict_ts
 
 
-def _current(spark, folder) -> DataFrame:
-    return current_sales(C.feed(spark, folder))
+def _current(spark, folder, current: DataFrame | None = None) -> DataFrame:
+    return current if current is not None else current_sales(C.feed(spark, folder))
+
+
+def write_current_sales(spark: SparkSession, folder: str, path: str) -> DataFrame:
+    """Materialise current sales once, partitioned by sale month, and return the table.
+
+    Every sales report accepts this table as ``current=``: the feed is then
+    shuffled by id once per refresh instead of once per report, and reports
+    that filter on a period read only that period's month folders.
+    """
+    from tillflow.sinks.files import write_by_month
+
+    write_by_month(current_sales(C.feed(spark, folder)), path)
+    return read_current_sales(spark, path)
+
+
+def read_current_sales(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`write_current_sales`, with the current-sales columns."""
+    cols = ["id", "product_name", "customer_name", "sale_date", "quantity", "sale_amount", "store_location", "fetch_id"]
+    return spark.read.parquet(path).select(*cols)
 
 
 # Equivalent DuckDB SQL for the current version of each sale, shared by the report SQL.
@@ -79,9 +98,9 @@ FROM l JOIN v USING (id)
 """
 
 
-def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
+def daily_store_sales(spark: SparkSession, folder: str, current: DataFrame | None = None) -> DataFrame:
     """Per store and day: sales, units and amount of current sales."""
-    s = _current(spark, folder)
+    s = _current(spark, folder, current)
     return s.groupBy(city_key("store_location").alias("store"), F.to_date("sale_date").alias("day")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("sale_amount").alias("amount")
     )
@@ -95,9 +114,9 @@ FROM cur GROUP BY 1, 2
 """
 
 
-def monthly_store_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_store_rollup(spark: SparkSession, folder: str, current: DataFrame | None = None) -> DataFrame:
     """Monthly sales per store with a subtotal per month and a grand total (a ``ROLLUP``)."""
-    s = _current(spark, folder).select(
+    s = _current(spark, folder, current).select(
         F.trunc(F.to_date("sale_date"), "month").alias("month"),
         city_key("store_location").alias("store"),
         "quantity",
@@ -146,9 +165,9 @@ def unique_products(products: DataFrame) -> DataFrame:
     )
 
 
-def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def category_sales_monthly(spark: SparkSession, folder: str, current: DataFrame | None = None) -> DataFrame:
     """Monthly sales per product category, matching feed names to the product master."""
-    s = _current(spark, folder).withColumn("product", product_key("product_name"))
+    s = _current(spark, folder, current).withColumn("product", product_key("product_name"))
     p = unique_products(C.products(spark, folder)).select(
         "product", F.lit(True).alias("matched"), product_key("category").alias("category")
     )
@@ -172,9 +191,9 @@ GROUP BY 1, 2, 3
 """
 
 
-def top_products_per_store(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+def top_products_per_store(spark: SparkSession, folder: str, k: int = 5, current: DataFrame | None = None) -> DataFrame:
     """The ``k`` best-selling products of each store by units (then amount, then name)."""
-    s = _current(spark, folder).select(
+    s = _current(spark, folder, current).select(
         city_key("store_location").alias("store"), product_key("product_name").alias("product"), "quantity", "sale_amount"
     )
     s = s.where(F.col("store").isNotNull() & F.col("product").isNotNull())
@@ -199,9 +218,9 @@ SELECT store, rank, product, units, amount FROM (
 """
 
 
-def customer_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_sales_summary(spark: SparkSession, folder: str, current: DataFrame | None = None) -> DataFrame:
     """Per customer: purchases, spend, first and last purchase and stores visited."""
-    s = _current(spark, folder).select(
+    s = _current(spark, folder, current).select(
         customer_key("customer_name").alias("customer"),
         city_key("store_location").alias("store"),
         "sale_amount",
@@ -229,9 +248,9 @@ FROM cur WHERE customer_name IS NOT NULL GROUP BY 1
 """
 
 
-def hourly_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_sales_profile(spark: SparkSession, folder: str, current: DataFrame | None = None) -> DataFrame:
     """Per store and hour of day: sales, amount and the hour's share of the store's sales."""
-    s = _current(spark, folder)
+    s = _current(spark, folder, current)
     g = s.groupBy(city_key("store_location").alias("store"), F.hour("sale_date").alias("hour")).agg(
         F.count(F.lit(1)).alias("sales"), F.sum("sale_amount").alias("amount")
     )
@@ -370,14 +389,14 @@ FROM f LEFT JOIN s USING (city)
 """
 
 
-def client_city_sales(spark: SparkSession, folder: str) -> DataFrame:
+def client_city_sales(spark: SparkSession, folder: str, current: DataFrame | None = None) -> DataFrame:
     """Monthly sales in the cities where each client has stores.
 
     Sales are first reduced to one row per city and month; only that small
     table meets the client-city pairs, so a sale is never copied per client
     before aggregation.
     """
-    s = _current(spark, folder).groupBy(
+    s = _current(spark, folder, current).groupBy(
         city_key("store_location").alias("city"), F.trunc(F.to_date("sale_date"), "month").alias("month")
     ).agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("sale_amount").alias("amount"))
     pairs = (
