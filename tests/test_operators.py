@@ -132,3 +132,35 @@ def test_reports_from_a_materialised_current_sales_table(spark, small_dir, scrat
         direct = rows_of(report(spark, small_dir).collect())
         shared = rows_of(report(spark, small_dir, current=table).collect())
         assert same_rows(direct, shared), report.__name__
+
+
+def test_key_rules_with_a_third_of_rows_without_id(spark):
+    """NULL ids bypass the per-id join; the reasons equal a brute-force evaluation."""
+    import datetime as dt
+
+    from tillflow.operators import contracts
+
+    rows = []
+    for i in range(900):
+        sid = None if i % 3 == 0 else i % 200
+        qty = 3_000_000_000 if i % 97 == 0 else i % 20
+        rows.append((1, dt.datetime(2025, 1, 1), sid, "P" if i % 7 else "Q", "C", "2025-01-01T00:00:00", qty, 1.0, "S"))
+    ddl = ("fetch_id long, fetched_at timestamp_ntz, id long, product_name string, customer_name string, "
+           "sale_date string, quantity long, sale_amount double, store_location string")
+    feed = spark.createDataFrame(rows, ddl).repartition(5)
+    got = sorted((r["id"] is None, r["id"] or -1, tuple(r["reasons"])) for r in contracts.sale_quarantine(feed).collect())
+    records = {}
+    for r in rows:
+        if r[2] is not None:
+            records.setdefault(r[2], set()).add(r[2:])
+    expected = []
+    for r in rows:
+        reasons = []
+        if r[2] is None:
+            reasons.append("null_id")
+        elif len(records[r[2]]) > 1:
+            reasons.append("repeated_id")
+        if not -2**31 <= r[6] < 2**31:
+            reasons.append("quantity")
+        expected.append((r[2] is None, r[2] if r[2] is not None else -1, tuple(reasons)))
+    assert got == sorted(expected)
