@@ -148,7 +148,10 @@ def test_key_rules_with_a_third_of_rows_without_id(spark):
     ddl = ("fetch_id long, fetched_at timestamp_ntz, id long, product_name string, customer_name string, "
            "sale_date string, quantity long, sale_amount double, store_location string")
     feed = spark.createDataFrame(rows, ddl).repartition(5)
-    got = sorted((r["id"] is None, r["id"] or -1, tuple(r["reasons"])) for r in contracts.sale_quarantine(feed).collect())
+    got = sorted(
+        (r["id"] is None, -1 if r["id"] is None else r["id"], tuple(r["reasons"]))
+        for r in contracts.sale_quarantine(feed).collect()
+    )
     records = {}
     for r in rows:
         if r[2] is not None:
