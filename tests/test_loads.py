@@ -163,3 +163,15 @@ def test_closed_form_batches_equal_sequential_loads(spark, scratch):
         if dates:
             mark = max(dates) if mark is None else max(mark, max(dates))
     assert closed == sequential
+
+
+def test_target_lookback_reads_prune_month_folders(spark, scratch):
+    target = ParquetTarget(spark, os.path.join(scratch, "t"))
+    rows = [(i, "P", "C", dt.datetime(2024, 1 + i % 4, 5), 1, None, "S") for i in range(40)]
+    target.publish(spark.createDataFrame(rows, SALE_TABLE_SCHEMA))
+    target.publish(spark.createDataFrame([(99, "P", "C", None, 1, None, "S")], SALE_TABLE_SCHEMA))
+    recent = target.read_since(day("03-01"))
+    plan = recent._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    assert sorted({r["sale_date"].month for r in recent.collect()}) == [3, 4]
+    assert target.read().count() == 41

@@ -181,7 +181,11 @@ class SalesLoader:
 
     def current_mark(self):
         if not self._mark_known:
-            self.mark = collect_mark(self.target.read(), self.as_of, self.lookback_days)
+            rows = self.target.read()
+            if self.lookback_days is not None and hasattr(self.target, "read_since"):
+                # Targets that can prune by period read only the lookback window.
+                rows = self.target.read_since(cutoff_literal(self.as_of, self.lookback_days))
+            self.mark = collect_mark(rows, self.as_of, self.lookback_days)
             self._mark_known = True
         return self.mark
 

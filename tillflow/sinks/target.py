@@ -24,7 +24,8 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
 from tillflow.schemas import SALE_TABLE_SCHEMA
 
@@ -58,11 +59,32 @@ def new_token() -> str:
 
 @dataclass
 class ParquetTarget:
-    """A sales table kept as Parquet batches under ``root``."""
+    """A sales table kept as Parquet batches under ``root``.
+
+    When the schema has a timestamp ``month_column``, each batch is written
+    partitioned by the first day of that column's month
+    (``batch=<token>/month=<date>/``), so reads of a recent period --
+    the loader's lookback -- list and scan only the matching month folders
+    of every batch.
+    """
 
     spark: SparkSession
     root: str
     schema: StructType = SALE_TABLE_SCHEMA
+    month_column: str | None = "sale_date"
+
+    def _by_month(self) -> bool:
+        if self.month_column is None or self.month_column not in self.schema.fieldNames():
+            return False
+        return isinstance(self.schema[self.month_column].dataType, (TimestampNTZType, TimestampType, DateType))
+
+    def _stored_schema(self) -> StructType:
+        if not self._by_month():
+            return self.schema
+        return StructType([*self.schema.fields, StructField("month", DateType(), True)])
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._stored_schema()).option("basePath", path).parquet(path)
 
     def exists(self) -> bool:
         return path_exists(self.spark, self.root)
@@ -75,8 +97,19 @@ class ParquetTarget:
         """
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(self.root)
-        return df.select(*self.schema.fieldNames())
+        return self._read(self.root).select(*self.schema.fieldNames())
+
+    def read_since(self, cutoff) -> DataFrame:
+        """Rows whose month column is at or after ``cutoff``, pruning older month folders."""
+        from tillflow.functions.dates import ntz_literal
+
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        c = ntz_literal(cutoff)
+        df = self._read(self.root)
+        if self._by_month():
+            df = df.where(F.col("month") >= F.trunc(c.cast("date"), "month"))
+        return df.where(F.col(self.month_column) >= c).select(*self.schema.fieldNames())
 
     def publish(self, batch: DataFrame, token: str | None = None) -> str:
         """Write ``batch`` in parallel, then make it visible with one rename.
@@ -86,12 +119,17 @@ class ParquetTarget:
         """
         token = token or new_token()
         staged = f"{self.root}/_staging/{token}"
-        batch.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(staged)
+        rows = batch.select(*self.schema.fieldNames())
+        writer = rows.write.mode("errorifexists")
+        if self._by_month():
+            rows = rows.withColumn("month", F.trunc(F.to_date(F.col(self.month_column)), "month"))
+            writer = rows.write.mode("errorifexists").partitionBy("month")
+        writer.parquet(staged)
         rename(self.spark, staged, f"{self.root}/batch={token}")
         return token
 
     def read_batch(self, token: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch={token}")
+        return self._read(f"{self.root}/batch={token}").select(*self.schema.fieldNames())
 
     def initialize_from(self, rows: DataFrame) -> str:
         """Publish ``rows`` as the table's first batch."""
