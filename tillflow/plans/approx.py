@@ -9,7 +9,7 @@ from tillflow.functions.text import city_key, customer_key, product_key
 from tillflow.operators import sketches
 from tillflow.operators.records import current_sales
 from tillflow.plans import common as C
-from tillflow.plans.common import sql_city
+from tillflow.plans.common import sql_capital, sql_city
 from tillflow.plans.reports import CURRENT_SALES_CTE
 
 AUDIT_SEED = 20251215
@@ -85,3 +85,12 @@ md AS (SELECT store, median(dev) AS mad FROM d GROUP BY store)
 SELECT d.id, d.store, d.sale_amount, d.median, md.mad
 FROM d JOIN md USING (store) WHERE md.mad > 0 AND d.dev > 5 * md.mad
 """
+
+
+APPROX_TOP_PRODUCTS_SQL = f"""
+WITH {CURRENT_SALES_CTE}, p AS (
+  SELECT {sql_capital('product_name')} AS product FROM cur WHERE product_name IS NOT NULL
+)
+SELECT product, CAST(count(*) AS DOUBLE) AS est_sales FROM p GROUP BY product
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM p)
+"""

@@ -9,6 +9,8 @@ from tillflow.functions.text import city_key, collapse_spaces, product_key
 from tillflow.operators.forecast import fit_trend, forecast, weekly_units
 from tillflow.operators.records import current_sales
 from tillflow.plans import common as C
+from tillflow.plans.common import sql_capital, sql_city, sql_collapse
+from tillflow.plans.reports import CURRENT_SALES_CTE
 
 # Accented letters of the feed's Portuguese-like text and their base letters,
 # position by position, for folding spellings with and without accents.
@@ -85,3 +87,40 @@ def demand_forecast(
     weekly = weekly_units(demand_history(spark, folder), keys)
     fitted = fit_trend(weekly, keys, as_of, history_weeks, with_trend=with_trend)
     return forecast(fitted, keys, as_of, horizon)
+
+
+def _sql_name_key(x: str) -> str:
+    folded = f"translate({x}, '{ACCENTED}', '{UNACCENTED}')"
+    letters = f"regexp_replace({folded}, '[^\\p{{L}}\\p{{N}}\\s]', '', 'g')"
+    return f"lower({sql_collapse(letters)})"
+
+
+CUSTOMER_NAME_CLUSTERS_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+s AS (SELECT customer_name, count(*) AS rows, {_sql_name_key('customer_name')} AS cluster
+      FROM sellout_feed WHERE customer_name IS NOT NULL GROUP BY customer_name),
+z AS (SELECT cluster, count(*) AS spellings, sum(rows) AS cluster_rows FROM s GROUP BY cluster),
+f AS (SELECT {_sql_name_key('customer_name')} AS cluster, count(DISTINCT {sql_city('store_location')}) AS stores,
+             min(sale_date) AS first_sale, max(sale_date) AS last_sale, count(*) AS sales
+      FROM cur WHERE customer_name IS NOT NULL GROUP BY 1)
+SELECT s.customer_name, s.cluster, z.spellings, s.rows, z.cluster_rows, coalesce(f.sales, 0) AS sales,
+       coalesce(f.stores, 0) AS stores, f.first_sale, f.last_sale
+FROM s JOIN z USING (cluster) LEFT JOIN f USING (cluster)
+"""
+
+DEMAND_FORECAST_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+d AS (SELECT {sql_capital('product_name')} AS product, {sql_city('store_location')} AS store,
+             CAST(date_trunc('week', sale_date) AS DATE) AS week, quantity
+      FROM cur WHERE product_name IS NOT NULL AND store_location IS NOT NULL AND quantity BETWEEN 1 AND 10000),
+w AS (SELECT product, store, week, sum(quantity) AS units FROM d
+      WHERE week >= DATE '{C.AS_OF}' - INTERVAL 182 DAY AND week < DATE '{C.AS_OF}' GROUP BY 1, 2, 3),
+f AS (SELECT product, store,
+             sum(pow(0.5, datediff('day', week, DATE '{C.AS_OF}') / 7.0 / 4.0) * units)
+               / (SELECT sum(pow(0.5, k / 4.0)) FROM range(1, 27) t(k)) AS level,
+             count(*) AS weeks_with_sales
+      FROM w GROUP BY 1, 2)
+SELECT product, store, CAST(DATE '{C.AS_OF}' + INTERVAL (7 * step) DAY AS DATE) AS week,
+       greatest(0.0, level) AS forecast_units, level, 0.0 AS trend, weeks_with_sales
+FROM f, range(0, 4) s(step)
+"""
