@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillflow.operators import incremental as inc
+from tillflow.plans import loads as loads_module
 from tillflow.plans.loads import load_feed, read_sales_table
 from tillflow.schemas import SALE_TABLE_SCHEMA
 from tillflow.sinks.target import ParquetTarget
@@ -175,3 +176,18 @@ def test_target_lookback_reads_prune_month_folders(spark, scratch):
     assert "PartitionFilters: [isnotnull(month" in plan
     assert sorted({r["sale_date"].month for r in recent.collect()}) == [3, 4]
     assert target.read().count() == 41
+
+
+def test_strict_capture_job_refuses_before_writing(spark, scratch):
+    # Made-up capture bodies for the test: one clean record, then one with a comma decimal amount.
+    good = '[{"id": 500, "product_name": "A", "sale_date": "2024-03-20T10:00:00", "quantity": 2, "sale_amount": "12.5"}]'
+    bad = '[{"id": 501, "product_name": "B", "sale_date": "2024-03-21T10:00:00", "quantity": 1, "sale_amount": "12,5"}]'
+    ddl = "fetch_id long, endpoint string, fetched_at timestamp_ntz, http_status int, body string"
+    target = target_with(spark, os.path.join(scratch, "t"), ["03-10"])
+    caps = spark.createDataFrame([(1, "e", day("04-01"), 200, good), (2, "e", day("04-01"), 200, bad)], ddl)
+    with pytest.raises(loads_module.StrictMappingError):
+        loads_module.load_captures_strict(spark, caps, target, AS_OF)
+    assert target.read().count() == 1
+    rows = loads_module.load_captures_strict(spark, caps.where("fetch_id = 1"), target, AS_OF).collect()
+    assert [(r["id"], r["sale_amount"], r["quantity"]) for r in rows] == [(500, 12.5, 2)]
+    assert rows[0].__fields__ == sorted(rows[0].__fields__)
