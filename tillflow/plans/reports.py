@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillflow.functions.dates import parse_iso_timestamp
 from tillflow.functions.text import city_key, customer_key, product_key
 from tillflow.operators.records import current_sales, feed_dedup as _feed_dedup
 from tillflow.operators.records import latest_sale_version as _latest_sale_version

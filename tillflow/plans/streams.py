@@ -5,7 +5,6 @@ from its sinks."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.plans import common as C
 from tillflow.plans.common import sql_cents, sql_city, sql_money, sql_strict_ts, sql_too_long
