@@ -135,3 +135,17 @@ def test_json_binding_flags_wrong_types(spark):
     schema = R.infer_record_schema(elements)
     assert [k for k, _ in schema] == sorted(k for k, _ in schema)
     assert dict(schema)["quantity"] == "string" and dict(schema)["id"] == "bigint"
+
+
+def test_text_prefilter_never_drops_a_newer_strict_time(spark):
+    import random
+
+    rng = random.Random(11)
+    base = dt.datetime(2025, 1, 1)
+    texts = [(base + dt.timedelta(seconds=rng.randint(0, 10**7))).strftime("%Y-%m-%dT%H:%M:%S") for _ in range(300)]
+    texts += ["2025-02-30T00:00:00", "junk", None, "2025-03-01", "2025-03-01 10:00:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for mark in (base + dt.timedelta(seconds=rng.randint(0, 10**7), microseconds=rng.choice([0, 500000])) for _ in range(5)):
+        exact = df.where(dates.parse_iso_timestamp("s") > dates.ntz_literal(mark))
+        both = df.where(dates.iso_text_not_before("s", mark)).where(dates.parse_iso_timestamp("s") > dates.ntz_literal(mark))
+        assert sorted(r[0] for r in exact.collect()) == sorted(r[0] for r in both.collect())

@@ -103,3 +103,21 @@ def ntz_literal(value) -> Column:
     if isinstance(value, _dt.datetime):
         value = value.isoformat(sep=" ")
     return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def iso_text_not_before(c, moment) -> Column:
+    """A predicate on ISO sale-time *text* that keeps every strict text dated at or after ``moment``'s second.
+
+    Strict ``yyyy-MM-ddTHH:mm:ss`` texts have fixed width, so their string
+    order is their time order; comparing the raw text with a literal lets the
+    Parquet reader skip row groups by their min/max statistics before any
+    parsing.  It is a pre-filter: texts of other shapes may pass it and are
+    dropped by the parse and the exact timestamp comparison that follow.
+    """
+    c = _col(c)
+    if isinstance(moment, _dt.datetime):
+        m = moment
+        text = f"{m.year:04d}-{m.month:02d}-{m.day:02d}T{m.hour:02d}:{m.minute:02d}:{m.second:02d}"
+    else:
+        text = str(moment)[:19].replace(" ", "T")
+    return c >= F.lit(text)

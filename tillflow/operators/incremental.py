@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillflow.functions.dates import cutoff_literal, ntz_literal, parse_iso_timestamp
+from tillflow.functions.dates import cutoff_literal, iso_text_not_before, ntz_literal, parse_iso_timestamp
 from tillflow.functions.money import fits_int, money_overflow, to_money
 from tillflow.functions.text import cut, too_long
 from tillflow.operators.contracts import _flag_by_id, ids_with_conflicts, reasons_array, target_ids
@@ -79,13 +79,25 @@ def newer_than(df: DataFrame, mark, ts: str = "sale_date") -> DataFrame:
 def incremental_delta(
     source: DataFrame, target: DataFrame, as_of, lookback_days: int | None = DEFAULT_LOOKBACK_DAYS
 ) -> DataFrame:
-    """Source rows newer than the target's mark, sale_date parsed; lazy and one plan.
+    """Source rows newer than the target's mark, sale_date parsed.
 
-    The mark is a scalar subquery over the target's recent rows, evaluated
-    once when the plan runs.  Nothing is checked, rounded or deduplicated.
+    The mark (one aggregated row) is taken from the target first, so it
+    enters the source plan as a literal: the raw sale-date text is
+    pre-filtered against it, which lets the reader skip old row groups of
+    the source, and the parsed time is then compared exactly.  Nothing is
+    checked, rounded or deduplicated.
     """
+    return newer_than_text(source, collect_mark(target, as_of, lookback_days))
+
+
+def newer_than_text(source: DataFrame, mark) -> DataFrame:
+    """Rows of ``source`` (sale_date as text) dated strictly after ``mark``, sale_date parsed.
+
+    With no mark every row is kept, NULL and unparseable dates included.
+    """
+    if mark is not None:
+        source = source.where(iso_text_not_before("sale_date", mark))
     parsed = source.withColumn("sale_date", parse_iso_timestamp("sale_date"))
-    mark = recent_rows(target, as_of, lookback_days).select(F.max("sale_date")).scalar()
     return newer_than(parsed, mark)
 
 
@@ -197,8 +209,10 @@ class SalesLoader:
         Parquet reader (or the database) skips every older row group and the
         probe reads the recent end of the target, not all of it.
         """
-        parsed = source if date_parsed else source.withColumn("sale_date", parse_iso_timestamp("sale_date"))
-        delta = newer_than(parsed, self.current_mark())
+        if date_parsed:
+            delta = newer_than(source, self.current_mark())
+        else:
+            delta = newer_than_text(source, self.current_mark())
         lo, hi = delta.agg(F.min("id"), F.max("id")).first()
         ids = self.target.read().select("id")
         probe = ids.where(F.lit(False)) if lo is None else ids.where(F.col("id").between(F.lit(lo), F.lit(hi)))
