@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import ntz_literal, parse_iso_timestamp
+from tillflow.functions.dates import iso_text_not_before, ntz_literal, parse_iso_timestamp
 from tillflow.operators import incremental as inc
 from tillflow.operators.conform import conform_for_load as _conform_for_load
 from tillflow.plans import common as C
@@ -130,6 +130,10 @@ def incremental_batches(
     """
     start = inc.collect_mark(C.target(spark, folder), as_of, lookback_days)
     f = C.feed(spark, folder).where(F.col("fetched_at") >= ntz_literal(_dt.datetime.fromisoformat(fetched_from)))
+    if start is not None:
+        # Rows at or before the start mark can neither be appended nor raise a
+        # later mark above it; the text pre-filter lets the reader skip them.
+        f = f.where(iso_text_not_before("sale_date", start))
     rows = f.withColumn("parsed_date", parse_iso_timestamp("sale_date")).withColumn("batch", F.col("fetch_id"))
     appended = inc.load_batches_closed_form(rows, start, ["fetched_at"], ts="parsed_date")
     return appended.select("fetch_id", "id", F.col("parsed_date").alias("sale_date"), "mark_before")
