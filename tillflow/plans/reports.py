@@ -421,3 +421,52 @@ SELECT p.cliente_id, CAST(date_trunc('month', cur.sale_date) AS DATE) AS month,
 FROM cur JOIN p ON p.city = {sql_city('cur.store_location')}
 GROUP BY 1, 2
 """
+
+
+def store_sales_anomalies(
+    spark: SparkSession, folder: str, threshold: float = 3.0, min_weeks: int = 8, current: DataFrame | None = None
+) -> DataFrame:
+    """Store days whose number of current sales is far from the store's usual for that weekday.
+
+    Every day between a store's first and last sale counts, days without
+    sales as zero, so a lost fetch shows as a hole.  A day is flagged when
+    its count is more than ``threshold`` sample standard deviations from
+    the mean of the store's counts on the same weekday, given at least
+    ``min_weeks`` such days.  Windows run over the daily counts of one store
+    and weekday (one row per week), never over sales.
+    """
+    daily = (
+        _current(spark, folder, current)
+        .groupBy(city_key("store_location").alias("store"), F.to_date("sale_date").alias("day"))
+        .agg(F.count(F.lit(1)).alias("sales"))
+        .where(F.col("store").isNotNull())
+    )
+    spans = daily.groupBy("store").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    calendar = spans.select("store", F.explode(F.sequence("first", "last")).alias("day"))
+    full = calendar.join(daily, ["store", "day"], "left").fillna(0, ["sales"])
+    w = Window.partitionBy("store", F.dayofweek("day"))
+    stats = full.select(
+        "store",
+        "day",
+        "sales",
+        F.avg("sales").over(w).alias("baseline_mean"),
+        F.stddev_samp("sales").over(w).alias("baseline_sd"),
+        F.count(F.lit(1)).over(w).alias("weeks"),
+    )
+    z = (F.col("sales") - F.col("baseline_mean")) / F.col("baseline_sd")
+    flagged = stats.where((F.col("weeks") >= min_weeks) & (F.col("baseline_sd") > 0) & (F.abs(z) > threshold))
+    return flagged.select("store", "day", "sales", "baseline_mean", "baseline_sd", z.alias("z"))
+
+
+STORE_SALES_ANOMALIES_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+d AS (SELECT {sql_city('store_location')} AS store, CAST(sale_date AS DATE) AS day, count(*) AS sales
+      FROM cur WHERE store_location IS NOT NULL GROUP BY 1, 2),
+sp AS (SELECT store, min(day) AS f, max(day) AS l FROM d GROUP BY store),
+cal AS (SELECT store, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM sp),
+full_days AS (SELECT cal.store, cal.day, coalesce(d.sales, 0) AS sales FROM cal LEFT JOIN d USING (store, day)),
+s AS (SELECT *, avg(sales) OVER w AS baseline_mean, stddev_samp(sales) OVER w AS baseline_sd, count(*) OVER w AS weeks
+      FROM full_days WINDOW w AS (PARTITION BY store, dayofweek(day)))
+SELECT store, day, sales, baseline_mean, baseline_sd, (sales - baseline_mean) / baseline_sd AS z
+FROM s WHERE weeks >= 8 AND baseline_sd > 0 AND abs((sales - baseline_mean) / baseline_sd) > 3
+"""
