@@ -7,7 +7,7 @@ import os
 import pytest
 
 from tillflow.operators import incremental as inc
-from tillflow.plans import approx, common, io, loads, quality, recovery, registry, reports, stock
+from tillflow.plans import approx, common, insights, io, loads, quality, recovery, registry, reports, stock
 from tillflow.sources import jdbc
 
 
@@ -29,7 +29,8 @@ PURE_PLANS = [
     reports.category_sales_monthly, reports.top_products_per_store, reports.client_city_sales,
     stock.stock_reconciliation, registry.flatten_client_registry, registry.invalid_intake_methods,
     recovery.late_row_recovery, recovery.load_reconciliation_daily, approx.amount_outliers, approx.audit_sample,
-    approx.approx_amount_quantiles,
+    approx.approx_amount_quantiles, reports.store_sales_anomalies, insights.customer_name_clusters,
+    insights.demand_forecast, io.capture_problems, io.check_sale_types, quality.assign_serial_ids,
 ]
 
 
