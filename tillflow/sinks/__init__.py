@@ -1,0 +1 @@
+"""Sinks: the Parquet sales target with staged publishes, and file writers."""

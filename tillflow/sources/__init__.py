@@ -1,0 +1 @@
+"""Sources: Parquet tables, the ERP endpoint fetcher, captured responses and JDBC."""
