@@ -29,10 +29,11 @@ def test_dense_numbering_matches_a_sorted_enumeration(spark):
 def test_exact_median_matches_statistics(spark):
     rng = random.Random(5)
     rows = [(g, float(rng.randint(0, 40))) for g in "abc" for _ in range(rng.randint(1, 60))]
-    rows += [("a", None)]
-    df = spark.createDataFrame(rows, "g string, x double")
+    rows += [("a", None), (None, 4.0), (None, 1.0)]
+    rows += [("hot", float(rng.randint(0, 10**6))) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(9)
     got = {r["g"]: (r["n"], r["median"]) for r in sketches.exact_median(df, "g", "x").collect()}
-    for g in "abc":
+    for g in ["a", "b", "c", None, "hot"]:
         xs = [x for k, x in rows if k == g and x is not None]
         assert got[g] == (len(xs), statistics.median(xs))
 

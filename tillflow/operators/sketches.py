@@ -4,9 +4,8 @@
   mergeable sketch per group.
 * Quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary
   with a rank-error bound of ``1 / accuracy``).
-* Exact medians use Spark's ``median``, whose buffer counts distinct values:
-  rows are combined per task first, so a group's final merge holds one
-  entry per *distinct* value, not per sale.
+* Exact medians rank rows after a range-partitioned sort, so a huge group
+  is spread over many tasks and nothing per group is gathered in one place.
 * Per-group samples rank rows by a seeded hash and keep the ``k`` smallest in
   two stages: first within (group, salt) buckets, then within the group over
   at most ``salts * k`` survivors, so a group with a third of all rows is
@@ -23,14 +22,40 @@ from pyspark.sql.window import Window
 def exact_median(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
     """Per ``group``: the median of non-NULL ``value`` (mean of the two middle values when even).
 
-    Spark's exact ``median`` keeps a count per distinct value as its buffer:
-    each task combines its rows first, and only the distinct values of a
-    group meet in the final merge, so a store with a third of all sales
-    costs its number of distinct amounts there, not its number of sales.
-    Returns ``group``, ``n`` (count of values) and ``name``.
+    Exact and bounded per task whatever the size of a group: rows are
+    range-partitioned and sorted by (group, value), so a group holding a
+    third of all rows spreads over many tasks; each row's rank within its
+    group is its position in its partition plus the sizes of the group's
+    pieces in earlier partitions (a table with one row per partition and
+    group); the rows at the two middle ranks give the median.  The sorted,
+    locally numbered rows are checkpointed so counting and numbering see the
+    same partitions.  Returns ``group``, ``n`` (count of values) and ``name``.
     """
-    v = df.where(F.col(value).isNotNull())
-    return v.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.median(value).alias(name))
+    v = df.where(F.col(value).isNotNull()).select(F.col(group), F.col(value))
+    local = (
+        v.repartitionByRange(F.col(group).asc_nulls_first(), F.col(value).asc())
+        .sortWithinPartitions(F.col(group).asc_nulls_first(), F.col(value).asc())
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+        .checkpoint(eager=True)
+    )
+    pieces = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.select(
+        F.col("_part").alias("_p"),
+        F.col(group).alias("_g"),
+        "_first",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(Window.partitionBy(group)).alias("n"),
+    )
+    on = (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g"))
+    ranked = local.join(pieces, on).withColumn("_rank", F.col("_offset") + F.col("_pos") - F.col("_first"))
+    lo = F.floor((F.col("n") - 1) / 2)
+    hi = F.floor(F.col("n") / 2)
+    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    return middle.groupBy(group).agg(
+        F.first("n").alias("n"), ((F.min(value) + F.max(value)) / 2).cast("double").alias(name)
+    )
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, k: int, seed: int, salts: int = 64) -> DataFrame:
