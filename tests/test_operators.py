@@ -168,3 +168,17 @@ def test_key_rules_with_a_third_of_rows_without_id(spark):
             reasons.append("quantity")
         expected.append((r[2] is None, r[2] if r[2] is not None else -1, tuple(reasons)))
     assert got == sorted(expected)
+
+
+def test_two_stage_top_k_matches_a_full_sort(spark):
+    import random
+
+    rng = random.Random(4)
+    rows = [("hot", f"p{i}", rng.randint(0, 50)) for i in range(4000)] + [("cold", f"q{i}", i) for i in range(3)]
+    df = spark.createDataFrame(rows, "g string, item string, units int").repartition(6)
+    order = [F.col("units").desc(), F.col("item").asc()]
+    got = {(r["g"], r["rank"]): r["item"] for r in sketches.top_k_per_group(df, "g", order, 5, key="item", salts=16).collect()}
+    for g in ("hot", "cold"):
+        best = sorted((x for x in rows if x[0] == g), key=lambda x: (-x[2], x[1]))[:5]
+        assert [got[(g, i + 1)] for i in range(len(best))] == [b[1] for b in best]
+    assert sum(1 for key in got if key[0] == "cold") == 3

@@ -75,6 +75,23 @@ def sample_per_group(df: DataFrame, group: str, key: str, k: int, seed: int, sal
     return picked.drop("_h", "_salt", "_r")
 
 
+def top_k_per_group(df: DataFrame, group: str, order: list[Column], k: int, key: str, salts: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (which must be a total order), with ``rank``.
+
+    Two stages keep a huge group off a single task: rows are first ranked
+    within (group, salt) buckets, where the salt is a hash of ``key``, and
+    only the top ``k`` of each bucket -- at most ``salts * k`` rows per group
+    -- are ranked again within the group.  The global top ``k`` of a group
+    is always among its buckets' top ``k``, so the result is exact.
+    """
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(F.col(key)), F.lit(salts)))
+    first = Window.partitionBy(group, "_salt").orderBy(*order)
+    survivors = salted.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    second = Window.partitionBy(group).orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(second)).where(F.col("rank") <= k)
+    return ranked.drop("_salt", "_r")
+
+
 def heavy_hitters(df: DataFrame, item: Column, share: float) -> DataFrame:
     """Items making up at least ``share`` of the non-NULL items, with their counts.
 

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tillflow.functions.text import city_key, customer_key, product_key
 from tillflow.operators.records import current_sales, feed_dedup as _feed_dedup
+from tillflow.operators.sketches import top_k_per_group
 from tillflow.operators.records import latest_sale_version as _latest_sale_version
 from tillflow.plans import common as C
 from tillflow.plans.common import sql_capital, sql_city, sql_strict_ts
@@ -197,10 +198,8 @@ def top_products_per_store(spark: SparkSession, folder: str, k: int = 5, current
     )
     s = s.where(F.col("store").isNotNull() & F.col("product").isNotNull())
     g = s.groupBy("store", "product").agg(F.sum("quantity").alias("units"), F.sum("sale_amount").alias("amount"))
-    w = Window.partitionBy("store").orderBy(
-        F.col("units").desc_nulls_last(), F.col("amount").desc_nulls_last(), F.col("product").asc()
-    )
-    ranked = g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("units").desc_nulls_last(), F.col("amount").desc_nulls_last(), F.col("product").asc()]
+    ranked = top_k_per_group(g, "store", order, k, key="product")
     return ranked.select("store", F.col("rank").cast("int").alias("rank"), "product", "units", "amount")
 
 
