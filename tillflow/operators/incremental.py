@@ -276,10 +276,35 @@ def marks_by_batch(batches: DataFrame, start_mark, batch_order: list[str], ts: s
     """
     order_cols = [c for c in batch_order if c != "batch"]
     per_batch = batches.groupBy("batch").agg(F.max(ts).alias("batch_max"), *[F.min(c).alias(c) for c in order_cols])
-    running = Window.orderBy(*order_cols, "batch").rowsBetween(Window.unboundedPreceding, -1)
-    start = ntz_literal(start_mark)
-    earlier = F.max("batch_max").over(running)
-    return per_batch.select("batch", F.greatest(start, earlier).alias("mark_before"))
+    earlier = running_max_before(per_batch, [*order_cols, "batch"], "batch_max")
+    return earlier.select("batch", F.greatest(ntz_literal(start_mark), F.col("before")).alias("mark_before"))
+
+
+def running_max_before(table: DataFrame, order: list[str], value: str) -> DataFrame:
+    """``table`` with ``before`` = max of ``value`` over all rows earlier in ``order``.
+
+    A running maximum over one global order, computed in two levels so no
+    single task sees every row: the table is range-partitioned and sorted by
+    ``order``; each partition's maximum gives, by a running max over the
+    partitions (one row each, broadcast), the maximum of everything in
+    earlier partitions; a window within each partition adds the earlier rows
+    of the same partition.  The sorted table is checkpointed so both levels
+    see the same partitions.
+    """
+    sorted_rows = (
+        table.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    parts = sorted_rows.groupBy("_part").agg(F.max(value).alias("_part_max"))
+    prior_parts = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("_part", F.max("_part_max").over(prior_parts).alias("_before_part"))
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    with_parts = sorted_rows.join(F.broadcast(parts), "_part")
+    before = F.greatest(F.col("_before_part"), F.max(value).over(within))
+    return with_parts.withColumn("before", before).drop("_part", "_pos", "_before_part")
 
 
 def load_batches_closed_form(
@@ -289,15 +314,15 @@ def load_batches_closed_form(
 
     ``rows`` carries ``batch``, the ``batch_order`` columns and parsed dates.
     Within a batch, rows equal in all seven sale columns are appended once.
-    The batch table (one row per batch, not per sale) is checkpointed once,
-    its size checked against ``max_batches`` and only then broadcast.  Rows
+    The batch table (one row per batch, not per sale) is checkpointed once
+    and broadcast only when it has at most ``max_batches`` rows; a larger
+    one is joined with a shuffle instead.  Rows
     are filtered by their batch's mark before exact copies are removed, so
     only appended rows take part in that shuffle.
     """
     marks = marks_by_batch(rows, start_mark, batch_order, ts).checkpoint(eager=True)
     n = marks.count()
-    if n > max_batches:
-        raise ValueError(f"{n} batches exceed the broadcast bound of {max_batches}")
-    joined = rows.join(F.broadcast(marks), "batch")
+    # Broadcast the marks only under a proven bound; beyond it, a shuffle join.
+    joined = rows.join(F.broadcast(marks) if n <= max_batches else marks, "batch")
     keep = F.col("mark_before").isNull() | (F.col(ts) > F.col("mark_before"))
     return joined.where(keep).dropDuplicates(["batch", *SALE_COLUMNS])
