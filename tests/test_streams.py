@@ -103,3 +103,46 @@ def test_first_delivery_stream_emits_each_record_once(spark, scratch):
         first.setdefault(r[2:], r[0])
     assert got == {(k[0], f) for k, f in first.items()}
     assert job.result().count() == len(first)
+
+
+def test_response_landing_and_lateness_survive_a_restart(spark, scratch):
+    # Made-up capture bodies for the test; fetch 2 is stored twice and fetch 3 failed.
+    caps = [
+        (1, "e", dt.datetime(2025, 12, 2), 200, '[{"id": 1, "sale_date": "2025-12-01T10:00:00", "sale_amount": 5}]'),
+        (2, "e", dt.datetime(2025, 12, 3), 200, '[{"id": 2, "quantity": "x"}, {"id": 3}]'),
+        (2, "e", dt.datetime(2025, 12, 3), 200, '[{"id": 2, "quantity": "x"}, {"id": 3}]'),
+        (3, "e", dt.datetime(2025, 12, 4), 503, '{"detail": "down"}'),
+    ]
+    ddl = "fetch_id long, endpoint string, fetched_at timestamp_ntz, http_status int, body string"
+    root = os.path.join(scratch, "caps")
+    schema = spark.createDataFrame([], ddl).schema
+
+    def land(rows, name):
+        spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(os.path.join(root, "in", name))
+
+    def run():
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{root}/in")
+        S.run_response_ingest(stream, f"{root}/records", f"{root}/problems", f"{root}/ck")
+
+    land(caps[:2], "a")
+    run()
+    land(caps[2:], "b")
+    run()
+    records = spark.read.parquet(f"{root}/records")
+    assert sorted((r["fetch_id"], r["position"]) for r in records.collect()) == [(1, 0), (2, 0), (2, 1)]
+    assert [r["bad_fields"] for r in records.where("fetch_id = 2 AND position = 0").collect()] == [["quantity"]]
+    problems = spark.read.parquet(f"{root}/problems").collect()
+    assert [(r["fetch_id"], r["problem"]) for r in problems] == [(3, "failed")]
+
+
+def test_lateness_snapshot_counts_each_row_once_across_restarts(spark, scratch):
+    rows = _feed_rows()
+    root = os.path.join(scratch, "late")
+    sink = S.SnapshotSink(spark, f"{root}/days")
+    _land(spark, rows, f"{root}/in", range(1, 4))
+    S.run_snapshot_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
+    _land(spark, rows, f"{root}/in", range(4, 7))
+    S.run_snapshot_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
+    days = sink.read_latest(S.LATE_ARRIVALS_SCHEMA).collect()
+    assert sum(r["rows"] for r in days) == len(rows)
+    assert sum(r["dated"] for r in days) == sum(1 for r in rows if r[5] is not None)
