@@ -18,6 +18,7 @@ def _py_key(name: str) -> str:
 
 
 def test_name_key_folds_case_space_accents_and_punctuation(spark):
+    # Made-up customer names for the test.
     names = ["  JOÃO  da Silva ", "Joao da silva", "joão da  silva.", "Maria-José", None]
     got = [r[0] for r in spark.createDataFrame([(n,) for n in names], "n string").select(insights.name_key("n")).collect()]
     assert got == [_py_key(n) if n is not None else None for n in names]
