@@ -149,3 +149,35 @@ def test_text_prefilter_never_drops_a_newer_strict_time(spark):
         exact = df.where(dates.parse_iso_timestamp("s") > dates.ntz_literal(mark))
         both = df.where(dates.iso_text_not_before("s", mark)).where(dates.parse_iso_timestamp("s") > dates.ntz_literal(mark))
         assert sorted(r[0] for r in exact.collect()) == sorted(r[0] for r in both.collect())
+
+
+def test_inferred_schema_matches_python_json(spark, odd_dir):
+    import json
+
+    from tillflow.plans import io
+
+    got = io.json_inferred_scan(spark, odd_dir)
+    captures = spark.read.parquet(f"{odd_dir}/sellout_responses.parquet").where("http_status = 200").collect()
+    seen, records = set(), []
+    for c in captures:
+        if c["fetch_id"] in seen:
+            continue
+        seen.add(c["fetch_id"])
+        try:
+            body = json.loads(c["body"])
+        except ValueError:
+            continue
+        if isinstance(body, list):
+            records += [(c["fetch_id"], r) for r in body]
+    kinds = {}
+    for _, r in records:
+        for k, v in (r.items() if isinstance(r, dict) else []):
+            if v is None:
+                kinds.setdefault(k, 0)
+                continue
+            rank = 0 if isinstance(v, int) and not isinstance(v, bool) else 1 if isinstance(v, (int, float)) else 2
+            kinds[k] = max(kinds.get(k, 0), rank)
+    names = {0: "bigint", 1: "double", 2: "string"}
+    assert got.columns == ["fetch_id", *sorted(kinds)]
+    assert dict(got.dtypes) == {"fetch_id": "bigint", **{k: names[v] for k, v in kinds.items()}}
+    assert got.count() == len(records)

@@ -176,8 +176,8 @@ def infer_record_schema(elements: DataFrame) -> list[tuple[str, str]]:
     """
     kv = elements.select(F.explode(J.as_type("record", "map<string,variant>")).alias("key", "value"))
     rank = F.when(J.is_whole_number("value"), 0).when(J.is_number("value"), 1).otherwise(2)
-    # Keys seen only with null values become text columns.
-    keys = kv.groupBy("key").agg(F.coalesce(F.max(F.when(J.is_present("value"), rank)), F.lit(2)).alias("rank"))
+    # A key seen only with nulls has no value that is not a whole number: bigint.
+    keys = kv.groupBy("key").agg(F.coalesce(F.max(F.when(J.is_present("value"), rank)), F.lit(0)).alias("rank"))
     keys = keys.orderBy("key")
     rows = keys.collect()
     if len(rows) > 10_000:
