@@ -66,3 +66,12 @@ def test_jdbc_self_rewrite_keeps_every_row(spark, scratch, small_dir):
     back = jdbc.staged_overwrite(retyped, url, "SALES", os.path.join(scratch, "stage"), props, writers=2)
     assert back.count() == target.count()
     assert dict(back.dtypes)["sale_amount"] == "double" and dict(back.dtypes)["sale_date"] == "string"
+
+
+def test_jdbc_mark_is_computed_by_the_database(spark, scratch, small_dir):
+    url = f"jdbc:derby:{os.path.join(scratch, 'db3')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.staged_append(common.target(spark, small_dir), url, "SALES", props, writers=2)
+    target = jdbc.JdbcTarget(spark, url, "SALES", props, partitions=2)
+    cutoff = inc.cutoff_literal(common.AS_OF, 30)
+    assert target.mark_since(cutoff) == inc.collect_mark(common.target(spark, small_dir), common.AS_OF)

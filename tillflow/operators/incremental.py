@@ -193,11 +193,16 @@ class SalesLoader:
 
     def current_mark(self):
         if not self._mark_known:
-            rows = self.target.read()
-            if self.lookback_days is not None and hasattr(self.target, "read_since"):
-                # Targets that can prune by period read only the lookback window.
-                rows = self.target.read_since(cutoff_literal(self.as_of, self.lookback_days))
-            self.mark = collect_mark(rows, self.as_of, self.lookback_days)
+            cutoff = cutoff_literal(self.as_of, self.lookback_days) if self.lookback_days is not None else None
+            if cutoff is not None and hasattr(self.target, "mark_since"):
+                # Databases compute the maximum themselves; one row comes back.
+                self.mark = self.target.mark_since(cutoff)
+            else:
+                rows = self.target.read()
+                if cutoff is not None and hasattr(self.target, "read_since"):
+                    # Targets that can prune by period read only the lookback window.
+                    rows = self.target.read_since(cutoff)
+                self.mark = collect_mark(rows, self.as_of, self.lookback_days)
             self._mark_known = True
         return self.mark
 
