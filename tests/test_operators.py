@@ -182,3 +182,25 @@ def test_two_stage_top_k_matches_a_full_sort(spark):
         best = sorted((x for x in rows if x[0] == g), key=lambda x: (-x[2], x[1]))[:5]
         assert [got[(g, i + 1)] for i in range(len(best))] == [b[1] for b in best]
     assert sum(1 for key in got if key[0] == "cold") == 3
+
+
+def test_audit_sample_and_seed_sales_keep_their_promises(spark, small_dir):
+    from tillflow.functions.text import city_key
+    from tillflow.operators.records import current_sales
+    from tillflow.plans import generate
+
+    cur = current_sales(common.feed(spark, small_dir)).withColumn("store", city_key("store_location"))
+    sizes = {r["store"]: r["n"] for r in cur.where("store IS NOT NULL").groupBy("store").agg(F.count("*").alias("n")).collect()}
+    sample = approx.audit_sample(spark, small_dir).collect()
+    counts = {}
+    for r in sample:
+        counts[r["store"]] = counts.get(r["store"], 0) + 1
+    assert counts == {s: min(20, n) for s, n in sizes.items()}
+    assert len({r["id"] for r in sample}) == len(sample)
+
+    seeded = generate.seed_sales(spark, small_dir, n=300).collect()
+    feed = common.feed(spark, small_dir)
+    customers = {r[0] for r in feed.select("customer_name").distinct().collect()}
+    cities = {r[0] for r in feed.select("store_location").distinct().collect()}
+    assert sorted(r["id"] for r in seeded) == list(range(1, 301))
+    assert all(r["customer_name"] in customers and r["store_location"] in cities for r in seeded)
