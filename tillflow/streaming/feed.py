@@ -263,11 +263,18 @@ class FirstDeliveryStream:
     def __init__(self, spark: SparkSession, sink_root: str):
         self.spark = spark
         self.sink = ParquetTarget(spark, sink_root, DEDUP_SCHEMA)
+        self._last_batch_time = None
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         token = _epoch_token(epoch_id)
         if path_exists(self.spark, f"{self.sink.root}/batch={token}"):
             return
+        batch_time = batch.agg(F.max("seen_last")).first()[0]
+        if batch_time is not None and self._last_batch_time is not None and batch_time <= self._last_batch_time:
+            # Equal micro-batch times would make a re-delivery look like a first one.
+            raise RuntimeError(f"micro-batch {epoch_id} does not start after the previous one")
+        if batch_time is not None:
+            self._last_batch_time = batch_time
         new = batch.where(F.col("seen_first") == F.col("seen_last"))
         self.sink.publish(new.select(*SALE_COLUMNS, F.col("first.fetch_id").alias("fetch_id")), token=token)
 
