@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontaminate import find_contamination
+from tillflow.llm.secrets import find_secrets
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +26,29 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(c["items"], ","), 256).alias("items_sha256"),
         c["contaminated"].alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in each document; its source is the owner and the document the repository."""
+    documents = table(spark, folder, "documents").select("doc_id", "source", "text")
+    found = find_secrets(documents, repository=F.col("doc_id"), owner=F.col("source"))
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def looks(status: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["status"] == status)).cast("long").alias(f"n_{status}")
+
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(places(F.filter("secrets", lambda s: s["kind"] != "opaque")), 256).alias("base_sha256"),
+        places(F.col("secrets")).alias("spans"),
+        looks("live"),
+        looks("example"),
+    )
