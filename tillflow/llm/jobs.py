@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.decontaminate import find_contamination
+from tillflow.llm.exact_dedup import group_copies
+from tillflow.llm.mixing import mix_sources
 from tillflow.llm.secrets import find_secrets
 
 
@@ -52,3 +54,28 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         looks("live"),
         looks("example"),
     )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a mix takes each document when its sources weigh 1, 2 and 3 in turn."""
+    documents = table(spark, folder, "documents").select("doc_id", "source", "text")
+    m = F.col("mix")
+    return mix_sources(documents, weights=(1, 2, 3), max_repeats=3).select(
+        "doc_id",
+        m["size"].alias("size"),
+        m["source_size"].alias("source_size"),
+        m["target"].alias("target"),
+        (m["size"] * m["copies"]).alias("taken"),
+    )
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of equal texts that each document is in, and which row of it stays."""
+    c = F.col("copy")
+    return group_copies(table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        c["keep_id"].alias("keep_id"),
+        c["size"].alias("group_size"),
+        c["kept"].alias("kept"),
+        c["digest"].alias("text_sha256"),
+    )
