@@ -9,6 +9,7 @@ from tillflow.llm.decontaminate import find_contamination
 from tillflow.llm.exact_dedup import group_copies
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.secrets import find_secrets
+from tillflow.llm.simhash import near_duplicates
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +80,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
         c["kept"].alias("kept"),
         c["digest"].alias("text_sha256"),
     )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints over three words, and the groups linked by three bits at most."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return near_duplicates(documents, shingle_words=3, max_distance=3).select(
+        "doc_id",
+        F.lower(F.lpad(F.hex("near.print"), 16, "0")).alias("fingerprint"),
+        F.col("near.group_id").alias("component_id"),
+    )
