@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.chat import render_perspectives
 from tillflow.llm.decontaminate import find_contamination
 from tillflow.llm.exact_dedup import group_copies
 from tillflow.llm.mixing import mix_sources
 from tillflow.llm.secrets import find_secrets
 from tillflow.llm.simhash import near_duplicates
+from tillflow.llm.warc import read_records, write_archives
+from tillflow.session import work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +93,24 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
         F.lower(F.lpad(F.hex("near.print"), 16, "0")).alias("fingerprint"),
         F.col("near.group_id").alias("component_id"),
     )
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to web archives under the shared folder and read back from them."""
+    pages = table(spark, folder, "pages").select("page_id", "url", "html")
+    archives = work_dir(spark, "archives")
+    index = write_archives(pages, archives, min_revisit_bytes=0)
+    of_id = pages.schema["page_id"].dataType
+    return read_records(index, archives).select(
+        F.col("id").cast(of_id).alias("page_id"),
+        "payload_bytes",
+        F.col("digest").alias("payload_digest"),
+        "record_type",
+        F.col("refers_to").cast(of_id).alias("refers_to"),
+    )
+
+
+def rotated_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text from the perspective of each participant."""
+    turns = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    return render_perspectives(turns).withColumnRenamed("conversation", "conv_id")
