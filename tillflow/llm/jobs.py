@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillflow.llm.chat import render_perspectives
 from tillflow.llm.decontaminate import find_contamination
 from tillflow.llm.exact_dedup import group_copies
+from tillflow.llm.language import fit_languages, identify_languages
+from tillflow.llm.line_dedup import drop_repeated_lines
 from tillflow.llm.mixing import mix_sources
+from tillflow.llm.quality import fit_quality, quality_column
 from tillflow.llm.secrets import find_secrets
 from tillflow.llm.simhash import near_duplicates
 from tillflow.llm.warc import read_records, write_archives
@@ -19,6 +22,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def held_out(id_col: str = "doc_id") -> Column:
+    """True for the fifth of the ids, and NULL ones, that no model learns from."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(True))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that lie in benchmark passages of 13 words; 5% of them condemn it."""
     documents = table(spark, folder, "documents").select("doc_id", "text")
@@ -114,3 +122,25 @@ def rotated_chats(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as training text from the perspective of each participant."""
     turns = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
     return render_perspectives(turns).withColumnRenamed("conversation", "conv_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document by a network trained on four fifths of the ids."""
+    documents = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    network = fit_languages(documents.where(~held_out()))
+    return identify_languages(documents.drop("lang"), network).select(
+        "doc_id", held_out().alias("held_out"), F.col("language.language").alias("lang_pred"), F.col("language.score").alias("score")
+    )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the blocks of lines that an earlier document has."""
+    return drop_repeated_lines(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each document by a line model trained on four fifths of the ids."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").select("doc_id", "quality").where(~held_out())
+    scored = documents.select("doc_id", held_out().alias("held_out"), quality_column(F.col("text"), fit_quality(documents.join(labels, "doc_id"))).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

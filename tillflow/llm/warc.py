@@ -25,6 +25,7 @@ ID_FIELD, REFERS_FIELD = "Page-ID", "Refers-To-Page-ID"
 NEAR_BYTES = 64 << 10
 READ_BYTES = 4 << 20
 BATCH_BYTES = 16 << 20
+TASK_BYTES = 32 << 20
 
 
 def payload_digest(payload: bytes) -> str:
@@ -171,5 +172,7 @@ def read_records(selected: DataFrame, folder: str) -> DataFrame:
         if found:
             yield pd.DataFrame(found, columns=columns)
 
-    places = selected.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Tasks by the bytes to fetch: the index rows themselves would fit in one.
+    tasks = 1 + (selected.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    places = selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return places.mapInPandas(read, RECORD)
