@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.text import hashed_sample
+
 LETTER = re.compile(r"[^\W\d_]")
 LONGEST = 24  # bytes read in one go; longer words go in consecutive pieces
 KNOWN_WORDS = 300_000  # results a task keeps at a time
@@ -153,8 +155,8 @@ def train(texts: Iterable[tuple[str, str]], hidden: int = 8, steps: int = 800, b
 def fit_languages(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", language_col: str = "lang", sample_rows: int = 2000, sample_chars: int = 20_000) -> ByteNetwork:
     """Train on at most ``sample_rows`` whole texts of up to ``sample_chars`` characters, chosen by a hash of the id."""
     known = labelled.where(F.col(language_col).isNotNull() & (F.length(text_col) <= sample_chars))
-    rows = known.select(F.xxhash64(id_col).alias("turn"), F.col(text_col).alias("text"), F.col(language_col).alias("language"))
-    return train([(r["text"], r["language"]) for r in rows.orderBy("turn", "text", "language").limit(sample_rows).collect()])
+    rows = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(language_col).alias("language"))
+    return train([(r["text"], r["language"]) for r in hashed_sample(rows, "id", sample_rows).collect()])
 
 
 def language_column(text: Column, network: ByteNetwork) -> Column:

@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.text import hashed_sample
+
 UPPER = bytes(range(65, 91))
 LOWER = bytes(range(97, 123))
 DIGITS = bytes(range(48, 58))
@@ -138,8 +140,8 @@ def fit_quality(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str =
     ``label_col`` is 1 for good documents and 0 for bad ones; rows without it are left out.
     """
     known = labelled.where(F.col(label_col).isin(0, 1) & (F.length(text_col) <= sample_chars))
-    rows = known.select(F.xxhash64(id_col).alias("turn"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
-    return train([(r["text"], r["label"]) for r in rows.orderBy("turn", "text", "label").limit(sample_rows).collect()])
+    rows = known.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"))
+    return train([(r["text"], r["label"]) for r in hashed_sample(rows, "id", sample_rows).collect()])
 
 
 def quality_column(text: Column, model: LineModel) -> Column:

@@ -39,3 +39,13 @@ def free_name(df: DataFrame, stem: str) -> str:
     while stem.lower() in taken:
         stem = "_" + stem
     return stem
+
+
+def hashed_sample(df: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``df``, those with the lowest hashes of their ids; repeatable.
+
+    The limit is found on the hashes alone, so that no task sends more than it must.
+    """
+    turn = F.xxhash64(id_col)
+    last = df.select(turn.alias("turn")).orderBy("turn").limit(rows).agg(F.max("turn")).first()[0]
+    return df.where(turn <= F.lit(last).cast("long")).orderBy(turn, *[c for c, t in df.dtypes if t in ("string", "int")]).limit(rows)
