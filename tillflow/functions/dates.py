@@ -19,11 +19,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted sale-time text: ISO date, a literal T, then two-digit time fields.
-STRICT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}$"
+STRICT_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\z"
 # The same, optionally followed by a dot and one to six fraction digits.
-FRACTION_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+FRACTION_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # Accepted sale-day text for product-keyed tickets.
-ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c) -> Column:
@@ -65,11 +65,13 @@ def timestamp_to_text(c) -> Column:
 
 
 def format_iso_timestamp(c) -> Column:
-    """Render ISO 8601 with ``T``; six fraction digits only when the fraction is not zero."""
-    c = _col(c)
-    return F.when(
-        F.date_format(c, "SSSSSS") == F.lit("000000"), F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
-    ).otherwise(F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    """Render ISO 8601 with ``T``; six fraction digits only when the fraction is not zero.
+
+    Built from the cast to string, which shows a ``timestamp_ntz`` as stored;
+    ``date_format`` would move it through the session time zone.
+    """
+    text = F.replace(_col(c).cast("string"), F.lit(" "), F.lit("T"))
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(text)
 
 
 def lookback_cutoff(as_of, days: int) -> Column:

@@ -1,6 +1,6 @@
 """JSON record expressions built on Spark's ``variant`` type.
 
-ERP bodies are JSON arrays of flat sale objects.  Parsing a body once into a
+ERP bodies are JSON arrays of flat sale objects.  Parsing each object into a
 ``variant`` keeps every value's JSON type, so a declared schema can tell a
 number from numeric text, a missing key from an explicit ``null``, and a
 whole number from a fraction -- distinctions that ``from_json`` with a
@@ -25,28 +25,31 @@ def parse_json(text) -> Column:
     return F.try_parse_json(_col(text))
 
 
+def array_texts(text) -> Column:
+    """The elements of a JSON array as ``array<string>``, NULL for any other text.
+
+    A ``variant`` has a size limit that a whole response can exceed, so
+    arrays are split first and each element is parsed on its own.  String
+    elements lose their quotes and no longer parse.
+    """
+    return F.from_json(_col(text), "array<string>")
+
+
 def json_type(v) -> Column:
     """Spark's name for the JSON type of a variant: ``BIGINT``, ``STRING``,
     ``DOUBLE``, ``DECIMAL(p,s)``, ``ARRAY<...>``, ``OBJECT<...>``, ``VOID`` for null."""
     return F.schema_of_variant(_col(v))
 
 
-def is_json_array(v) -> Column:
-    return json_type(v).startswith("ARRAY")
-
-
 def is_json_object(v) -> Column:
     return json_type(v).startswith("OBJECT")
 
 
-def array_elements(v) -> Column:
-    """The elements of a JSON array as ``array<variant>``."""
-    return F.try_variant_get(_col(v), "$", "array<variant>")
-
-
 def field(v, name: str) -> Column:
     """The value stored under key ``name``; SQL NULL when the key is absent."""
-    return F.variant_get(_col(v), f"$.{name}", "variant")
+    if '"' in name:  # no path can quote such a key
+        return F.element_at(as_type(v, "map<string,variant>"), name)
+    return F.variant_get(_col(v), f'$["{name}"]', "variant")
 
 
 def is_present(value) -> Column:

@@ -61,7 +61,7 @@ def response_error_summary(spark: SparkSession, folder: str) -> DataFrame:
         "ok",
         "parsed",
         "empty",
-        F.when(F.col("parsed"), F.size(R.J.array_elements("body_json"))).otherwise(F.lit(0)).alias("n"),
+        F.when(F.col("parsed"), F.size("elements")).otherwise(F.lit(0)).alias("n"),
     ).dropDuplicates(["fetch_id"])
     summary = per_capture.groupBy("endpoint").agg(
         F.count(F.lit(1)).alias("captures"),
@@ -72,7 +72,7 @@ def response_error_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
-    elems = caps.where("parsed").select("endpoint", F.explode(R.J.array_elements("body_json")).alias("record"))
+    elems = caps.where("parsed").select("endpoint", F.explode("elements").alias("text")).select("endpoint", R.J.parse_json("text").alias("record"))
     id_value = R.J.field("record", "id")
     ids = elems.select("endpoint", F.when(R.J.is_whole_number(id_value), R.J.as_type(id_value, "bigint")).alias("rid"))
     distinct_ids = ids.where(F.col("rid").isNotNull()).distinct().groupBy("endpoint").agg(

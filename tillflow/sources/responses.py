@@ -23,42 +23,44 @@ from tillflow.schemas import SALE_COLUMNS, TEXT_COLUMNS
 OK_STATUS = 200
 
 
-def unique_captures(responses: DataFrame) -> DataFrame:
-    """One row per capture: copies (rows sharing ``fetch_id``) count once."""
-    return responses.dropDuplicates(["fetch_id"])
+def unique_captures(responses: DataFrame, broadcast_ids: int = 1_000_000) -> DataFrame:
+    """One row per capture: copies (rows sharing ``fetch_id``) count once.
+
+    Repeated ids are found without reading a body, and only captures stored
+    more than once are shuffled.  Up to ``broadcast_ids`` such ids are broadcast.
+    """
+    repeated = responses.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("fetch_id")
+    ids = F.broadcast(repeated) if repeated.count() <= broadcast_ids else repeated
+    copies = responses.join(ids, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    return responses.join(ids, "fetch_id", "left_anti").unionByName(copies)
 
 
 def classify_captures(responses: DataFrame) -> DataFrame:
     """Each capture with flags: ``ok`` (status 200), ``parsed`` (200 with a JSON
-    array body), ``empty`` (an empty array) and the parsed ``body_json``."""
-    v = J.parse_json("body")
+    array body), ``empty`` (an empty array) and ``elements``, the array's JSON texts."""
+    ok = F.col("http_status") == OK_STATUS
     return responses.select(
         "fetch_id",
         "endpoint",
         "fetched_at",
         "http_status",
-        (F.col("http_status") == OK_STATUS).alias("ok"),
-        F.when(F.col("http_status") == OK_STATUS, v).alias("body_json"),
-    ).select(
-        "*",
-        F.coalesce(J.is_json_array("body_json"), F.lit(False)).alias("parsed"),
-    ).withColumn("empty", F.col("parsed") & (F.size(J.array_elements("body_json")) == 0))
+        ok.alias("ok"),
+        F.when(ok, J.array_texts("body")).alias("elements"),
+    ).select("*", F.col("elements").isNotNull().alias("parsed"), (F.size("elements") == 0).alias("empty"))
 
 
 def capture_elements(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per element of every successful capture whose body is a JSON array.
 
     Columns: ``fetch_id``, 0-based ``position`` and the element as a variant
-    ``record``.  Non-200 captures and bodies that are not JSON arrays give
-    no rows; :func:`capture_report` lists them.
+    ``record`` (NULL for a string).  Non-200 captures and bodies that are not
+    JSON arrays give no rows; :func:`capture_report` lists them.
     """
     ok = responses.where(F.col("http_status") == OK_STATUS).select("fetch_id", "body")
     if deduplicate:
         ok = unique_captures(ok)
-    parsed = ok.select("fetch_id", J.parse_json("body").alias("v")).where(J.is_json_array("v"))
-    return parsed.select("fetch_id", F.posexplode(J.array_elements("v")).alias("position", "record")).select(
-        "fetch_id", F.col("position").cast("int").alias("position"), "record"
-    )
+    texts = ok.select("fetch_id", F.posexplode(J.array_texts("body")).alias("position", "text"))
+    return texts.select("fetch_id", "position", J.parse_json("text").alias("record"))
 
 
 def capture_report(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -118,7 +120,7 @@ def sale_type_violations(elements: DataFrame) -> DataFrame:
     that is not a JSON object reports ``record``.
     """
     record = F.col("record")
-    violations = F.when(~J.is_json_object(record), F.array(F.lit("record"))).otherwise(_bad_fields(record))
+    violations = F.when(~F.coalesce(J.is_json_object(record), F.lit(False)), F.array(F.lit("record"))).otherwise(_bad_fields(record))
     return elements.select("fetch_id", "position", violations.alias("violations")).where(F.size("violations") > 0)
 
 
@@ -180,8 +182,6 @@ def infer_record_schema(elements: DataFrame) -> list[tuple[str, str]]:
     keys = kv.groupBy("key").agg(F.coalesce(F.max(F.when(J.is_present("value"), rank)), F.lit(0)).alias("rank"))
     keys = keys.orderBy("key")
     rows = keys.collect()
-    if len(rows) > 10_000:
-        raise ValueError(f"records carry {len(rows)} distinct keys; refusing to build that many columns")
     names = {0: "bigint", 1: "double", 2: "string"}
     return [(row["key"], names[row["rank"]]) for row in rows]
 
@@ -194,7 +194,7 @@ def read_inferred_records(elements: DataFrame, schema: list[tuple[str, str]] | N
     schema = schema if schema is not None else infer_record_schema(elements)
     cols = []
     for key, kind in schema:
-        value = F.variant_get(F.col("record"), f'$["{key}"]', "variant") if "." in key else J.field("record", key)
+        value = J.field("record", key)
         if kind == "string":
             cols.append(J.as_text(value).alias(key))
         else:
