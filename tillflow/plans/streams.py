@@ -9,12 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.plans import common as C
 from tillflow.plans.common import sql_cents, sql_city, sql_money, sql_strict_ts, sql_too_long
 from tillflow.session import work_dir
+from tillflow.sinks.target import is_folder
 from tillflow.sources.tables import table_path
 from tillflow.streaming import feed as S
 
 
 def _stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    """The table as a stream, whether it is a folder of files or one file beside others."""
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return S.read_stream(spark, path, schema)
     return S.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
 
 

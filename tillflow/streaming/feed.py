@@ -7,7 +7,7 @@ root and survives stops and restarts without loss or duplicates:
   sink, whose metadata log records which micro-batches were committed.
 * ``foreachBatch`` sinks publish each micro-batch as one folder named after
   the batch id, staged and renamed; a batch replayed after a crash finds
-  its folder and does nothing.
+  its folder and is only read, which restores the state behind it.
 * Running totals keep their state (seen records, partial sums) in the
   state store and publish a complete snapshot per micro-batch.
 
@@ -75,6 +75,11 @@ def _epoch_token(epoch_id: int) -> str:
     return f"epoch-{epoch_id:012d}"
 
 
+def _read_only(batch: DataFrame) -> None:
+    """Compute a published batch again without writing it: its state must still be committed."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 @dataclass
 class SnapshotSink:
     """A result table rewritten completely by each micro-batch, as ``<root>/epoch=<n>``."""
@@ -85,6 +90,7 @@ class SnapshotSink:
     def write(self, df: DataFrame, epoch_id: int) -> None:
         final = f"{self.root}/epoch={epoch_id:012d}"
         if path_exists(self.spark, final):
+            _read_only(df)
             return
         staged = f"{self.root}/_staging/{new_token()}"
         df.write.parquet(staged)
@@ -113,9 +119,10 @@ class IncrementalStream:
     appends its rows dated strictly after the current mark (exact copies
     once) and moves the mark to the latest appended date.  A micro-batch may
     hold many fetches; their carried marks are computed in one pass as a
-    running maximum (:func:`tillflow.operators.incremental.load_batches_closed_form`),
+    running maximum (:func:`tillflow.operators.incremental.marks_by_batch`),
     starting from the latest date of the existing target and of everything
-    this stream appended before.
+    this stream appended before.  A fetch may also span micro-batches: the
+    mark it began with is stored beside the sink and holds for all its parts.
     """
 
     def __init__(self, spark: SparkSession, existing_target: DataFrame, sink_root: str):
@@ -134,14 +141,32 @@ class IncrementalStream:
             self._mark_known = True
         return self._mark
 
+    def marks(self, rows: DataFrame, epoch_id: int) -> DataFrame:
+        """``batch, mark_before, begun`` per fetch of a micro-batch; ``begun`` if an earlier one had a part."""
+        marks = inc.marks_by_batch(rows, self.current_mark(), ["fetched_at"], ts="parsed_date")
+        folder = f"{self.sink.root}_marks"
+        if path_exists(self.spark, folder):
+            stored = self.spark.read.parquet(folder).where(F.col("epoch") < epoch_id)
+            first = stored.groupBy("batch").agg(F.min_by("mark_before", "epoch").alias("first"), F.lit(True).alias("begun"))
+            mark = F.when(F.col("begun"), F.col("first")).otherwise(F.col("mark_before"))
+            marks = marks.join(first, "batch", "left").select("batch", mark.alias("mark_before"), F.coalesce("begun", F.lit(False)).alias("begun"))
+        else:
+            marks = marks.withColumn("begun", F.lit(False))
+        final = f"{folder}/epoch={epoch_id:012d}"
+        if not path_exists(self.spark, final):
+            SnapshotSink(self.spark, folder).write(marks, epoch_id)
+        return self.spark.read.parquet(final)
+
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         from pyspark.sql import Observation
 
         token = _epoch_token(epoch_id)
         if path_exists(self.spark, f"{self.sink.root}/batch={token}"):
+            _read_only(batch)
             return
         rows = batch.withColumn("parsed_date", parse_iso_timestamp("sale_date")).withColumn("batch", F.col("fetch_id"))
-        appended = inc.load_batches_closed_form(rows, self.current_mark(), ["fetched_at"], ts="parsed_date")
+        marks = self.marks(rows, epoch_id)
+        appended = inc.rows_after_marks(rows, marks.select("batch", "mark_before"), ts="parsed_date")
         out = appended.select(
             "id",
             "product_name",
@@ -152,6 +177,12 @@ class IncrementalStream:
             "store_location",
             "fetch_id",
         )
+        begun = marks.where("begun").select(F.col("batch").alias("fetch_id"))
+        if not begun.isEmpty():
+            # Drop exact copies of what an earlier part of the fetch delivered.
+            earlier = self.sink.read().join(begun, "fetch_id", "left_semi").select(*[F.col(c).alias(f"old_{c}") for c in out.columns])
+            same = [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in out.columns]
+            out = out.join(earlier, same, "left_anti")
         obs = Observation(f"stream-{epoch_id}")
         self.sink.publish(out.observe(obs, F.max("sale_date").alias("max_date")), token=token)
         new_max = obs.get.get("max_date")
@@ -268,6 +299,7 @@ class FirstDeliveryStream:
     def process(self, batch: DataFrame, epoch_id: int) -> None:
         token = _epoch_token(epoch_id)
         if path_exists(self.spark, f"{self.sink.root}/batch={token}"):
+            _read_only(batch)
             return
         batch_time = batch.agg(F.max("seen_last")).first()[0]
         if batch_time is not None and self._last_batch_time is not None and batch_time <= self._last_batch_time:
