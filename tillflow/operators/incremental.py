@@ -104,7 +104,7 @@ def newer_than_text(source: DataFrame, mark) -> DataFrame:
 # --- contract for appending ---------------------------------------------------------------
 
 
-def delta_reasons(delta: DataFrame, target: DataFrame) -> DataFrame:
+def delta_reasons(delta: DataFrame, target: DataFrame, refused_ids: DataFrame | None = None) -> DataFrame:
     """Delta rows (sale_date already parsed) with the reasons that bar them from the target.
 
     Exact copies count once.  Reasons, in order: null_id, in_target,
@@ -114,13 +114,18 @@ def delta_reasons(delta: DataFrame, target: DataFrame) -> DataFrame:
     The target is probed only for the delta's ids: its id column is
     semi-joined with the (small) set of delta ids, which adaptive execution
     broadcasts when its measured size allows, so the large target is
-    scanned for one column and never shuffled.
+    scanned for one column and never shuffled.  ``refused_ids`` are ids of
+    further delta records, refused before; they bar their id here as well.
     """
     records = delta.select(*SALE_COLUMNS).distinct()
     delta_ids = records.select("id").where(F.col("id").isNotNull()).distinct()
     loaded = target.select("id").join(delta_ids, "id", "left_semi")
     flagged = _flag_by_id(records, target_ids(loaded), "in_target")
-    flagged = _flag_by_id(flagged, ids_with_conflicts(records), "repeated_id")
+    conflicts = ids_with_conflicts(records)
+    if refused_ids is not None:
+        refused = refused_ids.select("id").where(F.col("id").isNotNull())
+        conflicts = conflicts.unionByName(refused.withColumn("repeated_id", F.lit(True))).distinct()
+    flagged = _flag_by_id(flagged, conflicts, "repeated_id")
     reasons = reasons_array(
         (F.col("id").isNull(), "null_id"),
         (F.col("in_target"), "in_target"),
@@ -206,7 +211,7 @@ class SalesLoader:
             self._mark_known = True
         return self.mark
 
-    def checked(self, source: DataFrame, date_parsed: bool = False) -> DataFrame:
+    def checked(self, source: DataFrame, date_parsed: bool = False, refused_ids: DataFrame | None = None) -> DataFrame:
         """The delta of ``source`` (exact copies once) with the reasons barring each row.
 
         The target is probed for existing ids only within the delta's id
@@ -221,14 +226,14 @@ class SalesLoader:
         lo, hi = delta.agg(F.min("id"), F.max("id")).first()
         ids = self.target.read().select("id")
         probe = ids.where(F.lit(False)) if lo is None else ids.where(F.col("id").between(F.lit(lo), F.lit(hi)))
-        return delta_reasons(delta, probe)
+        return delta_reasons(delta, probe, refused_ids)
 
     def plan(self, source: DataFrame, date_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
         """(accepted rows in stored form, rejected rows with reasons) for ``source``."""
         checked = self.checked(source, date_parsed)
         return split_checked(checked)
 
-    def load(self, source: DataFrame, date_parsed: bool = False) -> LoadResult:
+    def load(self, source: DataFrame, date_parsed: bool = False, refused_ids: DataFrame | None = None) -> LoadResult:
         """Select, check and append one batch; the mark moves only after the publish.
 
         With a quarantine folder, the checked delta is checkpointed once to
@@ -240,7 +245,7 @@ class SalesLoader:
         from pyspark.sql import Observation
 
         mark_before = self.current_mark()
-        checked = self.checked(source, date_parsed)
+        checked = self.checked(source, date_parsed, refused_ids)
         quarantine_path = None
         quarantined = 0
         if self.quarantine_root is not None:
@@ -312,22 +317,20 @@ def running_max_before(table: DataFrame, order: list[str], value: str) -> DataFr
     return with_parts.withColumn("before", before).drop("_part", "_pos", "_before_part")
 
 
-def load_batches_closed_form(
-    rows: DataFrame, start_mark, batch_order: list[str], ts: str = "sale_date", max_batches: int = 1_000_000
-) -> DataFrame:
+def load_batches_closed_form(rows: DataFrame, start_mark, batch_order: list[str], ts: str = "sale_date") -> DataFrame:
     """Rows each batch appends under the carried mark, with ``mark_before``.
 
     ``rows`` carries ``batch``, the ``batch_order`` columns and parsed dates.
-    Within a batch, rows equal in all seven sale columns are appended once.
-    The batch table (one row per batch, not per sale) is checkpointed once
-    and broadcast only when it has at most ``max_batches`` rows; a larger
-    one is joined with a shuffle instead.  Rows
-    are filtered by their batch's mark before exact copies are removed, so
-    only appended rows take part in that shuffle.
+    The batch table (one row per batch, not per sale) is checkpointed once.
+    """
+    return rows_after_marks(rows, marks_by_batch(rows, start_mark, batch_order, ts).checkpoint(eager=True), ts)
+
+
+def rows_after_marks(rows: DataFrame, marks: DataFrame, ts: str = "sale_date") -> DataFrame:
+    """Rows dated after their batch's ``mark_before``, exact copies within a batch once.
+
+    Rows are filtered before copies are removed, so only appended rows take
+    part in that shuffle.
     """
-    marks = marks_by_batch(rows, start_mark, batch_order, ts).checkpoint(eager=True)
-    n = marks.count()
-    # Broadcast the marks only under a proven bound; beyond it, a shuffle join.
-    joined = rows.join(F.broadcast(marks) if n <= max_batches else marks, "batch")
     keep = F.col("mark_before").isNull() | (F.col(ts) > F.col("mark_before"))
-    return joined.where(keep).dropDuplicates(["batch", *SALE_COLUMNS])
+    return rows.join(marks, "batch").where(keep).dropDuplicates(["batch", *SALE_COLUMNS])

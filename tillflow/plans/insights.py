@@ -23,7 +23,8 @@ def name_key(c) -> Column:
     dropped, white space collapsed, lower case."""
     folded = F.translate(F.col(c) if isinstance(c, str) else c, ACCENTED, UNACCENTED)
     letters = F.regexp_replace(folded, r"[^\p{L}\p{N}\s]", "")
-    return F.lower(collapse_spaces(letters))
+    # A name of punctuation alone is its own key, or all such names would be one buyer.
+    return F.coalesce(F.nullif(F.lower(collapse_spaces(letters)), F.lit("")), F.col(c) if isinstance(c, str) else c)
 
 
 def customer_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,17 +63,16 @@ def customer_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# Quantities outside this range are returns or entry errors, not demand.
-DEMAND_QUANTITY_RANGE = (1, 10_000)
-
-
 def demand_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sales as demand observations: normalised product and store, date, units."""
+    """Current sales as demand observations: normalised product and store, date, units.
+
+    Returns (negative quantities) and empty sales are no demand and are left
+    out; a return does not lower what was asked for in its week.
+    """
     cur = current_sales(C.feed(spark, folder)).select(
         product_key("product_name").alias("product"), city_key("store_location").alias("store"), "sale_date", "quantity"
     )
-    lo, hi = DEMAND_QUANTITY_RANGE
-    return cur.where(F.col("product").isNotNull() & F.col("store").isNotNull() & F.col("quantity").between(lo, hi))
+    return cur.where(F.col("product").isNotNull() & F.col("store").isNotNull() & (F.col("quantity") > 0))
 
 
 def demand_forecast(
@@ -92,7 +92,7 @@ def demand_forecast(
 def _sql_name_key(x: str) -> str:
     folded = f"translate({x}, '{ACCENTED}', '{UNACCENTED}')"
     letters = f"regexp_replace({folded}, '[^\\p{{L}}\\p{{N}}\\s]', '', 'g')"
-    return f"lower({sql_collapse(letters)})"
+    return f"coalesce(nullif(lower({sql_collapse(letters)}), ''), {x})"
 
 
 CUSTOMER_NAME_CLUSTERS_SQL = f"""
@@ -112,7 +112,7 @@ DEMAND_FORECAST_SQL = f"""
 WITH {CURRENT_SALES_CTE},
 d AS (SELECT {sql_capital('product_name')} AS product, {sql_city('store_location')} AS store,
              CAST(date_trunc('week', sale_date) AS DATE) AS week, quantity
-      FROM cur WHERE product_name IS NOT NULL AND store_location IS NOT NULL AND quantity BETWEEN 1 AND 10000),
+      FROM cur WHERE product_name IS NOT NULL AND store_location IS NOT NULL AND quantity > 0),
 w AS (SELECT product, store, week, sum(quantity) AS units FROM d
       WHERE week >= DATE '{C.AS_OF}' - INTERVAL 182 DAY AND week < DATE '{C.AS_OF}' GROUP BY 1, 2, 3),
 f AS (SELECT product, store,

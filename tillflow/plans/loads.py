@@ -227,15 +227,15 @@ def load_captures(spark: SparkSession, responses_df: DataFrame, target, as_of=C.
     parsed = bound.withColumn("sale_date", parse_iso_timestamp("sale_date"))
     loader = inc.SalesLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
     delta = inc.newer_than(parsed, loader.current_mark())
-    if quarantine_root is not None:
-        # Parse the captures once: the delta feeds the type quarantine and the load.
-        delta = delta.checkpoint(eager=True)
+    # Parse the captures once: the delta feeds the type check, its quarantine and the load.
+    delta = delta.checkpoint(eager=True)
     typed_ok = delta.where(F.size("bad_fields") == 0).select(*SALE_COLUMNS)
     if quarantine_root is not None:
         bad = delta.where(F.size("bad_fields") > 0).select(*SALE_COLUMNS, F.array(F.lit("type")).alias("reasons"))
         bad.write.mode("errorifexists").parquet(f"{quarantine_root}/type")
         loader.quarantine_root = f"{quarantine_root}/contract"
-    return loader.load(typed_ok, date_parsed=True)
+    # An id that a refused record also carries is in doubt, so its other records are refused too.
+    return loader.load(typed_ok, date_parsed=True, refused_ids=delta.where(F.size("bad_fields") > 0))
 
 
 class StrictMappingError(ValueError):

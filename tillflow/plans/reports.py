@@ -429,9 +429,10 @@ def store_sales_anomalies(
 
     Every day between a store's first and last sale counts, days without
     sales as zero, so a lost fetch shows as a hole.  A day is flagged when
-    its count is more than ``threshold`` sample standard deviations from
-    the mean of the store's counts on the same weekday, given at least
-    ``min_weeks`` such days.  Windows run over the daily counts of one store
+    its count is more than ``threshold`` sample standard deviations (at least
+    one sale each) from the mean of the store's other days of the same
+    weekday, given at least ``min_weeks`` such days with it.  The tested day
+    is left out of its own baseline, which it would widen.  Windows run over the daily counts of one store
     and weekday (one row per week), never over sales.
     """
     daily = (
@@ -444,16 +445,21 @@ def store_sales_anomalies(
     calendar = spans.select("store", F.explode(F.sequence("first", "last")).alias("day"))
     full = calendar.join(daily, ["store", "day"], "left").fillna(0, ["sales"])
     w = Window.partitionBy("store", F.dayofweek("day"))
-    stats = full.select(
+    own = F.col("sales")
+    sums = full.select(
         "store",
         "day",
         "sales",
-        F.avg("sales").over(w).alias("baseline_mean"),
-        F.stddev_samp("sales").over(w).alias("baseline_sd"),
-        F.count(F.lit(1)).over(w).alias("weeks"),
+        (F.sum("sales").over(w) - own).alias("others"),
+        (F.sum(own * own).over(w) - own * own).alias("squares"),
+        (F.count(F.lit(1)).over(w) - 1).alias("n"),
+    ).where(F.col("n") >= max(min_weeks - 1, 2))
+    variance = (F.col("n") * F.col("squares") - F.col("others") * F.col("others")) / (F.col("n") * (F.col("n") - 1))
+    stats = sums.select(
+        "store", "day", "sales", (F.col("others") / F.col("n")).alias("baseline_mean"), F.sqrt(variance).alias("baseline_sd")
     )
-    z = (F.col("sales") - F.col("baseline_mean")) / F.col("baseline_sd")
-    flagged = stats.where((F.col("weeks") >= min_weeks) & (F.col("baseline_sd") > 0) & (F.abs(z) > threshold))
+    z = (own - F.col("baseline_mean")) / F.greatest("baseline_sd", F.lit(1.0))
+    flagged = stats.where(F.abs(z) > threshold)
     return flagged.select("store", "day", "sales", "baseline_mean", "baseline_sd", z.alias("z"))
 
 
@@ -464,8 +470,12 @@ d AS (SELECT {sql_city('store_location')} AS store, CAST(sale_date AS DATE) AS d
 sp AS (SELECT store, min(day) AS f, max(day) AS l FROM d GROUP BY store),
 cal AS (SELECT store, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM sp),
 full_days AS (SELECT cal.store, cal.day, coalesce(d.sales, 0) AS sales FROM cal LEFT JOIN d USING (store, day)),
-s AS (SELECT *, avg(sales) OVER w AS baseline_mean, stddev_samp(sales) OVER w AS baseline_sd, count(*) OVER w AS weeks
-      FROM full_days WINDOW w AS (PARTITION BY store, dayofweek(day)))
-SELECT store, day, sales, baseline_mean, baseline_sd, (sales - baseline_mean) / baseline_sd AS z
-FROM s WHERE weeks >= 8 AND baseline_sd > 0 AND abs((sales - baseline_mean) / baseline_sd) > 3
+s AS (SELECT store, day, sales, sum(sales) OVER w - sales AS others, sum(sales * sales) OVER w - sales * sales AS squares,
+             count(*) OVER w - 1 AS n
+      FROM full_days WINDOW w AS (PARTITION BY store, dayofweek(day))),
+b AS (SELECT store, day, sales, others / n AS baseline_mean,
+             sqrt((n * squares - others * others) / (n * (n - 1))) AS baseline_sd
+      FROM s WHERE n >= 7)
+SELECT store, day, sales, baseline_mean, baseline_sd, (sales - baseline_mean) / greatest(baseline_sd, 1.0) AS z
+FROM b WHERE abs((sales - baseline_mean) / greatest(baseline_sd, 1.0)) > 3
 """
