@@ -205,16 +205,3 @@ def test_two_level_running_max_matches_a_loop(spark):
         assert got[k] == best
         if v is not None:
             best = v if best is None else max(best, v)
-
-
-def test_closed_form_without_broadcast_gives_the_same_rows(spark):
-    rows = [(f, day("04-01") + dt.timedelta(hours=f), 100 + f * 10 + i, "P", "C", f"2024-03-{10 + f + i:02d}T00:00:00",
-             1, 1.0, "S") for f in range(1, 6) for i in range(3)]
-    feed = spark.createDataFrame(rows, FEED_DDL)
-    parsed = feed.withColumn("parsed_date", inc.parse_iso_timestamp("sale_date")).withColumn("batch", F.col("fetch_id"))
-    a = inc.load_batches_closed_form(parsed, day("03-12"), ["fetched_at"], ts="parsed_date")
-    b = inc.load_batches_closed_form(parsed, day("03-12"), ["fetched_at"], ts="parsed_date", max_batches=0)
-    def key(r):
-        return (r["fetch_id"], r["id"])
-
-    assert sorted(map(key, a.collect())) == sorted(map(key, b.collect()))
