@@ -87,7 +87,8 @@ def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min
     rows_in_line = F.zip_with("lines", F.slice("lines", 2, F.size("lines")), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
     holders = light.select("key", "id", F.explode(F.array_distinct(F.array_compact(F.concat(long, rows_in_line)))).alias("mark"))
     firsts = holders.groupBy("mark").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key")).alias("first"), F.count("*").alias("n"))
-    firsts = firsts.where("n > 1").select("mark", F.col("first.key").alias("earlier"))
+    # Read from a checkpoint, the first holders leave Spark free to split a common line in the join.
+    firsts = firsts.where("n > 1").select("mark", F.col("first.key").alias("earlier")).checkpoint()
     pairs = holders.select("key", "mark").join(firsts, "mark").where(F.col("key") != F.col("earlier")).select("key", "earlier").distinct()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
