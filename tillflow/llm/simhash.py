@@ -119,7 +119,7 @@ def near_duplicates(
 def group_prints(light: DataFrame, max_distance: int) -> DataFrame:
     """``print, first``: for each fingerprint in ``light`` the smallest ``id`` of its group."""
     nodes = light.groupBy("print").agg(F.min("id").alias("id")).checkpoint()
-    components = connected_components(link_fingerprints(nodes.select("print"), max_distance))
+    components = connected_components(link_fingerprints(nodes.select("print"), max_distance).checkpoint())
     named = nodes.join(components, F.col("print") == F.col("node"), "left").select("print", "id", F.coalesce("component", "print").alias("component"))
     firsts = named.groupBy("component").agg(F.min("id").alias("first"))
     return named.join(firsts, "component").select("print", "first")
