@@ -27,7 +27,8 @@ STOPS = b" .,;:'\"-()\n\t"
 BARS = b"|"
 SYMBOLS = bytes(c for c in range(33, 127) if c not in UPPER + LOWER + DIGITS + STOPS + BARS)
 FEATURES = 10
-TOGETHER = 64  # documents of like length whose chains run at once
+TOGETHER = 64  # documents of like length whose chains run at once, ...
+CELLS = 100_000  # ... if the longest has no more lines than this over their number
 
 
 def line_features(lines: list[str]) -> np.ndarray:
@@ -100,9 +101,10 @@ class LineModel:
         split = [(t or "").split("\n") for t in texts]
         chains = [with_neighbours(line_features(lines)) for lines in split]
         found = [0.0] * len(chains)
-        order = sorted(range(len(chains)), key=lambda n: len(chains[n]))
-        for at in range(0, len(order), TOGETHER):
-            some = order[at : at + TOGETHER]
+        order = sorted(range(len(chains)), key=lambda n: -len(chains[n]))
+        while order:
+            together = min(TOGETHER, 1 + CELLS // len(chains[order[0]]))
+            some, order = order[:together], order[together:]
             odds, _ = self.marginals([chains[n] for n in some])
             for n, good in zip(some, odds[:, :, 1], strict=True):
                 weights = np.array([len(line) + 1 for line in split[n]])
