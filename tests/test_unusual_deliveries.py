@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import format_iso_timestamp, parse_iso_timestamp
 from tillflow.plans import common as C
-from tillflow.plans import insights, loads, reports
+from tillflow.plans import insights, loads, registry, reports
 from tillflow.schemas import SALE_TABLE_SCHEMA
 from tillflow.sinks.target import ParquetTarget
 from tillflow.sources import responses as R
@@ -117,3 +117,18 @@ def test_a_day_does_not_hide_in_its_own_baseline(spark, scratch):
     spark.createDataFrame(rows, FEED).write.parquet(f"{scratch}/{C.FEED}.parquet")
     found = reports.store_sales_anomalies(spark, scratch).select("day", "sales", F.round("baseline_mean")).collect()
     assert [tuple(r) for r in found] == [(days[4].date(), 300, 10.0)]
+
+
+def test_silent_and_unknown_stores(spark, scratch):
+    later = NOON + dt.timedelta(days=3)
+    feed = [sale(1, 1, None), sale(2, 1, None, at=later), sale(1, 2, None), sale(1, None, None), sale(1, 9, None)]
+    captures = [capture(7, '[{"id": 3}, {"id": "4"}]'), capture(7, '[{"id": 3}, {"id": "4"}]'), capture(8, '[{"id": 4}]', 500)]
+    stores = [(1, " S1"), (2, "s1"), (3, "s2"), (4, "s2"), (9, None)]
+    methods = "array(named_struct('tipo_metodo', ' FTP'), named_struct('tipo_metodo', 'api'), named_struct('tipo_metodo', NULL), named_struct('tipo_metodo', 'ftp'))"
+    lojas = f"array(named_struct('loja_id', 'S1', 'metodos', {methods}), named_struct('loja_id', 's2', 'metodos', NULL), named_struct('loja_id', 's3', 'metodos', array()))"
+    spark.createDataFrame(feed, FEED).write.parquet(f"{scratch}/{C.FEED}.parquet")
+    spark.createDataFrame(captures, CAPTURE).write.parquet(f"{scratch}/{C.RESPONSES}.parquet")
+    spark.createDataFrame(stores, "id long, loja_id string").write.parquet(f"{scratch}/sale_stores.parquet")
+    spark.sql(f"SELECT 'c' AS cliente_id, {lojas} AS lojas").write.parquet(f"{scratch}/{C.REGISTRY}.parquet")
+    rows = [tuple(r)[1:] for r in registry.store_delivery_status(spark, scratch).orderBy("loja_id").collect()]
+    assert rows == [("s1", ["api", "ftp"], 2, NOON, later, 0), ("s2", [], 1, NOON, NOON, 3), ("s3", [], 0, None, None, None)]

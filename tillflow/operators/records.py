@@ -24,10 +24,6 @@ def with_parsed_date(feed: DataFrame, name: str = PARSED_DATE, allow_fraction: b
     return feed.withColumn(name, parse_iso_timestamp("sale_date", allow_fraction=allow_fraction))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Feed rows with ``sale_date`` parsed to ``timestamp_ntz`` (NULL unless strict ISO)."""
-    return feed.withColumn("sale_date", parse_iso_timestamp("sale_date"))
-
 
 def record_struct(prefix: str = "") -> F.Column:
     """The seven sale columns as one struct: the identity of a record."""
@@ -52,8 +48,8 @@ def latest_sale_version(feed: DataFrame, count_versions: bool = True) -> DataFra
     Delivery order is fetched_at, fetch_id, parsed sale_date, sale_date text,
     quantity, sale_amount (NULL first in each); the remaining texts only
     break exact ties so the choice is deterministic.  ``max`` over a struct
-    in that order is a mergeable aggregate: each id is resolved with partial
-    aggregation instead of a sort of its rows.
+    in that order is a mergeable aggregate: each task passes on one row per
+    id, so a record delivered many times never gathers in one task.
     """
     parsed = with_parsed_date(feed.where(F.col("id").isNotNull()))
     order = F.struct(

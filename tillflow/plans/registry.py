@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillflow.functions import json as J
 from tillflow.operators import documents as D
 from tillflow.plans import common as C
 from tillflow.schemas import CLIENT_DOCUMENT_SCHEMA
 from tillflow.session import work_dir
 from tillflow.sinks import files
+from tillflow.sources import responses as R
+from tillflow.sources.tables import read_table
 
 
 def flatten_client_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +114,49 @@ def mask_registry_secrets(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "masked-registry")
     files.append_documents(masked, path)
     return spark.read.schema(CLIENT_DOCUMENT_SCHEMA).json(path)
+
+
+def store_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
+    """How each registered store's sales arrive, and for how many days it has been silent.
+
+    A store that stopped delivering points to a broken intake.  Deliveries are
+    feed rows and the records of successful captures; their ids name the store
+    through ``sale_stores``.  They are reduced to one row per sale id before
+    any join, so repeated deliveries count once and cost little.
+    """
+
+    def plain(c: Column) -> Column:
+        return F.lower(F.trim(c))
+
+    feed, responses = C.feed(spark, folder), C.responses(spark, folder)
+    record_id = J.field("record", "id")
+    captured = (
+        R.capture_elements(responses, deduplicate=False)
+        .select("fetch_id", F.when(J.is_whole_number(record_id), J.as_type(record_id, "bigint")).alias("id"))
+        .join(responses.select("fetch_id", "fetched_at").distinct(), "fetch_id")
+    )
+    deliveries = feed.select("id", "fetched_at").unionByName(captured.select("id", "fetched_at")).where(F.col("id").isNotNull())
+    sales = deliveries.groupBy("id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
+    stores = read_table(spark, folder, "sale_stores").select("id", plain(F.col("loja_id")).alias("loja_id"))
+    delivered = sales.join(stores.where(F.col("loja_id").isNotNull()), "id").groupBy("loja_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.min("first").alias("first_delivery"), F.max("last").alias("last_delivery")
+    )
+    registered = C.registry(spark, folder).select("cliente_id", F.explode("lojas").alias("s")).select(
+        "cliente_id",
+        plain(F.col("s.loja_id")).alias("loja_id"),
+        F.transform("s.metodos", lambda m: plain(m["tipo_metodo"])).alias("methods"),
+    )
+    registered = registered.where(F.col("loja_id").isNotNull()).groupBy("cliente_id", "loja_id").agg(
+        F.array_sort(F.array_distinct(F.array_compact(F.flatten(F.collect_list("methods"))))).alias("methods")
+    )
+    fetched = feed.select("fetched_at").unionByName(responses.select("fetched_at"))
+    latest = fetched.select(F.max("fetched_at")).scalar()
+    return registered.join(delivered, "loja_id", "left").select(
+        "cliente_id",
+        "loja_id",
+        "methods",
+        F.coalesce("sales", F.lit(0)).alias("sales"),
+        "first_delivery",
+        "last_delivery",
+        F.datediff(F.to_date(latest), F.to_date("last_delivery")).alias("silent_days"),
+    )

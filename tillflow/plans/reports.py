@@ -171,12 +171,14 @@ def category_sales_monthly(spark: SparkSession, folder: str, current: DataFrame
     p = unique_products(C.products(spark, folder)).select(
         "product", F.lit(True).alias("matched"), product_key("category").alias("category")
     )
-    j = s.join(p, "product", "left")
-    return j.groupBy(
-        F.trunc(F.to_date("sale_date"), "month").alias("month"),
-        F.coalesce(F.col("matched"), F.lit(False)).alias("matched"),
-        F.col("category"),
-    ).agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("sale_amount").alias("amount"))
+    # Sums per product and month meet the product master, not single sales.
+    monthly = s.groupBy("product", F.trunc(F.to_date("sale_date"), "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"), F.sum("sale_amount").alias("amount")
+    )
+    j = monthly.join(p, "product", "left")
+    return j.groupBy("month", F.coalesce(F.col("matched"), F.lit(False)).alias("matched"), "category").agg(
+        F.sum("sales").alias("sales"), F.sum("units").alias("units"), F.sum("amount").alias("amount")
+    )
 
 
 CATEGORY_SALES_MONTHLY_SQL = f"""

@@ -16,17 +16,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader, so callers select and filter as late as they like.
     """
     return spark.read.parquet(table_path(folder, name))
-
-
-def inline_table(spark: SparkSession, rows: list, schema) -> DataFrame:
-    """A typed table from literal rows, for small dimensions and lookup lists.
-
-    Rows are checked against ``schema`` as the frame is built; keep this for
-    tables whose size is fixed, never for data that grows.
-    """
-    return spark.createDataFrame(rows, schema)
-
-
-def empty_table(spark: SparkSession, schema) -> DataFrame:
-    """Zero rows with ``schema``."""
-    return spark.createDataFrame([], schema)
