@@ -4,8 +4,8 @@
   mergeable sketch per group.
 * Quantiles use Spark's ``percentile_approx`` (a mergeable quantile summary
   with a rank-error bound of ``1 / accuracy``).
-* Exact medians rank rows after a range-partitioned sort, so a huge group
-  is spread over many tasks and nothing per group is gathered in one place.
+* Exact medians count equal values first and rank the counts over range
+  partitions, so a huge group is spread over many tasks and nothing per group is gathered in one place.
 * Per-group samples rank rows by a seeded hash and keep the ``k`` smallest in
   two stages: first within (group, salt) buckets, then within the group over
   at most ``salts * k`` survivors, so a group with a third of all rows is
@@ -19,40 +19,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def exact_median(df: DataFrame, group: str, value: str, name: str = "median") -> DataFrame:
+def exact_median(df: DataFrame, group: str, value: str, name: str = "median", weight: str | None = None) -> DataFrame:
     """Per ``group``: the median of non-NULL ``value`` (mean of the two middle values when even).
 
-    Exact and bounded per task whatever the size of a group: rows are
-    range-partitioned and sorted by (group, value), so a group holding a
-    third of all rows spreads over many tasks; each row's rank within its
-    group is its position in its partition plus the sizes of the group's
-    pieces in earlier partitions (a table with one row per partition and
-    group); the rows at the two middle ranks give the median.  The sorted,
-    locally numbered rows are checkpointed so counting and numbering see the
-    same partitions.  Returns ``group``, ``n`` (count of values) and ``name``.
+    Each value counts ``weight`` times (once without it).  Equal values are
+    counted before anything is sorted, so a common price is one row however
+    often it occurs.  The counted values are range-partitioned by (group,
+    value): a huge group spreads over many tasks, each of which knows the ranks
+    of its values from its own running count and the size of the group's
+    earlier pieces.  Returns ``group``, ``n`` (count of values) and ``name``.
     """
-    v = df.where(F.col(value).isNotNull()).select(F.col(group), F.col(value))
-    local = (
-        v.repartitionByRange(F.col(group).asc_nulls_first(), F.col(value).asc())
-        .sortWithinPartitions(F.col(group).asc_nulls_first(), F.col(value).asc())
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
-    )
-    pieces = local.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_first"))
+    times = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(times.alias("_times"))
+    # The checkpoint fixes the partition numbers that both uses below refer to.
+    local = counted.repartitionByRange(group, value).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = pieces.select(
+    pieces = local.groupBy("_part", group).agg(F.sum("_times").alias("_size")).select(
         F.col("_part").alias("_p"),
         F.col(group).alias("_g"),
-        "_first",
         F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
         F.sum("_size").over(Window.partitionBy(group)).alias("n"),
     )
+    upto = F.sum("_times").over(Window.partitionBy("_part", group).orderBy(value))
     on = (F.col("_part") == F.col("_p")) & F.col(group).eqNullSafe(F.col("_g"))
-    ranked = local.join(pieces, on).withColumn("_rank", F.col("_offset") + F.col("_pos") - F.col("_first"))
-    lo = F.floor((F.col("n") - 1) / 2)
-    hi = F.floor(F.col("n") / 2)
-    middle = ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
+    ranked = local.withColumn("_upto", upto).join(pieces, on).withColumn("_end", F.col("_offset") + F.col("_upto"))
+    # Ranks count from 0; a value holds those from _end - _times up to, not including, _end.
+    middle = ranked.where(
+        (F.col("_end") > F.floor((F.col("n") - 1) / 2)) & (F.col("_end") - F.col("_times") <= F.floor(F.col("n") / 2))
+    )
     return middle.groupBy(group).agg(
         F.first("n").alias("n"), ((F.min(value) + F.max(value)) / 2).cast("double").alias(name)
     )

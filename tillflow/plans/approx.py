@@ -64,13 +64,16 @@ def amount_outliers(
 ) -> DataFrame:
     """Sales whose amount is more than ``threshold`` median absolute deviations from the store median."""
     s = _stores(spark, folder, current).select("id", "store", "sale_amount").where(F.col("sale_amount").isNotNull())
-    # Three narrow columns of current sales feed the median, the deviations and
-    # the final join; checkpointing them keeps the feed shuffle to one pass.
+    # Three narrow columns of current sales feed the counts and the final join;
+    # checkpointing them keeps the feed shuffle to one pass.
     s = s.checkpoint(eager=True)
-    med = sketches.exact_median(s, "store", "sale_amount", "median").select("store", "median")
-    dev = s.join(med, "store").withColumn("dev", F.abs(F.col("sale_amount") - F.col("median")))
-    mad = sketches.exact_median(dev, "store", "dev", "mad").select("store", "mad")
-    j = dev.join(mad, "store")
+    amounts = s.groupBy("store", "sale_amount").agg(F.count(F.lit(1)).alias("times"))
+    deviation = F.abs(F.col("sale_amount") - F.col("median"))
+    medians = sketches.exact_median(amounts, "store", "sale_amount", "median", weight="times").select("store", "median")
+    deviations = amounts.join(medians, "store").withColumn("dev", deviation)
+    mads = sketches.exact_median(deviations, "store", "dev", "mad", weight="times").select("store", "mad")
+    # One row per store meets the sales; adaptive execution broadcasts it if its measured size allows.
+    j = s.join(medians.join(mads, "store").checkpoint(eager=True), "store").withColumn("dev", deviation)
     out = j.where((F.col("mad") > 0) & (F.col("dev") > F.lit(threshold) * F.col("mad")))
     return out.select("id", "store", "sale_amount", "median", "mad")
 

@@ -33,13 +33,12 @@ def stock_pairs(stock: DataFrame) -> DataFrame:
 
 
 def daily_product_sales(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Current sales matched to a unique product, summed per product, store and day."""
-    s = current_sales(feed).withColumn("product", product_key("product_name"))
-    p = unique_products(products).select("product", "product_id")
-    j = s.join(p, "product")
-    return j.groupBy("product_id", city_key("store_location").alias("store"), F.to_date("sale_date").alias("day")).agg(
+    """Current sales summed per product, store and day, for names that match a unique product."""
+    keys = [product_key("product_name").alias("product"), city_key("store_location").alias("store")]
+    daily = current_sales(feed).groupBy(*keys, F.to_date("sale_date").alias("day")).agg(
         F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("sales")
     )
+    return daily.join(unique_products(products).select("product", "product_id"), "product").drop("product")
 
 
 _PAIRS_SQL = f"""

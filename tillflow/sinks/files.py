@@ -39,11 +39,10 @@ def write_evenly(df: DataFrame, path: str, files: int) -> None:
 def write_by_month(df: DataFrame, path: str, ts: str = "sale_date") -> None:
     """Write partitioned by ``month`` = first day of the month of ``ts`` (NULL dates apart).
 
-    Each task sorts its rows by month and writes one file per month it
-    holds, so a month with a large share of the rows is still written by
-    every task in parallel instead of by one.
+    Rows are rebalanced by month first: a small month becomes one file, and
+    adaptive execution splits a large one over several tasks.
     """
-    with_month = df.withColumn("month", F.trunc(F.col(ts).cast("date"), "month"))
+    with_month = df.withColumn("month", F.trunc(F.col(ts).cast("date"), "month")).hint("rebalance", "month")
     with_month.write.mode("errorifexists").partitionBy("month").parquet(path)
 
 

@@ -127,7 +127,8 @@ class ParquetTarget:
         rows = batch.select(*self.schema.fieldNames())
         writer = rows.write.mode("errorifexists")
         if self._by_month():
-            rows = rows.withColumn("month", F.trunc(F.to_date(F.col(self.month_column)), "month"))
+            # Rows of a month meet before the write, so files stay few; large months are split.
+            rows = rows.withColumn("month", F.trunc(F.to_date(F.col(self.month_column)), "month")).hint("rebalance", "month")
             writer = rows.write.mode("errorifexists").partitionBy("month")
         writer.parquet(staged)
         rename(self.spark, staged, f"{self.root}/batch={token}")
