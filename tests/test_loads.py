@@ -71,7 +71,7 @@ def test_load_scenarios(spark, scratch, target_dates, source_dates, lookback, ap
 
 def test_two_batches_carry_the_mark(spark, scratch):
     target = target_with(spark, os.path.join(scratch, "t"), ["03-10"])
-    loader = inc.SalesLoader(spark, target, AS_OF)
+    loader = inc.IncrementalLoader(spark, target, AS_OF)
     first = loader.load(feed_with(spark, ["03-12"], first_id=100).select(*inc.SALE_COLUMNS))
     second = loader.load(feed_with(spark, ["03-11", "03-13"], first_id=200).select(*inc.SALE_COLUMNS))
     assert appended_dates(target, first) == [day("03-12")]

@@ -21,14 +21,41 @@ def product_code(product_id) -> F.Column:
     return F.format_string("P%06d", c)
 
 
+def money_price() -> F.Column:
+    """``price`` rounded half away from zero to cents; NULL if it doesn't fit."""
+    return F.round(float_to_double("price"), 2).try_cast("decimal(10,2)").alias("price")
+
+
+def full_products(products: DataFrame) -> DataFrame:
+    """Product master in the full form, with supplier and description."""
+    return products.select("product_id", "product_name", "category", money_price(), "supplier_id", "description")
+
+
+def product_stock(counts: DataFrame) -> DataFrame:
+    """Stock in the per-product form: code and total quantity, products without any count left out."""
+    totals = counts.groupBy("product_id").agg(F.sum("stock_quantity").alias("quantity"))
+    return totals.where("quantity IS NOT NULL").select(product_code("product_id").alias("product_id"), "quantity")
+
+
+def text_dated_tickets(tickets: DataFrame) -> DataFrame:
+    """Tickets in the text-dated form: product code, whole quantity, date as given.
+
+    Exact copies count once; ids that stand for different rows are left out.
+    """
+    columns = ["sale_id", "product_id", "quantity_sold", "sale_date"]
+    row = F.struct(*columns)
+    told = tickets.where("sale_id IS NOT NULL").groupBy("sale_id").agg(F.min(row).alias("row"), F.max(row).alias("other"))
+    clear = told.where(F.col("row").eqNullSafe(F.col("other"))).select("row.*")
+    return clear.withColumn("product_id", F.upper(F.trim("product_id")))
+
+
 def conform_products(products: DataFrame) -> DataFrame:
     """Product master in the short form: code, name, category, money price."""
-    price = F.round(float_to_double("price"), 2).try_cast("decimal(10,2)")
     return products.select(
         product_code("product_id").alias("product_id"),
         "product_name",
         "category",
-        price.alias("price"),
+        money_price(),
         reasons_array(
             (F.col("product_name").isNull(), "product_name"),
             (F.col("price").isNull(), "price"),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.dates import parse_iso_timestamp
 from tillflow.functions.money import fits_int, money_overflow, to_money
 from tillflow.functions.text import too_long
-from tillflow.operators.records import record_struct
 from tillflow.schemas import SALE_COLUMNS, TEXT_COLUMNS
 
 
@@ -50,26 +49,26 @@ def fit_decimal(feed: DataFrame) -> DataFrame:
     )
 
 
-def ids_with_conflicts(records: DataFrame) -> DataFrame:
+def ids_with_conflicts(records: DataFrame, key: str = "id", columns=SALE_COLUMNS) -> DataFrame:
     """Ids carried by more than one distinct record (same id, different values).
 
     ``min`` and ``max`` of the record struct differ exactly when two distinct
     records share the id; both aggregate partially before the shuffle.
     """
-    rec = record_struct()
-    g = records.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
-    return g.where(~F.col("lo").eqNullSafe(F.col("hi"))).select("id", F.lit(True).alias("repeated_id"))
+    rec = F.struct(*columns)
+    g = records.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
+    return g.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(key, F.lit(True).alias("repeated_id"))
 
 
-def _flag_by_id(rows: DataFrame, flags: DataFrame, flag: str) -> DataFrame:
+def _flag_by_id(rows: DataFrame, flags: DataFrame, flag: str, key: str = "id") -> DataFrame:
     """Left-join a per-id boolean flag; rows with NULL id skip the join."""
-    keyed = rows.where(F.col("id").isNotNull()).join(flags, "id", "left")
-    unkeyed = rows.where(F.col("id").isNull()).withColumn(flag, F.lit(None).cast("boolean"))
+    keyed = rows.where(F.col(key).isNotNull()).join(flags, key, "left")
+    unkeyed = rows.where(F.col(key).isNull()).withColumn(flag, F.lit(None).cast("boolean"))
     return keyed.unionByName(unkeyed).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def target_ids(target: DataFrame) -> DataFrame:
-    return target.select("id").where(F.col("id").isNotNull()).distinct().withColumn("in_target", F.lit(True))
+def target_ids(target: DataFrame, key: str = "id") -> DataFrame:
+    return target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("in_target", F.lit(True))
 
 
 def check_primary_key(feed: DataFrame, target: DataFrame) -> DataFrame:

@@ -21,9 +21,10 @@ the mark before and after each load.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -104,37 +105,13 @@ def newer_than_text(source: DataFrame, mark) -> DataFrame:
 # --- contract for appending ---------------------------------------------------------------
 
 
-def delta_reasons(delta: DataFrame, target: DataFrame, refused_ids: DataFrame | None = None) -> DataFrame:
-    """Delta rows (sale_date already parsed) with the reasons that bar them from the target.
-
-    Exact copies count once.  Reasons, in order: null_id, in_target,
-    repeated_id (another delta record carries the id with other values),
-    quantity, sale_amount, length.
-
-    The target is probed only for the delta's ids: its id column is
-    semi-joined with the (small) set of delta ids, which adaptive execution
-    broadcasts when its measured size allows, so the large target is
-    scanned for one column and never shuffled.  ``refused_ids`` are ids of
-    further delta records, refused before; they bar their id here as well.
-    """
-    records = delta.select(*SALE_COLUMNS).distinct()
-    delta_ids = records.select("id").where(F.col("id").isNotNull()).distinct()
-    loaded = target.select("id").join(delta_ids, "id", "left_semi")
-    flagged = _flag_by_id(records, target_ids(loaded), "in_target")
-    conflicts = ids_with_conflicts(records)
-    if refused_ids is not None:
-        refused = refused_ids.select("id").where(F.col("id").isNotNull())
-        conflicts = conflicts.unionByName(refused.withColumn("repeated_id", F.lit(True))).distinct()
-    flagged = _flag_by_id(flagged, conflicts, "repeated_id")
-    reasons = reasons_array(
-        (F.col("id").isNull(), "null_id"),
-        (F.col("in_target"), "in_target"),
-        (F.col("repeated_id"), "repeated_id"),
+def sale_rules() -> list[tuple[Column, str]]:
+    """What bars a sale from being stored, apart from its key."""
+    return [
         (F.coalesce(~fits_int(F.col("quantity")), F.lit(False)), "quantity"),
         (money_overflow("sale_amount"), "sale_amount"),
         (too_long("product_name") | too_long("customer_name") | too_long("store_location"), "length"),
-    )
-    return flagged.select(*SALE_COLUMNS, reasons.alias("reasons"))
+    ]
 
 
 def to_stored_sale(rows: DataFrame) -> DataFrame:
@@ -149,9 +126,66 @@ def to_stored_sale(rows: DataFrame) -> DataFrame:
     )
 
 
-def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class Entity:
+    """What the loader has to know of the rows it loads.
+
+    ``rules`` gives conditions that reject a row, each with its reason;
+    ``stored`` turns accepted rows into the target's form.
+    """
+
+    columns: tuple[str, ...]
+    key: str
+    timestamp: str
+    rules: Callable[[], list[tuple[Column, str]]] = list
+    stored: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+SALE = Entity(tuple(SALE_COLUMNS), "id", "sale_date", sale_rules, to_stored_sale)
+
+
+def required(*columns: str) -> Callable[[], list[tuple[Column, str]]]:
+    """Rules that reject rows with a NULL in any of ``columns``, named after the column."""
+    return lambda: [(F.col(c).isNull(), c) for c in columns]
+
+
+def delta_reasons(
+    delta: DataFrame, target: DataFrame, refused_ids: DataFrame | None = None, entity: Entity = SALE
+) -> DataFrame:
+    """Delta rows (timestamp already parsed) with the reasons that bar them from the target.
+
+    Exact copies count once.  Reasons, in order: null_id, in_target,
+    repeated_id (another delta record carries the key with other values),
+    then those of the entity's rules.
+
+    The target is probed only for the delta's keys: its key column is
+    semi-joined with the (small) set of delta keys, which adaptive execution
+    broadcasts when its measured size allows, so the large target is
+    scanned for one column and never shuffled.  ``refused_ids`` are keys of
+    further delta records, refused before; they bar their key here as well.
+    """
+    key, columns = entity.key, entity.columns
+    records = delta.select(*columns).distinct()
+    delta_ids = records.select(key).where(F.col(key).isNotNull()).distinct()
+    loaded = target.select(key).join(delta_ids, key, "left_semi")
+    flagged = _flag_by_id(records, target_ids(loaded, key), "in_target", key)
+    conflicts = ids_with_conflicts(records, key, columns)
+    if refused_ids is not None:
+        refused = refused_ids.select(key).where(F.col(key).isNotNull())
+        conflicts = conflicts.unionByName(refused.withColumn("repeated_id", F.lit(True))).distinct()
+    flagged = _flag_by_id(flagged, conflicts, "repeated_id", key)
+    reasons = reasons_array(
+        (F.col(key).isNull(), "null_id"),
+        (F.col("in_target"), "in_target"),
+        (F.col("repeated_id"), "repeated_id"),
+        *entity.rules(),
+    )
+    return flagged.select(*columns, reasons.alias("reasons"))
+
+
+def split_checked(checked: DataFrame, entity: Entity = SALE) -> tuple[DataFrame, DataFrame]:
     """(accepted rows in stored form, rejected rows with reasons) of a checked delta."""
-    accepted = to_stored_sale(checked.where(F.size("reasons") == 0))
+    accepted = entity.stored(checked.where(F.size("reasons") == 0))
     return accepted, checked.where(F.size("reasons") > 0)
 
 
@@ -171,8 +205,8 @@ class LoadResult:
     extra: dict = field(default_factory=dict)
 
 
-class SalesLoader:
-    """Incremental loader of sales into a :class:`~tillflow.sinks.target.ParquetTarget`.
+class IncrementalLoader:
+    """Incremental loader of an :class:`Entity` (sales by default) into a :class:`~tillflow.sinks.target.ParquetTarget`.
 
     The mark is derived from the target itself, never kept only in memory,
     so a failed publish cannot move it and a restarted job resumes where
@@ -187,7 +221,9 @@ class SalesLoader:
         as_of,
         lookback_days: int | None = DEFAULT_LOOKBACK_DAYS,
         quarantine_root: str | None = None,
+        entity: Entity = SALE,
     ):
+        self.entity = entity
         self.spark = spark
         self.target = target
         self.as_of = as_of
@@ -201,13 +237,13 @@ class SalesLoader:
             cutoff = cutoff_literal(self.as_of, self.lookback_days) if self.lookback_days is not None else None
             if cutoff is not None and hasattr(self.target, "mark_since"):
                 # Databases compute the maximum themselves; one row comes back.
-                self.mark = self.target.mark_since(cutoff)
+                self.mark = self.target.mark_since(cutoff, self.entity.timestamp)
             else:
                 rows = self.target.read()
                 if cutoff is not None and hasattr(self.target, "read_since"):
                     # Targets that can prune by period read only the lookback window.
                     rows = self.target.read_since(cutoff)
-                self.mark = collect_mark(rows, self.as_of, self.lookback_days)
+                self.mark = collect_mark(rows, self.as_of, self.lookback_days, self.entity.timestamp)
             self._mark_known = True
         return self.mark
 
@@ -218,20 +254,22 @@ class SalesLoader:
         range, a literal filter: serial ids rise with sale time, so the
         Parquet reader (or the database) skips every older row group and the
         probe reads the recent end of the target, not all of it.
+        ``date_parsed`` says that the timestamp is one; else it is sale-date text.
         """
+        key = self.entity.key
         if date_parsed:
-            delta = newer_than(source, self.current_mark())
+            delta = newer_than(source, self.current_mark(), self.entity.timestamp)
         else:
             delta = newer_than_text(source, self.current_mark())
-        lo, hi = delta.agg(F.min("id"), F.max("id")).first()
-        ids = self.target.read().select("id")
-        probe = ids.where(F.lit(False)) if lo is None else ids.where(F.col("id").between(F.lit(lo), F.lit(hi)))
-        return delta_reasons(delta, probe, refused_ids)
+        lo, hi = delta.agg(F.min(key), F.max(key)).first()
+        ids = self.target.read().select(key)
+        probe = ids.where(F.lit(False)) if lo is None else ids.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+        return delta_reasons(delta, probe, refused_ids, self.entity)
 
     def plan(self, source: DataFrame, date_parsed: bool = False) -> tuple[DataFrame, DataFrame]:
         """(accepted rows in stored form, rejected rows with reasons) for ``source``."""
         checked = self.checked(source, date_parsed)
-        return split_checked(checked)
+        return split_checked(checked, self.entity)
 
     def load(self, source: DataFrame, date_parsed: bool = False, refused_ids: DataFrame | None = None) -> LoadResult:
         """Select, check and append one batch; the mark moves only after the publish.
@@ -254,12 +292,12 @@ class SalesLoader:
             checked = checked.checkpoint(eager=True)
             quarantine_path = f"{self.quarantine_root}/{new_token()}"
             q_obs = Observation("quarantine")
-            rejected = split_checked(checked)[1].observe(q_obs, F.count(F.lit(1)).alias("rows"))
+            rejected = split_checked(checked, self.entity)[1].observe(q_obs, F.count(F.lit(1)).alias("rows"))
             rejected.write.mode("errorifexists").parquet(quarantine_path)
             quarantined = int(q_obs.get.get("rows", 0) or 0)
-        accepted = split_checked(checked)[0]
+        accepted = split_checked(checked, self.entity)[0]
         obs = Observation("load")
-        observed = accepted.observe(obs, F.max("sale_date").alias("max_date"), F.count(F.lit(1)).alias("rows"))
+        observed = accepted.observe(obs, F.max(self.entity.timestamp).alias("max_date"), F.count(F.lit(1)).alias("rows"))
         token = self.target.publish(observed)
         stats = obs.get
         appended = int(stats.get("rows", 0) or 0)

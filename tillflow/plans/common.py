@@ -72,6 +72,10 @@ def sql_fraction_ts(x: str) -> str:
     )
 
 
+def sql_date(x: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_cast({x} AS DATE) END)"
+
+
 def sql_cents(x: str) -> str:
     return f"CAST(round(CAST(CAST({x} AS VARCHAR) AS DECIMAL(38,10)), 2) AS DOUBLE)"
 

@@ -208,7 +208,7 @@ def load_feed(spark: SparkSession, feed: DataFrame, target, as_of=C.AS_OF, lookb
     :class:`~tillflow.operators.incremental.LoadResult` with the marks before
     and after; the appended rows are ``target.read_batch(result.batch)``.
     """
-    loader = inc.SalesLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
+    loader = inc.IncrementalLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
     return loader.load(feed.select(*SALE_COLUMNS))
 
 
@@ -225,7 +225,7 @@ def load_captures(spark: SparkSession, responses_df: DataFrame, target, as_of=C.
 
     bound = R.bind_sale_records(R.capture_elements(responses_df))
     parsed = bound.withColumn("sale_date", parse_iso_timestamp("sale_date"))
-    loader = inc.SalesLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
+    loader = inc.IncrementalLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
     delta = inc.newer_than(parsed, loader.current_mark())
     # Parse the captures once: the delta feeds the type check, its quarantine and the load.
     delta = delta.checkpoint(eager=True)
@@ -238,6 +238,29 @@ def load_captures(spark: SparkSession, responses_df: DataFrame, target, as_of=C.
     return loader.load(typed_ok, date_parsed=True, refused_ids=delta.where(F.size("bad_fields") > 0))
 
 
+class FetchError(RuntimeError):
+    """An address answered with something other than a JSON array."""
+
+
+def fetch_and_load(spark: SparkSession, addresses: list[str], target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS,
+                   quarantine_root: str | None = None, addresses_per_task: int = 50):
+    """Fetch every address once and append the new sales to ``target``, all in one run.
+
+    The answers are kept in the checkpoint folder, so that no address is asked
+    twice.  An address that can't be reached, or whose answer is not a JSON
+    array, fails the run before anything is appended.  The rest is
+    :func:`load_captures`, with its result.
+    """
+    from tillflow.sources import responses as R
+    from tillflow.sources.http import fetch_captures
+
+    captures = fetch_captures(spark, addresses, urls_per_task=addresses_per_task).checkpoint(eager=True)
+    problem = R.capture_report(captures, deduplicate=False).first()
+    if problem is not None:
+        raise FetchError(f"{problem['endpoint']} answered with status {problem['http_status']} ({problem['problem']})")
+    return load_captures(spark, captures, target, as_of, lookback_days, quarantine_root)
+
+
 class StrictMappingError(ValueError):
     """A captured record has a sale_date or sale_amount the strict mapping refuses."""
 
@@ -271,7 +294,7 @@ def load_captures_strict(spark: SparkSession, responses_df: DataFrame, target, a
     they were.
     """
     records = strict_sale_records(responses_df)
-    loader = inc.SalesLoader(spark, target, as_of, lookback_days)
+    loader = inc.IncrementalLoader(spark, target, as_of, lookback_days)
     result = loader.load(records.select(*SALE_COLUMNS), date_parsed=True)
     rows = target.read_batch(result.batch)
     return rows.select(

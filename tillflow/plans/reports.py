@@ -481,3 +481,39 @@ b AS (SELECT store, day, sales, others / n AS baseline_mean,
 SELECT store, day, sales, baseline_mean, baseline_sd, (sales - baseline_mean) / greatest(baseline_sd, 1.0) AS z
 FROM b WHERE abs((sales - baseline_mean) / greatest(baseline_sd, 1.0)) > 3
 """
+
+
+def bought_together(spark: SparkSession, folder: str, k: int = 5, current: DataFrame | None = None) -> DataFrame:
+    """For each product the ``k`` others that most shopping trips share with it.
+
+    A trip is what one customer buys in one store on one day.  Each product
+    counts once per trip, and each pair is counted once, then read both ways.
+    """
+    s = _current(spark, folder, current)
+    bought = s.select(
+        customer_key("customer_name").alias("customer"),
+        city_key("store_location").alias("store"),
+        F.to_date("sale_date").alias("day"),
+        product_key("product_name").alias("product"),
+    ).dropna().distinct().checkpoint(eager=True)
+    trip = ["customer", "store", "day"]
+    pairs = bought.join(bought.withColumnRenamed("product", "other"), trip).where("product < other")
+    counts = pairs.groupBy("product", "other").agg(F.count(F.lit(1)).alias("trips")).checkpoint(eager=True)
+    both = counts.unionByName(counts.select(F.col("other").alias("product"), F.col("product").alias("other"), "trips"))
+    top = top_k_per_group(both, "product", [F.desc("trips"), F.asc("other")], k, "other")
+    totals = bought.groupBy("product").agg(F.count(F.lit(1)).alias("all_trips"))
+    return top.join(totals, "product").select("product", "rank", "other", "trips", (F.col("trips") / F.col("all_trips")).alias("share"))
+
+
+BOUGHT_TOGETHER_SQL = f"""
+WITH {CURRENT_SALES_CTE}, b AS (
+  SELECT DISTINCT {sql_city('customer_name')} AS customer, {sql_city('store_location')} AS store,
+         CAST(sale_date AS DATE) AS day, {sql_capital('product_name')} AS product
+  FROM cur WHERE customer_name IS NOT NULL AND store_location IS NOT NULL AND product_name IS NOT NULL
+), n AS (SELECT product, count(*) AS all_trips FROM b GROUP BY 1),
+p AS (
+  SELECT b.product, o.product AS other, count(*) AS trips FROM b JOIN b o USING (customer, store, day)
+  WHERE b.product <> o.product GROUP BY 1, 2
+), r AS (SELECT *, CAST(row_number() OVER (PARTITION BY product ORDER BY trips DESC, other) AS INTEGER) AS rank FROM p)
+SELECT product, rank, other, trips, trips / all_trips AS share FROM r JOIN n USING (product) WHERE rank <= 5
+"""

@@ -2,15 +2,13 @@
 
 The sale is the entity that is loaded.  Its stored form is the target
 table: ``id`` is the key, the three texts hold at most 100 characters and
-money is ``decimal(10,2)``.  The product, stock and keyed-sale shapes are
-the short forms that downstream reports expect.
+money is ``decimal(10,2)``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
-    DateType,
     DecimalType,
     DoubleType,
     IntegerType,
@@ -53,26 +51,6 @@ SALE_RECORD_SCHEMA = StructType(
     ]
 )
 
-# Short product form: text code and money price; name and price required.
-PRODUCT_SHORT_SCHEMA = StructType(
-    [
-        StructField("product_id", StringType(), False),
-        StructField("product_name", StringType(), False),
-        StructField("category", StringType(), True),
-        StructField("price", DecimalType(10, 2), False),
-    ]
-)
-
-# Per-store stock with product codes.
-STOCK_SCHEMA = StructType(
-    [
-        StructField("product_id", StringType(), True),
-        StructField("store_location", StringType(), True),
-        StructField("stock_quantity", IntegerType(), True),
-        StructField("last_restock_date", DateType(), True),
-    ]
-)
-
 # Product-keyed sale with a timestamp; every field required.
 KEYED_SALE_SCHEMA = StructType(
     [
@@ -111,8 +89,3 @@ CLIENT_DOCUMENT_SCHEMA = StructType(
         StructField("lojas", ArrayType(STORE_TYPE, True), True),
     ]
 )
-
-
-def ddl(schema: StructType) -> str:
-    """Spark DDL text of a schema, for ``createDataFrame`` and readers."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

@@ -1,8 +1,8 @@
 """Fetching ERP endpoints as captures, with a Spark Python data source.
 
-Each URL is one input partition, fetched on an executor with a timeout, so
-many endpoints are fetched in parallel and no response body passes through
-the driver.  Every fetch becomes one capture row with the shape of the
+URLs are fetched on the executors with a timeout, a few in each input
+partition, so many endpoints are fetched in parallel and no response body
+passes through the driver.  Every fetch becomes one capture row with the shape of the
 stored captures (``fetch_id, endpoint, fetched_at, http_status, body``);
 HTTP error statuses are captured with their body rather than raised, so the
 capture reports can count them.  A connection that cannot be made at all
@@ -25,10 +25,10 @@ CAPTURE_DDL = "fetch_id bigint, endpoint string, fetched_at timestamp_ntz, http_
 
 
 class _UrlPartition(InputPartition):
-    def __init__(self, fetch_id: int, url: str):
-        super().__init__(fetch_id)
-        self.fetch_id = fetch_id
-        self.url = url
+    def __init__(self, first_id: int, urls: list[str]):
+        super().__init__(first_id)
+        self.first_id = first_id
+        self.urls = urls
 
 
 class _CaptureReader(DataSourceReader):
@@ -37,17 +37,23 @@ class _CaptureReader(DataSourceReader):
         self.first_id = int(options.get("first_fetch_id", "1"))
         self.timeout = float(options.get("timeout_seconds", "30"))
         self.on_connection_error = options.get("on_connection_error", "fail")
+        self.per_task = int(options.get("urls_per_task", "1"))
 
     def partitions(self):
-        return [_UrlPartition(self.first_id + i, url) for i, url in enumerate(self.urls)]
+        starts = range(0, len(self.urls), self.per_task)
+        return [_UrlPartition(self.first_id + i, self.urls[i : i + self.per_task]) for i in starts]
 
     def read(self, partition):
+        for fetch_id, url in enumerate(partition.urls, partition.first_id):
+            yield self.fetch(fetch_id, url)
+
+    def fetch(self, fetch_id: int, url: str) -> tuple:
         import urllib.error
         import urllib.request
 
         fetched_at = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
         try:
-            with urllib.request.urlopen(partition.url, timeout=self.timeout) as response:
+            with urllib.request.urlopen(url, timeout=self.timeout) as response:
                 status = response.getcode() or 200
                 body = response.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as error:
@@ -56,7 +62,7 @@ class _CaptureReader(DataSourceReader):
             if self.on_connection_error != "capture":
                 raise
             status, body = 0, str(error)
-        yield (partition.fetch_id, partition.url, fetched_at, status, body)
+        return fetch_id, url, fetched_at, status, body
 
 
 class ErpCaptureSource(DataSource):
@@ -79,8 +85,9 @@ def fetch_captures(
     first_fetch_id: int = 1,
     timeout_seconds: float = 30.0,
     on_connection_error: str = "fail",
+    urls_per_task: int = 1,
 ) -> DataFrame:
-    """Fetch every URL once, in parallel on the executors, as capture rows."""
+    """Fetch every URL in parallel on the executors, as capture rows; each use of the result fetches again."""
     spark.dataSource.register(ErpCaptureSource)
     return (
         spark.read.format("erp_capture")
@@ -88,5 +95,6 @@ def fetch_captures(
         .option("first_fetch_id", str(first_fetch_id))
         .option("timeout_seconds", str(timeout_seconds))
         .option("on_connection_error", on_connection_error)
+        .option("urls_per_task", str(urls_per_task))
         .load()
     )
