@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillflow.plans import io, loads, recovery
 from tillflow.schemas import CLIENT_DOCUMENT_SCHEMA, SALE_TABLE_SCHEMA
 from tillflow.sinks import files
-from tillflow.sinks.target import ParquetTarget
+from tillflow.sinks.target import MonthlyTable, ParquetTarget
 
 FEED_DDL = (
     "fetch_id long, fetched_at timestamp_ntz, id long, product_name string, customer_name string, "
@@ -61,14 +61,29 @@ def test_lost_dates_are_repaired_in_place(spark, scratch):
 
 
 def test_upsert_is_idempotent(spark, scratch, small_dir):
-    path = os.path.join(scratch, "target")
-    spark.read.parquet(f"{small_dir}/sellout_loaded.parquet").write.parquet(path)
+    table = MonthlyTable(spark, os.path.join(scratch, "target"))
+    table.replace_months(spark.read.parquet(f"{small_dir}/sellout_loaded.parquet"))
     feed = spark.read.parquet(f"{small_dir}/sellout_feed.parquet")
-    once = sorted(map(tuple, loads.upsert_in_place(spark, path, feed).collect()))
-    twice = sorted(map(tuple, loads.upsert_in_place(spark, path, feed).collect()))
-    assert once == twice
-    ids = spark.read.parquet(path).groupBy("id").count()
-    assert ids.where("count > 1").count() == 0
+    once = sorted(map(tuple, loads.upsert_sales(table, feed).collect()))
+    versions = os.listdir(table.root)
+    assert sorted(map(tuple, loads.upsert_sales(table, feed).collect())) == once
+    assert os.listdir(table.root) == versions
+    assert len({row[0] for row in once}) == len(once)
+
+
+def test_upsert_writes_only_the_months_that_change(spark, scratch):
+    table = MonthlyTable(spark, os.path.join(scratch, "target"))
+    day = dt.datetime(2024, 1, 5, 10)
+    rows = [(1, day), (2, day.replace(month=2)), (3, day.replace(month=3)), (4, None)]
+    table.replace_months(spark.createDataFrame([(i, "A", "B", d, 1, None, "C") for i, d in rows], table.schema))
+    before = table.months()
+    # Sale 2 moves to May and leaves February empty; sale 5 is new.
+    feed = _feed(spark, [(1, 2, "2024-05-05T10:00:00"), (1, 5, "2024-01-06T10:00:00")])
+    found = {r["id"]: r["sale_date"] for r in loads.upsert_sales(table, feed).collect()}
+    assert found == {1: day, 2: day.replace(month=5), 3: day.replace(month=3), 4: None, 5: day.replace(day=6)}
+    after = table.months()
+    changed = {month for month in after if after[month] != before.get(month)}
+    assert changed == {"month=2024-01-01", "month=2024-02-01", "month=2024-05-01"}
 
 
 def test_month_partitions_prune_lookback_reads(spark, scratch, small_dir):

@@ -243,7 +243,7 @@ class FetchError(RuntimeError):
 
 
 def fetch_and_load(spark: SparkSession, addresses: list[str], target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS,
-                   quarantine_root: str | None = None, addresses_per_task: int = 50):
+                   quarantine_root: str | None = None, addresses_per_task: int = 500):
     """Fetch every address once and append the new sales to ``target``, all in one run.
 
     The answers are kept in the checkpoint folder, so that no address is asked
@@ -352,22 +352,27 @@ def accepted_versions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, checked.where(F.size("reasons") > 0)
 
 
-def merge_versions(target_df: DataFrame, accepted: DataFrame) -> DataFrame:
-    """Target rows without an accepted version, plus every accepted version (by id)."""
-    kept = target_df.join(accepted.select("id"), "id", "left_anti")
-    return kept.unionByName(accepted.select(*target_df.columns))
-
-
-def upsert_in_place(spark: SparkSession, path: str, feed: DataFrame, quarantine_path: str | None = None):
-    """Merge each sale's latest accepted version into the table at ``path`` in one publish."""
-    from tillflow.sinks.target import replace_in_place
+def upsert_sales(table, feed: DataFrame, quarantine_path: str | None = None) -> DataFrame:
+    """Merge each sale's latest accepted version into ``table`` in one publish; return the table.
 
+    ``table`` is a :class:`~tillflow.sinks.target.MonthlyTable`.  Sales that it
+    holds with the same values are left alone, and only the months that a
+    changed sale leaves or enters are written.
+    """
     accepted, rejected = accepted_versions(feed)
     if quarantine_path is not None:
         rejected.write.mode("errorifexists").parquet(quarantine_path)
-    current = spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
-    replace_in_place(spark, path, merge_versions(current, accepted))
-    return spark.read.schema(SALE_TABLE_SCHEMA).parquet(path)
+    columns = table.schema.fieldNames()
+    accepted = accepted.select(*columns).checkpoint(eager=True)
+    held = table.read().select("id", F.struct(*columns).alias("held"), table.month_name().alias("old_month"))
+    latest = accepted.select("id", F.struct(*columns).alias("latest"), table.month_name().alias("new_month"))
+    changed = latest.join(held, "id", "left").where(~F.col("latest").eqNullSafe(F.col("held")))
+    changed = changed.select("id", F.array_compact(F.array("old_month", "new_month")).alias("months")).checkpoint(eager=True)
+    months = [r[0] for r in changed.select(F.explode("months")).distinct().collect()]
+    if months:
+        kept = table.read(months).join(changed, "id", "left_anti")
+        table.replace_months(kept.unionByName(accepted.join(changed, "id", "left_semi")), months)
+    return table.read()
 
 
 def create_sales_table_if_absent(spark: SparkSession, name: str, location: str) -> DataFrame:

@@ -23,7 +23,7 @@ import datetime as _dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType, TimestampNTZType, TimestampType
 
@@ -46,6 +46,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it is absent."""
+    fs, p = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(p) if f.isDirectory()] if fs.exists(p) else []
+
+
 def rename(spark: SparkSession, source: str, dest: str) -> None:
     """Move ``source`` to ``dest`` with one file-system rename; raise if it fails."""
     fs, src = _fs(spark, source)
@@ -142,6 +148,54 @@ class ParquetTarget:
         return self.publish(rows)
 
 
+@dataclass
+class MonthlyTable:
+    """A sales table of which any months can be replaced together, with one rename.
+
+    Layout: ``<root>/version=<token>/month=<date>/part-*.parquet``.  A version
+    holds only the months it changed, and readers take each month from the
+    newest version that has it.  They see all changes of a version or none.
+    Replaced months stay on disk, for readers that began before; versions
+    that are older than any reader can be removed by whoever runs the store.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType = SALE_TABLE_SCHEMA
+    month_column: str = "sale_date"
+
+    def months(self) -> dict[str, str]:
+        """The folder that holds each month now."""
+        found: dict[str, str] = {}
+        for version in sorted(v for v in folder_names(self.spark, self.root) if v.startswith("version=")):
+            path = f"{self.root}/{version}"
+            found |= {m: f"{path}/{m}" for m in folder_names(self.spark, path) if m.startswith("month=")}
+        return found
+
+    def month_name(self) -> Column:
+        """The name of the folder that a row belongs in."""
+        month = F.trunc(F.to_date(F.col(self.month_column)), "month").cast("string")
+        return F.concat(F.lit("month="), F.coalesce(month, F.lit("__HIVE_DEFAULT_PARTITION__")))
+
+    def read(self, months: list[str] | None = None) -> DataFrame:
+        """All rows, or those of the named months."""
+        paths = [path for month, path in self.months().items() if months is None or month in months]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def replace_months(self, rows: DataFrame, months: list[str] = ()) -> None:
+        """Replace the months of ``rows`` by them; other named ``months`` become empty."""
+        token = new_token()
+        staged = f"{self.root}/_staging/{token}"
+        dated = rows.select(*self.schema.fieldNames(), F.trunc(F.to_date(F.col(self.month_column)), "month").alias("month"))
+        dated.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(staged)
+        for month in months:
+            fs, path = _fs(self.spark, f"{staged}/{month}")
+            fs.mkdirs(path)
+        rename(self.spark, staged, f"{self.root}/version={token}")
+
+
 def replace_in_place(spark: SparkSession, path: str, new_rows: DataFrame) -> str:
     """Replace the table at ``path`` with ``new_rows``, which may be computed from it.
 
