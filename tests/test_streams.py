@@ -74,16 +74,16 @@ def test_quarantine_and_totals_streams_restart(spark, scratch):
     rows = _feed_rows()
     root = os.path.join(scratch, "q")
     _land(spark, rows, f"{root}/in", range(1, 3))
-    sink = S.SnapshotSink(spark, f"{root}/totals")
+    sink = S.ChangeSink(spark, f"{root}/totals")
     S.run_quarantine_stream(_stream(spark, f"{root}/in"), f"{root}/clean", f"{root}/bad", f"{root}/ck")
-    S.run_snapshot_stream(S.store_day_totals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck-totals")
+    S.run_changes_stream(S.store_day_totals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck-totals")
     _land(spark, rows, f"{root}/in", range(3, 7))
     S.run_quarantine_stream(_stream(spark, f"{root}/in"), f"{root}/clean", f"{root}/bad", f"{root}/ck")
-    S.run_snapshot_stream(S.store_day_totals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck-totals")
+    S.run_changes_stream(S.store_day_totals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck-totals")
     clean = spark.read.parquet(f"{root}/clean").count()
     bad = spark.read.parquet(f"{root}/bad").count()
     assert clean + bad == len(rows)
-    totals = sink.read_latest(S.STORE_DAY_SCHEMA)
+    totals = sink.read_latest(S.STORE_DAY_SCHEMA, ["store", "day"])
     distinct_dated = {r[2:] for r in rows if r[5] is not None}
     assert totals.agg(F.sum("records")).first()[0] == len(distinct_dated)
     assert {r["store"] for r in totals.collect()} == {"vila x"}
@@ -138,11 +138,11 @@ def test_response_landing_and_lateness_survive_a_restart(spark, scratch):
 def test_lateness_snapshot_counts_each_row_once_across_restarts(spark, scratch):
     rows = _feed_rows()
     root = os.path.join(scratch, "late")
-    sink = S.SnapshotSink(spark, f"{root}/days")
+    sink = S.ChangeSink(spark, f"{root}/days")
     _land(spark, rows, f"{root}/in", range(1, 4))
-    S.run_snapshot_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
+    S.run_changes_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
     _land(spark, rows, f"{root}/in", range(4, 7))
-    S.run_snapshot_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
-    days = sink.read_latest(S.LATE_ARRIVALS_SCHEMA).collect()
+    S.run_changes_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
+    days = sink.read_latest(S.LATE_ARRIVALS_SCHEMA, ["day"]).collect()
     assert sum(r["rows"] for r in days) == len(rows)
     assert sum(r["dated"] for r in days) == sum(1 for r in rows if r[5] is not None)

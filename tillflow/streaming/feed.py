@@ -81,8 +81,8 @@ def _read_only(batch: DataFrame) -> None:
 
 
 @dataclass
-class SnapshotSink:
-    """A result table rewritten completely by each micro-batch, as ``<root>/epoch=<n>``."""
+class ChangeSink:
+    """What each micro-batch changed in a result table, as ``<root>/epoch=<n>``."""
 
     spark: SparkSession
     root: str
@@ -96,17 +96,15 @@ class SnapshotSink:
         df.write.parquet(staged)
         rename(self.spark, staged, final)
 
-    def read_latest(self, schema: StructType) -> DataFrame:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
+    def read_latest(self, schema: StructType, keys: list[str]) -> DataFrame:
+        """For each value of ``keys`` the row that was written last."""
+        if not path_exists(self.spark, self.root):
             return self.spark.createDataFrame([], schema)
-        names = [s.getPath().getName() for s in fs.listStatus(p)]
-        epochs = sorted(n for n in names if n.startswith("epoch="))
-        if not epochs:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{epochs[-1]}")
+        stored = StructType([*schema.fields, StructField("epoch", LongType(), True)])
+        values = F.struct(*[c for c in schema.fieldNames() if c not in keys])
+        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(self.root)
+        latest = rows.groupBy(*keys).agg(F.max_by(values, "epoch").alias("latest"))
+        return latest.select(*keys, "latest.*").select(*schema.fieldNames())
 
 
 # --- incremental load as a stream ------------------------------------------------------------
@@ -154,7 +152,7 @@ class IncrementalStream:
             marks = marks.withColumn("begun", F.lit(False))
         final = f"{folder}/epoch={epoch_id:012d}"
         if not path_exists(self.spark, final):
-            SnapshotSink(self.spark, folder).write(marks, epoch_id)
+            ChangeSink(self.spark, folder).write(marks, epoch_id)
         return self.spark.read.parquet(final)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
@@ -266,10 +264,10 @@ LATE_ARRIVALS_SCHEMA = StructType(
 )
 
 
-def run_snapshot_stream(aggregated: DataFrame, sink: SnapshotSink, checkpoint: str, available_now: bool = True):
-    """Keep an aggregate in ``complete`` mode and publish it whole after every micro-batch."""
+def run_changes_stream(aggregated: DataFrame, sink: ChangeSink, checkpoint: str, available_now: bool = True):
+    """Keep an aggregate and publish the groups that each micro-batch changed."""
     writer = (
-        aggregated.writeStream.outputMode("complete")
+        aggregated.writeStream.outputMode("update")
         .foreachBatch(lambda df, epoch: sink.write(df, epoch))
         .option("checkpointLocation", checkpoint)
     )
