@@ -2,7 +2,8 @@
 
 A line, or two lines in a row, that several documents hold links each later holder to the
 first one.  The two are then aligned with patience diff on their line hashes, and blocks of
-lines that stand in both in the same order are deleted from the later document.  A line in
+lines that stand in both are deleted from the later document.  What alignment can't match, as
+passages that are repeated or stand in another order, is looked up by runs of lines.  A line in
 a third of the corpus adds one link per holder, so none is too common to be followed.
 """
 
@@ -12,12 +13,15 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.text import free_name, row_key, word_count
 
+FACTOR = 0x9E3779B97F4A7C15
+
 
 def unique_matches(a: Sequence[int], b: Sequence[int], a0: int, a1: int, b0: int, b1: int) -> list[tuple[int, int]]:
     """Positions of values that are unique in both ranges, the longest series that rises in both."""
@@ -58,19 +62,44 @@ def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def runs(lines: Sequence[int], words: Sequence[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``first, end, mark`` of the shortest runs of at least ``min_words`` words from each line on and up to each line.
+
+    Equal runs have equal marks, wherever they stand.
+    """
+    before = np.concatenate([[0], np.cumsum(words, dtype="i8")])
+    at = np.arange(len(lines))
+    ends = np.maximum(np.searchsorted(before, before[:-1] + min_words), at + 1)
+    firsts = np.minimum(np.searchsorted(before, before[1:] - min_words, side="right") - 1, at)
+    onwards, back = ends <= len(lines), firsts >= 0
+    first, end = np.concatenate([at[onwards], firsts[back]]), np.concatenate([ends[onwards], at[back] + 1])
+    # Sums of hashes times powers of an odd number, modulo 2**64; a run's sum is moved to power 0.
+    up, down = (np.cumprod(np.full(len(lines) + 1, x, "u8")) for x in (FACTOR, pow(FACTOR, -1, 2**64)))
+    sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(np.asarray(lines, "i8").view("u8") * up[:-1])])
+    return first, end, ((sums[end] - sums[first]) * down[first]).view("i8")
+
+
 def common_lines(later: Sequence[int], words: Sequence[int], earlier: Sequence[int], min_words: int) -> list[int]:
-    """1-based numbers of the lines of ``later`` in aligned blocks of at least ``min_words`` words."""
-    gone: list[int] = []
+    """1-based numbers of the lines of ``later`` in blocks of at least ``min_words`` words that ``earlier`` has anywhere."""
+    gone: set[int] = set()
     block: list[int] = []
     previous = (-2, -2)
     for i, j in [*align(later, earlier), (-9, -9)]:
         if (i, j) != (previous[0] + 1, previous[1] + 1):
             if sum(words[k] for k in block) >= min_words:
-                gone += [k + 1 for k in block]
+                gone.update(block)
             block = []
         block.append(i)
         previous = (i, j)
-    return gone
+    held = set(earlier)
+    if any(line in held for n, line in enumerate(later) if n not in gone):
+        # Lines that only ``earlier`` has can't be in a common run, so their words don't matter.
+        size = dict(zip(later, words, strict=True))
+        first, end, marks = runs(later, words, min_words)
+        common = np.isin(marks, runs(earlier, [size.get(line, 0) for line in earlier], min_words)[2])
+        depth = np.bincount(first[common], minlength=len(later) + 1) - np.bincount(end[common], minlength=len(later) + 1)
+        gone.update(np.flatnonzero(np.cumsum(depth)).tolist())
+    return [n + 1 for n in sorted(gone)]
 
 
 def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min_block_words: int, min_line_words: int) -> DataFrame:
