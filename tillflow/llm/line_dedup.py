@@ -1,10 +1,11 @@
 """Line deduplication by aligning documents that share lines.
 
-A line, or two lines in a row, that several documents hold links each later holder to the
-first one.  The two are then aligned with patience diff on their line hashes, and blocks of
-lines that stand in both are deleted from the later document.  What alignment can't match, as
-passages that are repeated or stand in another order, is looked up by runs of lines.  A line in
-a third of the corpus adds one link per holder, so none is too common to be followed.
+A run is the fewest lines in a row, from a given first or last line, that have the words of
+a block.  Any block that two documents share is made of runs that both hold.  Each run links
+its later holders to the first document that has it.  The two are then aligned with patience
+diff on their line hashes, and what alignment can't match, as passages that are repeated or
+stand in another order, is looked up run by run.  A run in a third of the corpus adds one
+link per holder, so none is too common to be followed.
 """
 
 from __future__ import annotations
@@ -102,7 +103,7 @@ def common_lines(later: Sequence[int], words: Sequence[int], earlier: Sequence[i
     return [n + 1 for n in sorted(gone)]
 
 
-def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min_block_words: int, min_line_words: int) -> DataFrame:
+def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min_block_words: int) -> DataFrame:
     """``key, gone``: line numbers to delete, by :func:`~tillflow.llm.text.row_key` of id and text."""
     lines = F.split(F.col(text_col), "\n")
     light = documents.where(F.col(text_col).isNotNull()).select(
@@ -112,9 +113,12 @@ def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min
         F.transform(lines, lambda x: word_count(x).cast("int")).alias("words"),
     )
     light = light.dropDuplicates(["key"]).checkpoint()
-    long = F.filter(F.arrays_zip("lines", "words"), lambda x: x["words"] >= min_line_words)["lines"]
-    rows_in_line = F.zip_with("lines", F.slice("lines", 2, F.size("lines")), lambda x, y: F.when(y.isNotNull(), F.xxhash64(x, y)))
-    holders = light.select("key", "id", F.explode(F.array_distinct(F.array_compact(F.concat(long, rows_in_line)))).alias("mark"))
+
+    def marks(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for lines, words in batches:
+            yield pd.Series([np.unique(runs(a, w, min_block_words)[2]) for a, w in zip(lines, words, strict=True)], dtype=object)
+
+    holders = light.select("key", "id", F.explode(F.pandas_udf(marks, "array<long>")("lines", "words")).alias("mark"))
     firsts = holders.groupBy("mark").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "key")).alias("first"), F.count("*").alias("n"))
     # Read from a checkpoint, the first holders leave Spark free to split a common line in the join.
     firsts = firsts.where("n > 1").select("mark", F.col("first.key").alias("earlier")).checkpoint()
@@ -132,14 +136,12 @@ def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min
     return found.where(F.size("gone") > 0).groupBy(F.struct("a", "b").alias("key")).agg(F.array_distinct(F.flatten(F.collect_set("gone"))).alias("gone"))
 
 
-def drop_repeated_lines(
-    documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_block_words: int = 50, min_line_words: int = 5
-) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", min_block_words: int = 50) -> DataFrame:
     """``documents`` without blocks of lines that an earlier document has, plus ``removed_lines``.
 
     Earlier is the smaller id (NULL last).  A block counts if it has at least
-    ``min_block_words`` words; shorter ones, such as a licence line, stay.  Links come from
-    lines of at least ``min_line_words`` words and from any two lines in a row.
+    ``min_block_words`` words, wherever and however often it stands in the two; shorter ones,
+    such as a licence line, stay.
     ``removed_lines`` has the sorted 1-based numbers of the deleted lines.
 
     NULL texts stay NULL.  A text that an earlier document holds in full becomes empty.  Rows
@@ -148,7 +150,7 @@ def drop_repeated_lines(
     """
     documents = documents.drop("removed_lines")
     key = free_name(documents, "line_key")
-    found = find_repeated_lines(documents, id_col=id_col, text_col=text_col, min_block_words=min_block_words, min_line_words=min_line_words)
+    found = find_repeated_lines(documents, id_col=id_col, text_col=text_col, min_block_words=min_block_words)
     gone = F.coalesce(f"{key}_gone", F.array().cast("array<int>"))
     lines = F.split(F.col(text_col), "\n")
     kept = F.array_except(F.sequence(F.lit(1), F.size(lines)), gone)
