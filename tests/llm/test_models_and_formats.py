@@ -111,3 +111,17 @@ def test_long_conversations_go_in_parts(spark):
     assert [(r["part"], r["turns"]) for r in rows] == [(0, 10), (0, 10), (1, 10), (1, 10), (2, 5), (2, 5)]
     said = [r["text"][a:b].removesuffix(CLOSE) for r in rows for a, b in r["learn"]]
     assert sorted(said) == sorted(f"t{n}" for n in range(25))
+
+
+def test_parts_of_a_speaker_are_the_whole_dialogue(spark):
+    # Invented turns: rules at the start and in the middle, and eve speaks only once.
+    roles = {0: "system", 3: "eve", 14: "system"}
+    turns = [(None, n, roles.get(n, "ab"[n % 2]), f"t{n}") for n in range(25)] + [(1, 0, "ana", "hi")]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    rows = render_perspectives(table, max_turns=10).where("conversation IS NULL").orderBy("part").collect()
+    whole = {r["speaker"]: r["text"] for r in render_perspectives(table).where("conversation IS NULL").collect()}
+    assert sorted(whole) == ["a", "b", "eve"]
+    for speaker, text in whole.items():
+        parts = [(r["turns"], r["text"].split("<|im_start|>")[1:]) for r in rows if r["speaker"] == speaker]
+        assert "<|im_start|>" + "<|im_start|>".join(t for n, said in parts for t in said[-n:]) == text
+        assert [[t.split("\n")[1].removesuffix(CLOSE) for t in said[:-n]] for n, said in parts] == [[], ["t0"], ["t0", "t14"]]

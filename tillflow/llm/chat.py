@@ -14,8 +14,13 @@ from tillflow.operators.numbering import dense_global_number
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
-def split_long(turns: DataFrame, max_turns: int) -> DataFrame:
-    """Add ``part``: 0, or for conversations of over ``max_turns`` the run of turns each is in."""
+def split_long(turns: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
+    """Add ``part``: 0, or for conversations of over ``max_turns`` the run of turns each is in.
+
+    Such parts also get rows that are not their ``own``: the system turns of earlier parts, and
+    each participant of the conversation once, with NULL as what is said.
+    """
+    turns = turns.withColumn("own", F.lit(True))
     sizes = turns.groupBy("conversation").agg(F.count("*").alias("n")).where(F.col("n") > max_turns).select(F.col("conversation").alias("long")).checkpoint()
     if sizes.isEmpty():
         return turns.withColumn("part", F.lit(0).cast("long"))
@@ -26,7 +31,12 @@ def split_long(turns: DataFrame, max_turns: int) -> DataFrame:
     numbered = dense_global_number(turns.join(sizes, same, "left_semi").withColumn("tie", F.monotonically_increasing_id()), order).drop("tie")
     firsts = numbered.groupBy(F.col("conversation").alias("long")).agg(F.min("n").alias("first"))
     part = F.floor((F.col("n") - F.col("first")) / max_turns)
-    return short.unionByName(numbered.join(firsts, same).withColumn("part", part).drop("long", "first", "n"))
+    long = numbered.join(firsts, same).withColumn("part", part).drop("long", "first", "n")
+    system = F.col("speaker") == system_speaker
+    present = long.where(~system).select("conversation", "speaker").distinct().withColumn("part", F.lit(-1).cast("long"))
+    parts = long.select(F.col("conversation").alias("long"), F.col("part").alias("to")).distinct()
+    added = long.where(system).unionByName(present, allowMissingColumns=True).join(parts, same & (F.col("to") > F.col("part")))
+    return short.unionByName(long).unionByName(added.withColumn("part", F.col("to")).withColumn("own", F.lit(False)).drop("long", "to"))
 
 
 def render_perspectives(
@@ -43,20 +53,25 @@ def render_perspectives(
 
     ``learn`` lists the code point ranges (``start, end``) of ``text`` with the speaker's own
     words and their end marks; the loss of all else is masked.  A conversation of over
-    ``max_turns`` turns is rendered in consecutive parts, each for those who speak in it.
+    ``max_turns`` turns is rendered in consecutive parts, each for every participant of the
+    whole.  A part opens with the system turns of the parts before it.  ``turns`` does not
+    count these, so the last ``turns`` turns of a speaker's parts in order are the dialogue.
 
     Turns go by their order, NULL first, then by speaker and text.  A NULL text is empty, a
     NULL or empty speaker is ``unknown``, and turns with a NULL conversation form one.
-    Repeated turns stay.  A part with system turns alone has no participant and no row.
+    Repeated turns stay.  A dialogue of system turns alone has no participant and no row.
     Chat marks inside a text are broken up, so that it cannot end its own turn.
     """
     speaker = F.coalesce(F.nullif(F.regexp_replace(F.col(speaker_col).cast("string"), r"[\s<>|]+", "_"), F.lit("")), F.lit("unknown"))
     said = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<\|", "< |")
     plain = turns.select(F.col(conversation_col).alias("conversation"), F.col(order_col).alias("at"), speaker.alias("speaker"), said.alias("said"))
-    parts = split_long(plain, max_turns).groupBy("conversation", "part").agg(F.array_sort(F.collect_list(F.struct("at", "speaker", "said"))).alias("all"))
-    # array_sort puts a NULL field first within structs.
-    others = F.array_distinct(F.transform("all", lambda t: t["speaker"]))
-    views = parts.withColumn("speaker", F.explode(F.array_remove(others, system_speaker)))
+    parts = split_long(plain, max_turns, system_speaker).groupBy("conversation", "part").agg(
+        # array_sort puts a NULL field first within structs.
+        F.array_sort(F.collect_list(F.when(F.col("said").isNotNull(), F.struct("at", "speaker", "said")))).alias("all"),
+        F.collect_set("speaker").alias("speakers"),
+        F.count_if("own").cast("int").alias("turns"),
+    )
+    views = parts.withColumn("speaker", F.explode(F.array_remove("speakers", system_speaker)))
 
     def head(turn: Column) -> Column:
         named = F.concat(F.lit("user name="), turn["speaker"])
@@ -76,7 +91,7 @@ def render_perspectives(
         "conversation",
         "part",
         "speaker",
-        F.size("all").alias("turns"),
+        "turns",
         F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("text"),
         F.aggregate("pieces", start, step, lambda s: s["learn"]).alias("learn"),
     )
