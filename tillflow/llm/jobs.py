@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.llm.chat import render_perspectives
 from tillflow.llm.decontaminate import find_contamination
 from tillflow.llm.exact_dedup import group_copies
+from tillflow.llm.filter_audit import audit_filters, mark_later_copies
 from tillflow.llm.language import fit_languages, identify_languages
 from tillflow.llm.line_dedup import drop_repeated_lines
 from tillflow.llm.mixing import mix_sources
+from tillflow.llm.phrases import mine_phrases
 from tillflow.llm.quality import fit_quality, quality_column
 from tillflow.llm.secrets import find_secrets
 from tillflow.llm.simhash import near_duplicates
+from tillflow.llm.subwords import encode_texts
+from tillflow.llm.text import SPACED_GAP
 from tillflow.llm.warc import read_records, write_archives
 from tillflow.session import work_dir
 
@@ -144,3 +151,48 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").select("doc_id", "quality").where(~held_out())
     scored = documents.select("doc_id", held_out().alias("held_out"), quality_column(F.col("text"), fit_quality(documents.join(labels, "doc_id"))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def subword_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Number and digest of each document's subword ids, and a digest of the text decoded from them.
+
+    ``vocabulary`` is a SentencePiece file that the driver can read, by default
+    ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    model = Path(vocabulary or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").read_bytes()
+    t = F.col("tokens")
+    return encode_texts(table(spark, folder, "documents").select("doc_id", "text"), model).select(
+        "doc_id",
+        F.size(t["ids"]).cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(t["ids"], " "), 256).alias("ids_sha256"),
+        F.sha2(t["decoded"], 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove in each language, at each step of each order.
+
+    Documents fail A with under 100 words, B with under 80% distinct words, C with over 10%
+    capital letters, D with any of ``#$%&*|`` and E as copies of a document with a smaller id.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split(text, SPACED_GAP), "")
+    documents = table(spark, folder, "documents").select(
+        "doc_id",
+        "lang",
+        "text",
+        (F.size(words) < 100).alias("short"),
+        (100 * F.size(F.array_distinct(words)) < 80 * F.size(words)).alias("repetitive"),
+        (100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.length(text)).alias("shouting"),
+        text.rlike("[#$%&*|]").alias("symbols"),
+    )
+    marked = mark_later_copies(documents, id_col="doc_id", text_col="text", to="copied")
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failures = dict(zip("ABCDE", map(F.col, ("short", "repetitive", "shouting", "symbols", "copied")), strict=True))
+    return audit_filters(marked.join(labels, "doc_id", "left"), failures, part=F.col("lang"), good=F.col("quality") == 1, toxic=F.col("toxic") == 1)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    phrases = mine_phrases(table(spark, folder, "documents"), part=F.col("lang"), longest=3, min_count=10, covered_percent=50, top=2000)
+    return phrases.withColumnRenamed("part", "lang")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Runs of characters other than ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
+SPACED_GAP = r"[\x20\x09-\x0D]+"
 # What separates words made of ASCII letters and digits and of all characters beyond ASCII.
 PLAIN_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
