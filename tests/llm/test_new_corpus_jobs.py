@@ -56,7 +56,7 @@ def test_subwords_stop_at_a_difference(spark, vocabulary, monkeypatch):
 
     encoder = PieceEncoder(open(vocabulary, "rb").read())
     assert len(encoder.encode_batch(["some words"])) == 1
-    monkeypatch.setattr(encoder, "merge", lambda word: [5])
+    monkeypatch.setattr(encoder, "known", lambda word: [5])
     with pytest.raises(ValueError, match="differently"):
         encoder.encode_batch(["other words"])
 
@@ -155,9 +155,8 @@ def test_suffixes_counted_in_steps_are_the_same(monkeypatch):
 
     def counts():
         total = Counter()
-        for columns, n in phrases.count_suffixes(text, 3):
-            for *words, k in zip(*(c.to_pylist() for c in columns), n.tolist(), strict=True):
-                total[tuple(words)] += k
+        for suffixes, n in phrases.count_suffixes(text, 3):
+            total.update(dict(zip(suffixes.to_pylist(), n.tolist(), strict=True)))
         return total
 
     whole = counts()

@@ -8,18 +8,23 @@ and a difference stops the job, so no wrong id is ever written.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
+from itertools import chain
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # what the library puts in place of a space
+# Ways to cut a text into parts that are encoded one by one, the finest first: letters and other
+# characters apart, words apart, or not at all.  Spaces go with what follows them.
+CUTS = [regex.compile(cut, regex.DOTALL) for cut in (rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
 KNOWN_WORDS = 200_000  # words a task keeps the ids of
 LONGEST_KNOWN = 64
 TOGETHER = 1_000_000  # characters encoded and checked at once
@@ -32,53 +37,52 @@ class PieceEncoder:
     def __init__(self, model: bytes):
         self.library = library = SentencePieceProcessor(model_proto=model)
         normal = [i for i in range(library.vocab_size()) if not (library.is_control(i) or library.is_unknown(i) or library.is_byte(i))]
-        self.pieces = {library.id_to_piece(i): (-library.get_score(i), i) for i in normal}
+        self.ids = {library.id_to_piece(i): i for i in normal}
+        self.scores = {piece: -library.get_score(i) for piece, i in self.ids.items()}  # the best is the smallest
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         if not library.is_byte(self.bytes[0]):
             raise ValueError("the vocabulary has no pieces for single bytes")
-        # If no piece goes on after a word's end, words can be encoded one by one.
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
-        self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else r"(?s).+")
-        self.known: dict[str, list[int]] = {}
+        # Where a pattern cuts no piece in two, no pair across its cuts is ever joined.
+        self.words = next(cut for cut in CUTS if all(cut.fullmatch(piece) for piece in self.ids))
+        self.known = lru_cache(KNOWN_WORDS)(self.merge)
 
     def merge(self, word: str) -> list[int]:
         """Ids of a word; of equal scores the leftmost pair goes first."""
-        parts: list[str] = list(word)
-        before, after = list(range(-1, len(parts) - 1)), list(range(1, len(parts) + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def offer(left: int, right: int) -> None:
-            if left >= 0 and right < len(parts) and (both := parts[left] + parts[right]) in self.pieces:
-                heappush(agenda, (self.pieces[both][0], left, right, both))
-
-        for right in range(1, len(parts)):
-            offer(right - 1, right)
+        parts, size, score = list(word), len(word), self.scores.get
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        agenda = [(s, left, both) for left, both in enumerate(map(add, parts, parts[1:])) if (s := score(both)) is not None]
+        heapify(agenda)
         while agenda:
-            _, left, right, both = heappop(agenda)
-            if not parts[left] or not parts[right] or parts[left] + parts[right] != both:
+            _, left, both = heappop(agenda)
+            right = after[left]
+            if right == size or parts[left] + parts[right] != both:
                 continue  # one of the two has been joined to another since
             parts[left], parts[right] = both, ""
-            after[left] = after[right]
-            if after[right] < len(parts):
-                before[after[right]] = left
-            offer(before[left], left)
-            offer(left, after[left])
-        return [i for part in parts if part for i in ([self.pieces[part][1]] if part in self.pieces else [self.bytes[b] for b in part.encode()])]
+            following = after[left] = after[right]
+            after[right] = size
+            if following < size:
+                before[following] = left
+                longer = both + parts[following]
+                if (s := score(longer)) is not None:
+                    heappush(agenda, (s, left, longer))
+            if left:
+                longer = parts[before[left]] + both
+                if (s := score(longer)) is not None:
+                    heappush(agenda, (s, before[left], longer))
+        left_over = [part for part in parts if part]
+        try:
+            return [self.ids[part] for part in left_over]
+        except KeyError:  # characters that are no piece go in as bytes
+            return [i for part in left_over for i in ([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text and the end id."""
-        found: list[int] = []
-        for word in self.words.findall(self.library.normalize(text)):
-            ids = self.known.get(word)
-            if ids is None:
-                ids = self.merge(word)
-                if len(word) <= LONGEST_KNOWN:
-                    if len(self.known) >= KNOWN_WORDS:
-                        self.known.clear()
-                    self.known[word] = ids
-            found += ids
-        found.append(self.library.eos_id())
-        return found
+        words = self.words.findall(self.library.normalize(text))
+        if max(map(len, words), default=0) <= LONGEST_KNOWN:
+            found = map(self.known, words)
+        else:
+            found = (self.known(word) if len(word) <= LONGEST_KNOWN else self.merge(word) for word in words)
+        return [*chain.from_iterable(found), self.library.eos_id()]
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
         """Ids of each text, after a check against the library."""
