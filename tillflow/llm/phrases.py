@@ -40,11 +40,8 @@ def split_words(text: bytes) -> tuple[pa.StringArray, np.ndarray]:
     return words, np.cumsum(ends)[starts]
 
 
-def count_suffixes(text: bytes, depth: int) -> Iterator[tuple[list[pa.Array], np.ndarray]]:
-    """Distinct suffixes of all pieces, cut off at ``depth`` words: a column per word, and how often each occurs.
-
-    Suffixes that end before ``depth`` words have NULL in the columns beyond.
-    """
+def count_suffixes(text: bytes, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Distinct suffixes of all pieces, cut off at ``depth`` words, with a space between words; and how often each occurs."""
     words, piece = split_words(text)
     room = min(SUFFIXES, int(2 ** (63 / depth)) - 2 * depth)
     for at in range(0, len(words), room):
@@ -63,16 +60,11 @@ def count_suffixes(text: bytes, depth: int) -> Iterator[tuple[list[pa.Array], np
         for _ in range(depth):
             found, code = np.divmod(found, base)
             columns.insert(0, coded.dictionary.take(pa.array(code - 1, mask=code == 0)))
-        yield columns, counts
-
-
-def word_columns(depth: int) -> list[str]:
-    return [f"w{k}" for k in range(1, depth + 1)]
+        yield pc.binary_join_element_wise(*columns, " ", null_handling="skip"), counts
 
 
 def suffix_table(texts: DataFrame, depth: int) -> DataFrame:
-    """``part, w1 ... , n``: suffixes of ``texts`` (``part, text``) with partial counts, several rows for some."""
-    names = word_columns(depth)
+    """``part, phrase, n``: suffixes of ``texts`` (``part, text``) with partial counts, several rows for some."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -82,11 +74,12 @@ def suffix_table(texts: DataFrame, depth: int) -> DataFrame:
                 size += len(waiting[part][-1])
                 if size >= TOGETHER or row == len(batch):
                     for part, some in waiting.items():
-                        for columns, counts in count_suffixes("\n".join(some).encode().translate(PLAIN), depth):
-                            yield pa.RecordBatch.from_arrays([pa.repeat(part, len(counts)), *columns, pa.array(counts)], ["part", *names, "n"])
+                        for suffixes, counts in count_suffixes("\n".join(some).encode().translate(PLAIN), depth):
+                            yield pa.RecordBatch.from_arrays([pa.repeat(part, len(counts)), suffixes, pa.array(counts)], ["part", "phrase", "n"])
                     waiting, size = defaultdict(list), 0
 
-    return texts.mapInArrow(each, f"part string, {', '.join(f'{w} string' for w in names)}, n long")
+    return texts.mapInArrow(each, "part string, phrase string, n long")
+
 
 
 def crowded_prefixes(texts: DataFrame, depth: int, most: int) -> tuple[list[DataFrame], int]:
@@ -98,15 +91,15 @@ def crowded_prefixes(texts: DataFrame, depth: int, most: int) -> tuple[list[Data
     found: list[DataFrame] = []
     total = 0
     for length in range(1, depth):
-        keys = ["part", *word_columns(length)]
         suffixes = suffix_table(texts, length)
         if found:
-            suffixes = suffixes.join(F.broadcast(found[-1]), keys[:-1], "left_semi")
+            longer = suffixes.withColumn("start", F.substring_index("phrase", " ", length - 1))
+            suffixes = longer.join(F.broadcast(found[-1].withColumnRenamed("phrase", "start")), ["part", "start"], "left_semi")
         seen = Observation()
-        sizes = suffixes.groupBy(*keys).agg(F.sum("n").alias("n")).observe(seen, F.sum("n").alias("n"))
+        sizes = suffixes.groupBy("part", "phrase").agg(F.sum("n").alias("n")).observe(seen, F.sum("n").alias("n"))
         large = sizes.where(F.col("n") > most).checkpoint()
         total = total or seen.get["n"] or 0
-        large = large.where(F.col("n") > total // MOST_EXTENDED).select(*keys).checkpoint()
+        large = large.where(F.col("n") > total // MOST_EXTENDED).select("part", "phrase").checkpoint()
         if large.isEmpty():
             break
         found.append(large)
@@ -124,8 +117,12 @@ def read_subtrees(batches: Iterator[pa.RecordBatch], depth: int, least: int) ->
     if not group:
         return
     rows = pa.Table.from_batches(group)
-    names = ["part", *word_columns(depth)]
-    codes = [pc.fill_null(rows[c].combine_chunks().dictionary_encode().indices, NO_WORD).to_numpy() for c in names]
+    words = pc.split_pattern(rows["phrase"].combine_chunks(), " ")
+    lengths, starts = words.value_lengths().to_numpy(), words.offsets.to_numpy()[:-1]
+    known = words.flatten().dictionary_encode()
+    numbers = np.append(known.indices.to_numpy(), NO_WORD)
+    codes = [rows["part"].combine_chunks().dictionary_encode().indices.to_numpy()]
+    codes += [numbers[np.where(lengths > k, starts + k, -1)] for k in range(depth)]
     order = np.lexsort(codes[::-1])
     counts, prefix = rows["n"].to_numpy()[order], rows["prefix"].to_numpy()[order]
     begins = np.zeros(len(rows), bool)
@@ -136,24 +133,25 @@ def read_subtrees(batches: Iterator[pa.RecordBatch], depth: int, least: int) ->
         at = np.flatnonzero(begins)
         totals = np.add.reduceat(counts, at)
         nodes = (code[at] != NO_WORD) & ((totals >= least) | (prefix[at] > size))
-        leaves = rows.select(names[: size + 1]).take(order[at[nodes]])
-        words = [c.combine_chunks() for c in leaves.columns[1:]]
-        phrase = pc.binary_join_element_wise(*words, " ") if words else pa.repeat("", len(leaves))
-        yield from pa.table({"part": leaves["part"], "phrase": phrase, "size": pa.repeat(pa.scalar(size, pa.int32()), len(leaves)), "n": totals[nodes]}).to_batches(100_000)
+        first = order[at[nodes]]
+        spelled = [known.dictionary.take(pa.array(code[first])) for code in codes[1 : size + 1]]
+        phrase = pc.binary_join_element_wise(*spelled, " ") if size else pa.repeat("", len(first))
+        columns = {"part": rows["part"].take(first), "phrase": phrase, "size": pa.repeat(pa.scalar(size, pa.int32()), len(first)), "n": totals[nodes]}
+        yield from pa.table(columns).to_batches(100_000)
 
 
 def count_phrases(texts: DataFrame, longest: int, least: int, group_suffixes: int) -> DataFrame:
     """``part, phrase, size, n`` of all phrases of up to ``longest`` words that occur ``least`` times, and the empty
     phrase, which stands for all words of a part."""
     crowded, total = crowded_prefixes(texts, longest, group_suffixes)
-    suffixes = suffix_table(texts, longest)
-    prefix = F.lit(1)
+    suffixes, prefix = suffix_table(texts, longest), F.lit(1)
     for length, table in enumerate(crowded, 1):
-        keys = ["part", *word_columns(length)]
-        suffixes = suffixes.join(F.broadcast(table.withColumn(f"crowded{length}", F.lit(1))), keys, "left")
-        prefix += F.coalesce(f"crowded{length}", F.lit(0))
-    suffixes = suffixes.select("part", *word_columns(longest), "n", prefix.cast("int").alias("prefix"))
-    group = F.xxhash64("part", "w1", *[F.when(F.col("prefix") >= k, F.col(f"w{k}")) for k in range(2, longest + 1)])
+        start, known = f"start{length}", f"crowded{length}"
+        suffixes = suffixes.withColumn(start, F.substring_index("phrase", " ", length))
+        suffixes = suffixes.join(F.broadcast(table.select("part", F.col("phrase").alias(start), F.lit(1).alias(known))), ["part", start], "left")
+        prefix += F.coalesce(known, F.lit(0))
+    suffixes = suffixes.select("part", "phrase", "n", prefix.cast("int").alias("prefix"))
+    group = F.xxhash64("part", F.expr("substring_index(phrase, ' ', prefix)"))
     groups = suffixes.repartition(max(1, -(-total // group_suffixes)), group)
     nodes = groups.mapInArrow(lambda batches: read_subtrees(batches, longest, least), "part string, phrase string, size int, n long")
     return nodes.groupBy("part", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
