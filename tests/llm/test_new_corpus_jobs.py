@@ -56,7 +56,7 @@ def test_subwords_stop_at_a_difference(spark, vocabulary, monkeypatch):
 
     encoder = PieceEncoder(open(vocabulary, "rb").read())
     assert len(encoder.encode_batch(["some words"])) == 1
-    monkeypatch.setattr(encoder, "known", lambda word: [5])
+    monkeypatch.setattr(encoder, "known_part", lambda word: (5,))
     with pytest.raises(ValueError, match="differently"):
         encoder.encode_batch(["other words"])
 

@@ -2,12 +2,14 @@
 
 A word starts as its characters.  All neighbours that together are a piece wait in an agenda
 ordered by the piece's score; the best pair is joined, its new neighbours join the agenda,
-and so on until it is empty.  Each Arrow batch is encoded again by the sentencepiece library,
-and a difference stops the job, so no wrong id is ever written.
+and so on until it is empty.  Words repeat, so a task keeps the ids of those it knows.  The new
+words of each Arrow batch are encoded by the sentencepiece library too, and a difference stops
+the job, so no wrong id is ever written.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -22,10 +24,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # what the library puts in place of a space
-# Ways to cut a text into parts that are encoded one by one, the finest first: letters and other
-# characters apart, words apart, or not at all.  Spaces go with what follows them.
-CUTS = [regex.compile(cut, regex.DOTALL) for cut in (rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)|{SPACE}+", rf"{SPACE}*[^{SPACE}]+|{SPACE}+", ".+")]
-KNOWN_WORDS = 200_000  # words a task keeps the ids of
+WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")  # spaces go with the word after them
+LETTERS = regex.compile(rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)|{SPACE}+")  # letters and other characters apart
+KNOWN_WORDS = 200_000  # words a task keeps the ids of, and as many parts of words
 LONGEST_KNOWN = 64
 TOGETHER = 1_000_000  # characters encoded and checked at once
 TOKENS = "struct<ids:array<int>,decoded:string>"
@@ -43,11 +44,14 @@ class PieceEncoder:
         if not library.is_byte(self.bytes[0]):
             raise ValueError("the vocabulary has no pieces for single bytes")
         # Where a pattern cuts no piece in two, no pair across its cuts is ever joined.
-        self.words = next(cut for cut in CUTS if all(cut.fullmatch(piece) for piece in self.ids))
-        self.known = lru_cache(KNOWN_WORDS)(self.merge)
-
-    def merge(self, word: str) -> list[int]:
-        """Ids of a word; of equal scores the leftmost pair goes first."""
+        if not all(WORD.fullmatch(piece) for piece in self.ids):
+            raise ValueError("the vocabulary has pieces that go on after a word's end")
+        self.parts = LETTERS if all(LETTERS.fullmatch(piece) for piece in self.ids) else WORD
+        self.known_word, self.known_part = lru_cache(KNOWN_WORDS)(self.encode_word), lru_cache(KNOWN_WORDS)(self.merge)
+        self.new: list[tuple[str, tuple[int, ...]]] = []
+
+    def merge(self, word: str) -> tuple[int, ...]:
+        """Ids of a word or part of one; of equal scores the leftmost pair goes first."""
         parts, size, score = list(word), len(word), self.scores.get
         before, after = list(range(-1, size - 1)), list(range(1, size + 1))
         agenda = [(s, left, both) for left, both in enumerate(map(add, parts, parts[1:])) if (s := score(both)) is not None]
@@ -71,25 +75,36 @@ class PieceEncoder:
                     heappush(agenda, (s, before[left], longer))
         left_over = [part for part in parts if part]
         try:
-            return [self.ids[part] for part in left_over]
+            return tuple([self.ids[part] for part in left_over])
         except KeyError:  # characters that are no piece go in as bytes
-            return [i for part in left_over for i in ([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])]
+            return tuple([i for part in left_over for i in ([self.ids[part]] if part in self.ids else [self.bytes[b] for b in part.encode()])])
+
+    def encode_word(self, word: str) -> tuple[int, ...]:
+        merge = self.known_part if len(word) <= LONGEST_KNOWN else self.merge
+        ids = tuple(chain.from_iterable(map(merge, self.parts.findall(word))))
+        self.new.append((word, ids))
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Ids of a whole text and the end id."""
-        words = self.words.findall(self.library.normalize(text))
+        words = WORD.findall(self.library.normalize(text))
         if max(map(len, words), default=0) <= LONGEST_KNOWN:
-            found = map(self.known, words)
+            found = map(self.known_word, words)
         else:
-            found = (self.known(word) if len(word) <= LONGEST_KNOWN else self.merge(word) for word in words)
+            found = (self.known_word(word) if len(word) <= LONGEST_KNOWN else self.encode_word(word) for word in words)
         return [*chain.from_iterable(found), self.library.eos_id()]
 
     def encode_batch(self, texts: list[str]) -> list[list[int]]:
-        """Ids of each text, after a check against the library."""
+        """Ids of each text, after a check of the words that were new against the library."""
         found = [self.encode(text) for text in texts]
-        for text, own, theirs in zip(texts, found, self.library.encode(texts, add_eos=True, num_threads=1), strict=True):
-            if own != theirs:
-                raise ValueError(f"the sentencepiece library encodes this text differently: {text[:200]!r}")
+        # Behind a letter, every word stands in the library's text as it does in its own.
+        first = self.library.encode("a")
+        words = ["a" + word for word, _ in self.new if word.startswith(SPACE)]
+        own = [ids for word, ids in self.new if word.startswith(SPACE)]
+        self.new.clear()
+        for word, ids, theirs in zip(words, own, self.library.encode(words, num_threads=1), strict=True):
+            if [*first, *ids] != theirs:
+                raise ValueError(f"the sentencepiece library encodes this word differently: {word[1:200]!r}")
         return found
 
 
