@@ -54,6 +54,36 @@ def test_elements_of_unusual_bodies(spark):
     assert {r["fetch_id"] for r in R.capture_report(rows).collect()} == {2, 3, 4, 5}
 
 
+def test_bodies_that_only_look_like_arrays_are_refused(spark):
+    # Made-up bodies: text behind an array, two arrays, single quotes, stray ends and a trailing comma.
+    bodies = ['[{"id": 7}] <html>oops', '[{"id": 7}][{"id": 8}]', "[{'id': 7}]", '[{"id": 7}],[{"id": 8}]', '[{"id": 7}]}', "[1]] x", '[{"id": 7},]', "[NaN]", ""]
+    rows = spark.createDataFrame([capture(n, b) for n, b in enumerate(bodies)], CAPTURE)
+    assert R.capture_elements(rows).collect() == []
+    assert {r["fetch_id"]: r["problem"] for r in R.capture_report(rows).collect()} == dict.fromkeys(range(len(bodies)), "unparseable")
+
+
+def test_a_text_that_holds_json_is_no_record(spark):
+    elements = R.capture_elements(spark.createDataFrame([capture(1, '["{\\"id\\": 7}"]')], CAPTURE))
+    assert [r["violations"] for r in R.sale_type_violations(elements).collect()] == [["record"]]
+    assert R.bind_sale_records(elements).first()["id"] is None
+
+
+def test_a_repeated_key_has_its_last_value(spark):
+    assert R.bind_sale_records(R.capture_elements(spark.createDataFrame([capture(1, '[{"id": 7, "id": 8}]')], CAPTURE))).first()["id"] == 8
+
+
+def test_large_bodies_yield_every_record(spark):
+    body = F.concat(F.lit("["), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(200_000)), lambda i: F.format_string('{"id": %d, "product_name": "%s"}', i, F.lit("x" * 100))), ","), F.lit("]"))
+    rows = spark.createDataFrame([capture(1, "")], CAPTURE).withColumn("body", body)
+    assert R.bind_sale_records(R.capture_elements(rows)).agg(F.count_distinct("id")).first()[0] == 200_000
+
+
+def test_each_element_is_parsed_once(spark):
+    rows = spark.createDataFrame([capture(1, "[]")], CAPTURE)
+    plan = R.sale_type_violations(R.capture_elements(rows, deduplicate=False))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 2 and "parse_json" not in plan
+
+
 def test_keys_with_brackets_dots_and_quotes(spark):
     rows = spark.createDataFrame([capture(1, '[{"a[0]": 7, "b.c": 1.5, "d\\"e": "x", "f\'g": 2}]')], CAPTURE)
     record = R.read_inferred_records(R.capture_elements(rows)).first().asDict()

@@ -25,14 +25,19 @@ def parse_json(text) -> Column:
     return F.try_parse_json(_col(text))
 
 
-def array_texts(text) -> Column:
-    """The elements of a JSON array as ``array<string>``, NULL for any other text.
-
-    A ``variant`` has a size limit that a whole response can exceed, so
-    arrays are split first and each element is parsed on its own.  String
-    elements lose their quotes and no longer parse.
+def array_elements(text) -> Column:
+    """The elements of a JSON array as ``array<variant>``; NULL for any text that is not one whole JSON array.
+
+    A ``variant`` has a size limit that a whole response can exceed, so each
+    element becomes one of its own, in a single parse.  The text is parsed
+    as the first of two arrays in a third: what follows its end is then part
+    of the parse, which would else stop there, and must be the other array.
+    An object with a repeated key makes the text unreadable unless the session
+    has ``spark.sql.variant.allowDuplicateKeys``, which keeps the last value.
     """
-    return F.from_json(_col(text), "array<string>")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), _col(text), F.lit(",[]]")), "array<array<variant>>", strict)
+    return F.when(F.size(pair) == 2, F.element_at(pair, 1))
 
 
 def json_type(v) -> Column:

@@ -72,7 +72,7 @@ def response_error_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
     )
-    elems = caps.where("parsed").select("endpoint", F.explode("elements").alias("text")).select("endpoint", R.J.parse_json("text").alias("record"))
+    elems = caps.select("endpoint", F.explode("elements").alias("record"))
     id_value = R.J.field("record", "id")
     ids = elems.select("endpoint", F.when(R.J.is_whole_number(id_value), R.J.as_type(id_value, "bigint")).alias("rid"))
     distinct_ids = ids.where(F.col("rid").isNotNull()).distinct().groupBy("endpoint").agg(

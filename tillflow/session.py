@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 # Settings a sell-out job wants whatever the cluster size: adaptive execution
 # (runtime coalescing to ~128 MB partitions, skew splitting, broadcast of
 # small join sides measured at run time), RocksDB for streaming state that
-# outgrows executor memory, zone-free timestamps and no web UI.
+# outgrows executor memory, zone-free timestamps, JSON objects that repeat a
+# key read with its last value, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,7 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
 }
 

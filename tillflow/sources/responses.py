@@ -37,7 +37,7 @@ def unique_captures(responses: DataFrame, broadcast_ids: int = 1_000_000) -> Dat
 
 def classify_captures(responses: DataFrame) -> DataFrame:
     """Each capture with flags: ``ok`` (status 200), ``parsed`` (200 with a JSON
-    array body), ``empty`` (an empty array) and ``elements``, the array's JSON texts."""
+    array body), ``empty`` (an empty array) and ``elements``, the array's variants."""
     ok = F.col("http_status") == OK_STATUS
     return responses.select(
         "fetch_id",
@@ -45,7 +45,7 @@ def classify_captures(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "http_status",
         ok.alias("ok"),
-        F.when(ok, J.array_texts("body")).alias("elements"),
+        F.when(ok, J.array_elements("body")).alias("elements"),
     ).select("*", F.col("elements").isNotNull().alias("parsed"), (F.size("elements") == 0).alias("empty"))
 
 
@@ -53,14 +53,13 @@ def capture_elements(responses: DataFrame, deduplicate: bool = True) -> DataFram
     """One row per element of every successful capture whose body is a JSON array.
 
     Columns: ``fetch_id``, 0-based ``position`` and the element as a variant
-    ``record`` (NULL for a string).  Non-200 captures and bodies that are not
+    ``record``, parsed once.  Non-200 captures and bodies that are not
     JSON arrays give no rows; :func:`capture_report` lists them.
     """
     ok = responses.where(F.col("http_status") == OK_STATUS).select("fetch_id", "body")
     if deduplicate:
         ok = unique_captures(ok)
-    texts = ok.select("fetch_id", F.posexplode(J.array_texts("body")).alias("position", "text"))
-    return texts.select("fetch_id", "position", J.parse_json("text").alias("record"))
+    return ok.select("fetch_id", F.posexplode(J.array_elements("body")).alias("position", "record"))
 
 
 def capture_report(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
