@@ -2,7 +2,9 @@
 
 Each rule is a column expression; a check returns the offending rows with
 the names of the rules they break, in declared order, so that a load can
-quarantine them with reasons instead of failing on the first bad row.
+quarantine them with reasons.  With ``on_violation="fail"`` a check returns
+all rows instead, behind a gate inside their own plan: whatever job writes
+them fails at the first offending row, without a second pass over the rows.
 
 Key rules need a view of all rows sharing an id.  They are computed with a
 per-id aggregate joined back on id (partial aggregation first, one shuffle
@@ -12,6 +14,9 @@ lands in a single join task.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,23 +31,65 @@ def reasons_array(*pairs: tuple[Column, str]) -> Column:
     return F.filter(F.array(*[F.when(cond, F.lit(name)) for cond, name in pairs]), lambda x: x.isNotNull())
 
 
+REFUSED = "a row breaks its contract: "
+
+
+class ContractError(ValueError):
+    """A write was refused because a row breaks its contract."""
+
+
+def refuse_violations(rows: DataFrame, column: str = "violations") -> DataFrame:
+    """``rows`` without ``column``; a job that reads them fails at the first row for which it is not empty."""
+    stop = F.raise_error(F.concat(F.lit(REFUSED), F.array_join(column, ", "))).cast("boolean")
+    return rows.where(F.when(F.size(column) > 0, stop).otherwise(True)).drop(column)
+
+
+def write_whole(write: Callable[[DataFrame], object], rows: DataFrame, column: str = "violations") -> None:
+    """Call ``write`` with ``rows``; raise :class:`ContractError` if one of them has a violation.
+
+    ``write`` must publish all rows or none, like the targets of
+    :mod:`tillflow.sinks.target` do, so that a refused write leaves no row behind.
+    """
+    try:
+        write(refuse_violations(rows, column))
+    except Exception as error:
+        found = re.search(f"{REFUSED}[^\n]*", str(error))
+        if not found:
+            raise
+        raise ContractError(found.group()) from error
+
+
+def report_or_refuse(rows: DataFrame, on_violation: str, column: str = "violations") -> DataFrame:
+    """The offending rows (``report``), or all of them behind the gate of :func:`refuse_violations` (``fail``)."""
+    if on_violation not in ("report", "fail"):
+        raise ValueError(f"on_violation is report or fail, not {on_violation}")
+    return refuse_violations(rows, column) if on_violation == "fail" else rows.where(F.size(column) > 0)
+
+
 def length_violations(columns=TEXT_COLUMNS) -> Column:
     return reasons_array(*[(too_long(c), c) for c in columns])
 
 
-def check_length(feed: DataFrame) -> DataFrame:
+def check_length(feed: DataFrame, on_violation: str = "report") -> DataFrame:
     """Feed rows whose names or store exceed 100 characters, trailing spaces ignored."""
-    return feed.select("id", "fetch_id", length_violations().alias("violations")).where(F.size("violations") > 0)
+    columns = ["id", "fetch_id"] if on_violation == "report" else feed.columns
+    return report_or_refuse(feed.select(*columns, length_violations().alias("violations")), on_violation)
 
 
-def check_not_null(tickets: DataFrame, required=("sale_id", "product_id", "quantity_sold")) -> DataFrame:
+def check_not_null(tickets: DataFrame, required=("sale_id", "product_id", "quantity_sold"), on_violation: str = "report") -> DataFrame:
     """Ticket rows that leave a required field NULL (empty text is not NULL)."""
     v = reasons_array(*[(F.col(c).isNull(), c) for c in required])
-    return tickets.select(*tickets.columns, v.alias("violations")).where(F.size("violations") > 0)
+    return report_or_refuse(tickets.select(*tickets.columns, v.alias("violations")), on_violation)
+
 
+def fit_decimal(feed: DataFrame, on_violation: str = "report") -> DataFrame:
+    """Each non-NULL feed amount as ``decimal(10,2)``; ``violation`` when it does not fit.
 
-def fit_decimal(feed: DataFrame) -> DataFrame:
-    """Each non-NULL feed amount as ``decimal(10,2)``; ``violation`` when it does not fit."""
+    To fail instead returns all rows, with ``sale_amount`` in that type.
+    """
+    if on_violation == "fail":
+        checked = feed.withColumn("violations", reasons_array((money_overflow("sale_amount"), "sale_amount")))
+        return refuse_violations(checked).withColumn("sale_amount", to_money("sale_amount"))
     amount = to_money("sale_amount")
     return feed.where(F.col("sale_amount").isNotNull()).select(
         "id", "fetch_id", "sale_amount", amount.alias("amount"), amount.isNull().alias("violation")
@@ -71,7 +118,7 @@ def target_ids(target: DataFrame, key: str = "id") -> DataFrame:
     return target.select(key).where(F.col(key).isNotNull()).distinct().withColumn("in_target", F.lit(True))
 
 
-def check_primary_key(feed: DataFrame, target: DataFrame) -> DataFrame:
+def check_primary_key(feed: DataFrame, target: DataFrame, on_violation: str = "report") -> DataFrame:
     """Distinct feed records whose id is NULL, shared with a different record, or already loaded."""
     records = feed.select(*SALE_COLUMNS).distinct()
     flagged = _flag_by_id(records, ids_with_conflicts(records), "repeated_id")
@@ -81,7 +128,8 @@ def check_primary_key(feed: DataFrame, target: DataFrame) -> DataFrame:
         (F.col("repeated_id"), "repeated_id"),
         (F.col("in_target"), "in_target"),
     )
-    return flagged.select("id", "sale_date", v.alias("violations")).where(F.size("violations") > 0)
+    columns = ["id", "sale_date"] if on_violation == "report" else SALE_COLUMNS
+    return report_or_refuse(flagged.select(*columns, v.alias("violations")), on_violation)
 
 
 def row_rule_reasons(date_text: str | None = "sale_date") -> list[tuple[Column, str]]:

@@ -42,6 +42,12 @@ def feed_dedup(feed: DataFrame) -> DataFrame:
     )
 
 
+def delivery_order() -> F.Column:
+    """The values of a version in the order that decides which was delivered last (see :func:`latest_sale_version`)."""
+    text = F.col("sale_date").alias("sale_date_text")
+    return F.struct("fetched_at", "fetch_id", PARSED_DATE, text, "quantity", "sale_amount", "product_name", "customer_name", "store_location")
+
+
 def latest_sale_version(feed: DataFrame, count_versions: bool = True) -> DataFrame:
     """For every non-NULL id, the version delivered last, and how many versions exist.
 
@@ -52,18 +58,7 @@ def latest_sale_version(feed: DataFrame, count_versions: bool = True) -> DataFra
     id, so a record delivered many times never gathers in one task.
     """
     parsed = with_parsed_date(feed.where(F.col("id").isNotNull()))
-    order = F.struct(
-        "fetched_at",
-        "fetch_id",
-        PARSED_DATE,
-        F.col("sale_date").alias("sale_date_text"),
-        "quantity",
-        "sale_amount",
-        "product_name",
-        "customer_name",
-        "store_location",
-    )
-    aggs = [F.max(order).alias("v")]
+    aggs = [F.max(delivery_order()).alias("v")]
     if count_versions:
         aggs.append(F.count_distinct(record_struct()).alias("versions"))
     latest = parsed.groupBy("id").agg(*aggs)

@@ -35,6 +35,11 @@ def check_sale_types(spark: SparkSession, folder: str) -> DataFrame:
     return R.sale_type_violations(R.capture_elements(C.responses(spark, folder)))
 
 
+def erp_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each key and kind of value in an endpoint's records, with when it was first and last seen."""
+    return R.schema_drift(C.responses(spark, folder))
+
+
 def capture_problems(spark: SparkSession, folder: str) -> DataFrame:
     """Non-200 and unparseable captures, the ones that yield no records."""
     return R.capture_report(C.responses(spark, folder))
@@ -289,3 +294,16 @@ SELECT fetch_id, endpoint, fetched_at, http_status,
        CASE WHEN http_status <> 200 THEN 'failed' ELSE 'unparseable' END AS problem
 FROM c WHERE http_status <> 200 OR try_cast(body AS JSON[]) IS NULL
 """
+
+ERP_SCHEMA_DRIFT_SQL = """
+WITH c AS (SELECT DISTINCT fetch_id, endpoint, fetched_at, body FROM sellout_responses WHERE http_status = 200),
+e AS (SELECT endpoint, fetched_at, unnest(try_cast(body AS JSON[])) AS j FROM c),
+o AS (SELECT * FROM e WHERE json_type(j) = 'OBJECT'),
+k AS (SELECT DISTINCT endpoint, unnest(json_keys(j)) AS key FROM o),
+v AS (SELECT endpoint, key, fetched_at, json_type(CAST(j AS MAP(VARCHAR, JSON))[key]) AS t, list_contains(json_keys(j), key) AS has
+      FROM o JOIN k USING (endpoint))
+SELECT endpoint, key, CASE WHEN NOT has THEN 'missing' WHEN t IS NULL OR t = 'NULL' THEN 'null' WHEN t = 'VARCHAR' THEN 'string'
+         WHEN t IN ('ARRAY', 'OBJECT', 'BOOLEAN') THEN lower(t) ELSE 'number' END AS kind,
+       count(*) AS records, min(fetched_at) AS first_at, max(fetched_at) AS last_at
+FROM v GROUP BY 1, 2, 3
+"""

@@ -41,7 +41,7 @@ def daily_product_sales(feed: DataFrame, products: DataFrame) -> DataFrame:
     return daily.join(unique_products(products).select("product", "product_id"), "product").drop("product")
 
 
-_PAIRS_SQL = f"""
+PAIRS_SQL = f"""
 pairs AS (
   SELECT product_id, store, stock_quantity, last_restock_date FROM (
     SELECT product_id, {sql_city('store_location')} AS store, stock_quantity, last_restock_date,
@@ -83,7 +83,7 @@ def stock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STOCK_RECONCILIATION_SQL = f"""
-WITH {CURRENT_SALES_CTE}, {_PAIRS_SQL}
+WITH {CURRENT_SALES_CTE}, {PAIRS_SQL}
 SELECT p.product_id, p.store, p.stock_quantity, p.last_restock_date,
        CAST(coalesce(sum(ds.units), 0) AS BIGINT) AS sold,
        p.stock_quantity - CAST(coalesce(sum(ds.units), 0) AS BIGINT) AS remaining
@@ -118,7 +118,7 @@ def restock_overdue(spark: SparkSession, folder: str, as_of=C.AS_OF, stale_days:
 
 
 RESTOCK_OVERDUE_SQL = f"""
-WITH {CURRENT_SALES_CTE}, {_PAIRS_SQL}, r AS (
+WITH {CURRENT_SALES_CTE}, {PAIRS_SQL}, r AS (
   SELECT product_id, store, sum(units) AS recent_units FROM ds
   WHERE day BETWEEN DATE '{C.AS_OF}' - 30 AND DATE '{C.AS_OF}' - 1 GROUP BY 1, 2
 )
@@ -143,7 +143,7 @@ def stock_cover_days(spark: SparkSession, folder: str, as_of=C.AS_OF, rate_days:
 
 
 STOCK_COVER_DAYS_SQL = f"""
-WITH {CURRENT_SALES_CTE}, {_PAIRS_SQL}, r AS (
+WITH {CURRENT_SALES_CTE}, {PAIRS_SQL}, r AS (
   SELECT product_id, store, sum(units) AS units FROM ds
   WHERE day BETWEEN DATE '{C.AS_OF}' - 28 AND DATE '{C.AS_OF}' - 1 GROUP BY 1, 2
 )

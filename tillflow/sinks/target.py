@@ -196,6 +196,33 @@ class MonthlyTable:
         rename(self.spark, staged, f"{self.root}/version={token}")
 
 
+@dataclass
+class WholeTable:
+    """A table that is replaced whole, with one rename.
+
+    Layout: ``<root>/version=<token>/part-*.parquet``; readers take the newest
+    version.  Earlier ones stay on disk for readers that began before.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType | str
+
+    def read(self) -> DataFrame:
+        """The rows of the newest version; none before the first."""
+        versions = sorted(v for v in folder_names(self.spark, self.root) if v.startswith("version="))
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/{versions[-1]}")
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table; if their write fails, it stays as it was."""
+        token = new_token()
+        staged = f"{self.root}/_staging/{token}"
+        rows.to(self.spark.createDataFrame([], self.schema).schema).write.mode("errorifexists").parquet(staged)
+        rename(self.spark, staged, f"{self.root}/version={token}")
+
+
 def replace_in_place(spark: SparkSession, path: str, new_rows: DataFrame) -> str:
     """Replace the table at ``path`` with ``new_rows``, which may be computed from it.
 

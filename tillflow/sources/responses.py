@@ -12,12 +12,13 @@ key before bodies are parsed, so each body is parsed once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions import json as J
 from tillflow.functions.dates import parse_iso_timestamp
 from tillflow.functions.money import coerce_double
+from tillflow.operators.contracts import report_or_refuse
 from tillflow.schemas import SALE_COLUMNS, TEXT_COLUMNS
 
 OK_STATUS = 200
@@ -112,15 +113,46 @@ def bind_sale_records(elements: DataFrame) -> DataFrame:
     return elements.select("fetch_id", "position", *cols, _bad_fields(record).alias("bad_fields"))
 
 
-def sale_type_violations(elements: DataFrame) -> DataFrame:
+def sale_type_violations(elements: DataFrame, on_violation: str = "report") -> DataFrame:
     """Elements with at least one field neither NULL nor of its declared type.
 
     ``violations`` names the offending fields in declared order; an element
-    that is not a JSON object reports ``record``.
+    that is not a JSON object reports ``record``.  With ``on_violation="fail"``
+    all elements return instead, and a job that reads them fails at such a one.
     """
     record = F.col("record")
     violations = F.when(~F.coalesce(J.is_json_object(record), F.lit(False)), F.array(F.lit("record"))).otherwise(_bad_fields(record))
-    return elements.select("fetch_id", "position", violations.alias("violations")).where(F.size("violations") > 0)
+    columns = ["fetch_id", "position"] if on_violation == "report" else elements.columns
+    return report_or_refuse(elements.select(*columns, violations.alias("violations")), on_violation)
+
+
+def value_kind(value) -> Column:
+    """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object``."""
+    name = F.regexp_extract(J.json_type(value), "^[A-Z]+", 0)
+    kinds = {"BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object", "VOID": "null"}
+    named = F.element_at(F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair]), name)
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(named, F.lit("number")))
+
+
+def schema_drift(responses: DataFrame) -> DataFrame:
+    """Per endpoint, key and kind of value: how many records have it, and when first and last.
+
+    A record without a key that others of its endpoint have is of kind
+    ``missing``.  Records are counted by their shape (the kinds of all their
+    keys) first; an endpoint has few shapes, and only these meet its keys.
+    """
+    ok = unique_captures(responses.where(F.col("http_status") == OK_STATUS))
+    records = ok.select("endpoint", "fetched_at", F.explode(J.array_elements("body")).alias("record"))
+    values = F.map_entries(J.as_type("record", "map<string,variant>"))
+    shape = F.array_sort(F.transform(values, lambda e: F.struct(e["key"].alias("key"), value_kind(e["value"]).alias("kind"))))
+    shapes = records.where(J.is_json_object("record")).groupBy("endpoint", shape.alias("shape")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at")
+    ).checkpoint(eager=True)
+    keys = shapes.select("endpoint", F.explode("shape.key").alias("key")).distinct()
+    own = F.element_at(F.map_from_entries("shape"), F.col("key"))
+    return shapes.join(keys, "endpoint").groupBy("endpoint", "key", F.coalesce(own, F.lit("missing")).alias("kind")).agg(
+        F.sum("records").alias("records"), F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    )
 
 
 def normalize_sale_records(elements: DataFrame) -> DataFrame:
