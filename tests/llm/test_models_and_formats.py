@@ -116,12 +116,36 @@ def test_long_conversations_go_in_parts(spark):
 def test_parts_of_a_speaker_are_the_whole_dialogue(spark):
     # Invented turns: rules at the start and in the middle, and eve speaks only once.
     roles = {0: "system", 3: "eve", 14: "system"}
-    turns = [(None, n, roles.get(n, "ab"[n % 2]), f"t{n}") for n in range(25)] + [(1, 0, "ana", "hi")]
+    turns = [(2, n, roles.get(n, "ab"[n % 2]), f"t{n}") for n in range(25)] + [(1, 0, "ana", "hi")]
     table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    rows = render_perspectives(table, max_turns=10).where("conversation IS NULL").orderBy("part").collect()
-    whole = {r["speaker"]: r["text"] for r in render_perspectives(table).where("conversation IS NULL").collect()}
+    rows = render_perspectives(table, max_turns=10).where("conversation = 2").orderBy("part").collect()
+    whole = {r["speaker"]: r["text"] for r in render_perspectives(table).where("conversation = 2").collect()}
     assert sorted(whole) == ["a", "b", "eve"]
     for speaker, text in whole.items():
         parts = [(r["turns"], r["text"].split("<|im_start|>")[1:]) for r in rows if r["speaker"] == speaker]
         assert "<|im_start|>" + "<|im_start|>".join(t for n, said in parts for t in said[-n:]) == text
         assert [[t.split("\n")[1].removesuffix(CLOSE) for t in said[:-n]] for n, said in parts] == [[], ["t0"], ["t0", "t14"]]
+
+
+def test_a_long_chat_is_whole_by_default(spark):
+    table = spark.range(1000).selectExpr("1L AS conv_id", "id AS turn", "'s' || id % 2 AS role", "'t' || id AS text")
+    assert [(r["speaker"], r["turns"]) for r in render_perspectives(table).orderBy("speaker").collect()] == [("s0", 1000), ("s1", 1000)]
+
+
+def test_speakers_with_like_names_stay_apart(spark):
+    names = ["Ana B", "Ana_B", "Ana%20B", "Ana\tB", "Ana|B"]
+    turns = [(1, n, name, f"t{n}") for n, name in enumerate(names)] + [(None, 1, "ana", "hi"), (None, 2, "bob", "yo")]
+    rows = render_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()
+    whole = [r for r in rows if r["conversation"] == 1]
+    assert len({r["speaker"] for r in whole}) == 5 and all(len(r["learn"]) == 1 for r in whole)
+    assert sorted((r["speaker"], r["turns"]) for r in rows if r["conversation"] is None) == [("ana", 1), ("bob", 1)]
+
+
+def test_without_labels_nothing_is_told(spark):
+    documents = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    found = language.identify_languages(documents, language.fit_languages(documents))
+    assert [tuple(r["language"]) for r in found.collect()] == [("und", 0.0)] * 2
+
+
+def test_fractions_and_roman_numerals_are_no_letters():
+    assert not any(map(language.has_letter, ["½ ² Ⅷ ①", "12_3", "", None])) and language.has_letter("½ é")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tillflow.operators.numbering import dense_global_number
 
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
+# Characters that would end a name in the text; each is written as % and its two-digit code.
+NAME_ENDS = "% \t\n\x0b\f\r<>|"
 
 
 def split_long(turns: DataFrame, max_turns: int, system_speaker: str) -> DataFrame:
@@ -47,25 +49,33 @@ def render_perspectives(
     speaker_col: str = "role",
     text_col: str = "text",
     system_speaker: str = "system",
-    max_turns: int = 256,
+    max_turns: int | None = None,
 ) -> DataFrame:
     """One row per dialogue and participant: ``conversation, part, speaker, turns, text, learn``.
 
     ``learn`` lists the code point ranges (``start, end``) of ``text`` with the speaker's own
-    words and their end marks; the loss of all else is masked.  A conversation of over
-    ``max_turns`` turns is rendered in consecutive parts, each for every participant of the
-    whole.  A part opens with the system turns of the parts before it.  ``turns`` does not
+    words and their end marks; the loss of all else is masked.
+
+    With ``max_turns``, which bounds the memory that a dialogue takes, a longer one is rendered
+    in consecutive parts, each for every participant of the whole.  A part opens with the system turns of the parts before it.  ``turns`` does not
     count these, so the last ``turns`` turns of a speaker's parts in order are the dialogue.
 
     Turns go by their order, NULL first, then by speaker and text.  A NULL text is empty, a
-    NULL or empty speaker is ``unknown``, and turns with a NULL conversation form one.
-    Repeated turns stay.  A dialogue of system turns alone has no participant and no row.
+    NULL or empty speaker is ``unknown``, and a turn with a NULL conversation is a dialogue of
+    its own.  Repeated turns stay.  Speakers whose names differ are different participants.  A dialogue of system turns alone has no participant and no row.
     Chat marks inside a text are broken up, so that it cannot end its own turn.
     """
-    speaker = F.coalesce(F.nullif(F.regexp_replace(F.col(speaker_col).cast("string"), r"[\s<>|]+", "_"), F.lit("")), F.lit("unknown"))
+    name = F.col(speaker_col).cast("string")
+    for end in NAME_ENDS:
+        name = F.replace(name, F.lit(end), F.lit(f"%{ord(end):02X}"))
+    speaker = F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown"))
     said = F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"<\|", "< |")
     plain = turns.select(F.col(conversation_col).alias("conversation"), F.col(order_col).alias("at"), speaker.alias("speaker"), said.alias("said"))
-    parts = split_long(plain, max_turns, system_speaker).groupBy("conversation", "part").agg(
+    whole = {"own": F.lit(True), "part": F.lit(0).cast("long")}
+    known = plain.where(F.col("conversation").isNotNull())
+    known = known.withColumns(whole) if max_turns is None else split_long(known, max_turns, system_speaker)
+    alone = plain.where(F.col("conversation").isNull()).withColumns(whole).withColumn("alone", F.monotonically_increasing_id())
+    parts = known.unionByName(alone, allowMissingColumns=True).groupBy("conversation", "part", "alone").agg(
         # array_sort puts a NULL field first within structs.
         F.array_sort(F.collect_list(F.when(F.col("said").isNotNull(), F.struct("at", "speaker", "said")))).alias("all"),
         F.collect_set("speaker").alias("speakers"),

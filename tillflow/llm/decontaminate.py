@@ -37,7 +37,7 @@ def find_contamination(
     item_text_col: str = "text",
     window: int = 13,
     min_share: float = 0.05,
-    broadcast_windows: int = 2_000_000,
+    broadcast_bytes: int = 200_000_000,
 ) -> DataFrame:
     """``documents`` with ``contamination``: words, hit word positions, items and the verdict.
 
@@ -45,33 +45,41 @@ def find_contamination(
     (ids of items with an occurring window, sorted as strings) and ``contaminated`` (some
     word is hit and the hit words are at least ``min_share`` of all).
 
-    Up to ``broadcast_windows`` distinct benchmark windows are broadcast; a larger set is
-    joined by a shuffle on the window hash, with the same result.  NULL or wordless texts
+    The benchmark's windows are broadcast if their words and items have at most
+    ``broadcast_bytes``.  Larger ones are joined by a shuffle of hashes, and the words of each
+    document that meets one are shuffled once to verify it, with the same result.  NULL or wordless texts
     have no hits.  Items without an id mark words but are not listed.  Repeated rows each
     get the same verdict.  All columns of ``documents`` stay; a column already named
     ``contamination`` is replaced.
     """
     documents = documents.drop("contamination")
     index = window_index(benchmark, item_id_col, item_text_col, window).checkpoint()
-    shape = index.agg(F.count("*").alias("n"), F.collect_set("length").alias("lengths")).first()
+    held = F.size("words") * 16 + F.octet_length(F.array_join("words", "")) + F.size("items") * 16 + F.octet_length(F.array_join("items", ""))
+    shape = index.agg(F.sum(held + 100).alias("bytes"), F.collect_set("length").alias("lengths")).first()
     lengths = sorted(shape["lengths"]) or [window]
     table = index.select("hash", F.col("words").alias("expected"), "items")
-    table = F.broadcast(table) if shape["n"] <= broadcast_windows else table
 
     key = free_name(documents, "row_key")
-    keyed = documents.withColumn(key, row_key(F.col(id_col), F.col(text_col)))
+    # Counted before the join, so that it carries no text unless the result does.
+    count = F.size(plain_words(F.col(text_col))).cast("long")
+    keyed = documents.withColumns({key: row_key(F.col(id_col), F.col(text_col)), f"{key}_words": count})
     words = keyed.select(F.col(key).alias("key"), plain_words(ascii_lower(F.col(text_col))).alias("words"))
     sized = words.withColumn("length", F.explode(F.array(*map(F.lit, lengths)))).where(F.size("words") >= F.col("length"))
     scanned = sized.select("key", "words", "length", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)).alias("at"))
     scanned = scanned.withColumn("hash", F.xxhash64(F.slice("words", F.col("at"), F.col("length"))))
-    found = scanned.join(table, "hash").where(F.slice("words", F.col("at"), F.col("length")) == F.col("expected"))
+    same = F.slice("words", F.col("at"), F.col("length")) == F.col("expected")
+    if (shape["bytes"] or 0) <= broadcast_bytes:
+        found = scanned.join(F.broadcast(table), "hash").where(same)
+    else:
+        near = scanned.drop("words").join(table, "hash")
+        found = near.join(words.dropDuplicates(["key"]), "key").where(same)
     hits = found.groupBy("key").agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("length") - 1))))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
 
     joined = keyed.join(hits.withColumnRenamed("key", key).withColumnsRenamed({"hits": f"{key}_hits", "items": f"{key}_items"}), key, "left")
-    n_words = F.size(plain_words(F.col(text_col))).cast("long")
+    n_words = F.col(f"{key}_words")
     at = F.coalesce(F.col(f"{key}_hits"), F.array().cast("array<int>"))
     verdict = F.struct(
         n_words.alias("n_words"),

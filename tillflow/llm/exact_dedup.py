@@ -1,9 +1,11 @@
 """Exact deduplication on a cuckoo-filter index of live digests.
 
-Texts are compared by the SHA-256 of their white-space-normalised form.  The digests are
-dealt over index shards.  A shard answers most lookups from small fingerprints; a hit is
-verified against the full digest stored in the same slot.  Digests can be inserted and
-deleted, and a shard that overflows is rebuilt at twice the size from its stored keys.
+Texts are compared by the SHA-256 of their white-space-normalised form.  Each live document is
+indexed by a digest of that and its id, so copies of one text spread over all index shards, and
+when the document that stays is deleted, the next one is known.  A shard answers most lookups
+from small fingerprints; a hit is verified against the full digest stored in the same slot.
+Digests can be inserted and deleted, and a shard that overflows is rebuilt at twice the size
+from its stored keys.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from tillflow.llm.text import free_name
 
 SLOTS = 4
 MAX_KICKS = 200
-STATE = "digest binary, keep_id string, keep_row long, copies long"
+STATE = "key binary, digest binary, id string, row long, copies long"
 
 
 class CuckooIndex:
@@ -90,41 +92,44 @@ def text_digest(text: Column) -> Column:
 
 
 def update_index(changes: DataFrame, live: DataFrame | None = None, keys_per_shard: int = 250_000) -> DataFrame:
-    """The index after ``changes``: one row per live digest (``digest, keep_id, keep_row, copies``).
+    """The index after ``changes``: one row per live digest and id (``digest, id, row, copies``).
 
-    ``changes`` has ``digest, id, row, copies``; negative ``copies`` take copies away, and a
-    digest without copies is deleted.  ``live`` is an earlier result.  A digest keeps the id
-    it has there, else it takes the smallest id added (NULL last, then the smallest row).
+    ``changes`` has the same columns; negative ``copies`` take copies away, and what has no
+    copies is deleted.  ``live`` is an earlier result.  Ids keep their type.
     """
-    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row"))
-    added = F.col("copies") > 0
-    # Copies meet before the shuffle: each task passes on one row per digest.
-    partial = changes.groupBy("digest", added.alias("added"), F.spark_partition_id().alias("task")).agg(first.alias("first"), F.sum("copies").alias("copies"))
-    rows = partial.select("digest", F.when(F.col("added"), 1).otherwise(2).alias("step"), "first.*", "copies")
+    kind = changes.schema["id"].dataType
+    rows = changes.select("digest", "id", "row", "copies", F.when(F.col("copies") > 0, 1).otherwise(2).alias("step"))
     if live is not None:
-        kept = live.select("digest", F.lit(0).alias("step"), F.lit(False).alias("missing"), F.col("keep_id").alias("id"), F.lit(-1).alias("row"), "copies")
-        rows = rows.withColumn("id", F.col("id").cast("string")).unionByName(kept)
+        rows = rows.unionByName(live.withColumn("step", F.lit(0)))
+    text = F.col("id").cast("string")
+    key = F.unhex(F.sha2(F.concat("digest", F.coalesce(F.concat(F.lit("="), text), F.lit("")).cast("binary")), 256))
     shards = max(1, -(-rows.count() // keys_per_shard))
-    ordered = rows.repartition(shards, "digest").sortWithinPartitions("step", "missing", "id", "row")
-    return ordered.select("digest", F.col("id").cast("string").alias("keep_id"), "row", "copies").mapInPandas(run_shard, STATE)
+    ordered = rows.withColumns({"key": key, "id": text}).repartition(shards, "key").sortWithinPartitions("step", "row")
+    return ordered.select("key", "digest", "id", "row", "copies").mapInPandas(run_shard, STATE).select("digest", F.col("id").cast(kind).alias("id"), "row", "copies")
+
+
+def first_copies(live: DataFrame) -> DataFrame:
+    """Per digest of an index the document that stays (smallest id, NULL last) and the number of copies."""
+    first = F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "row")).alias("first")
+    return live.groupBy("digest").agg(first, F.sum("copies").alias("copies")).select("digest", F.col("first.id").alias("keep_id"), F.col("first.row").alias("keep_row"), "copies")
 
 
 def run_shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     index = CuckooIndex()
     for batch in batches:
-        for digest, keep_id, row, copies in zip(batch["digest"], batch["keep_id"], batch["row"], batch["copies"], strict=True):
-            digest = bytes(digest)
-            slot = index.find(digest)
+        for key, digest, name, row, copies in zip(*(batch[c] for c in ("key", "digest", "id", "row", "copies")), strict=True):
+            key = bytes(key)
+            slot = index.find(key)
             if slot < 0:
                 if copies > 0:
-                    index.insert([digest, keep_id, row, copies])
+                    index.insert([key, digest, name, row, copies])
                 continue
-            index.entries[slot][3] += copies
-            if index.entries[slot][3] <= 0:
+            index.entries[slot][4] += copies
+            if index.entries[slot][4] <= 0:
                 index.delete(slot)
     entries = [e for e in index.entries if e]
     for at in range(0, len(entries), 10_000):
-        yield pd.DataFrame(entries[at : at + 10_000], columns=["digest", "keep_id", "keep_row", "copies"])
+        yield pd.DataFrame(entries[at : at + 10_000], columns=["key", "digest", "id", "row", "copies"])
 
 
 def group_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -139,10 +144,10 @@ def group_copies(documents: DataFrame, *, id_col: str = "doc_id", text_col: str
     # The checkpoint holds no texts; it fixes the row numbers.
     light = documents.withColumn(f"{row}_digest", text_digest(F.col(text_col))).select(*rest, f"{row}_digest", F.monotonically_increasing_id().alias(row)).checkpoint()
     changes = light.select(F.col(f"{row}_digest").alias("digest"), F.col(id_col).alias("id"), F.col(row).alias("row"), F.lit(1).alias("copies"))
-    index = update_index(changes).withColumnsRenamed({c: f"{row}_{c}" for c in ("digest", "keep_id", "keep_row", "copies")})
+    index = first_copies(update_index(changes)).withColumnsRenamed({c: f"{row}_{c}" for c in ("digest", "keep_id", "keep_row", "copies")})
     copy = F.struct(
         F.lower(F.hex(f"{row}_digest")).alias("digest"),
-        F.col(f"{row}_keep_id").cast(documents.schema[id_col].dataType).alias("keep_id"),
+        F.col(f"{row}_keep_id").alias("keep_id"),
         F.col(f"{row}_copies").alias("size"),
         (F.col(row) == F.col(f"{row}_keep_row")).alias("kept"),
     )

@@ -126,9 +126,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rotated_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """Every conversation as training text from the perspective of each participant."""
+    """Every conversation as training text from the perspective of each participant, in parts of 10,000 turns."""
     turns = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
-    return render_perspectives(turns).withColumnRenamed("conversation", "conv_id")
+    return render_perspectives(turns, max_turns=10_000).withColumnRenamed("conversation", "conv_id")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ repeat, so a task runs the network once per distinct word and adds up the result
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.text import hashed_sample
 
-LETTER = re.compile(r"[^\W\d_]")
 LONGEST = 24  # bytes read in one go; longer words go in consecutive pieces
 KNOWN_WORDS = 300_000  # results a task keeps at a time
 TOGETHER = 250  # texts whose new words a task reads at once
@@ -35,6 +33,10 @@ def pieces(text: str) -> list[bytes]:
     return [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
@@ -172,7 +174,7 @@ def language_column(text: Column, network: ByteNetwork) -> Column:
         for texts in batches:
             found: list[tuple[str, float]] = []
             for at in range(0, len(texts), TOGETHER):
-                words = [pieces(t) if t and LETTER.search(t) else [] for t in texts[at : at + TOGETHER]]
+                words = [pieces(t) if network.languages and has_letter(t) else [] for t in texts[at : at + TOGETHER]]
                 new = dict.fromkeys(w for some in words for w in some if w not in known)
                 if len(known) + len(new) > KNOWN_WORDS:
                     known, scores, new = {}, scores[:0], dict.fromkeys(w for some in words for w in some)

@@ -3,8 +3,9 @@
 A run is the fewest lines in a row, from a given first or last line, that have the words of
 a block.  Any block that two documents share is made of runs that both hold.  Each run links
 its later holders to the first document that has it.  The two are then aligned with patience
-diff on their line hashes, and what alignment can't match, as passages that are repeated or
-stand in another order, is looked up run by run.  A run in a third of the corpus adds one
+diff on their runs.  What stands in another order is left over, and is aligned again until no
+common run remains; of a repeated passage, the first in one meets the first in the other, and
+so on.  A run in a third of the corpus adds one
 link per holder, so none is too common to be followed.
 """
 
@@ -80,27 +81,40 @@ def runs(lines: Sequence[int], words: Sequence[int], min_words: int) -> tuple[np
     return first, end, ((sums[end] - sums[first]) * down[first]).view("i8")
 
 
+def numbered(marks: Sequence[int]) -> list[tuple[int, int]]:
+    """Each mark with the number of equal ones before it."""
+    seen: Counter[int] = Counter()
+    found = []
+    for mark in marks:
+        found.append((mark, seen[mark]))
+        seen[mark] += 1
+    return found
+
+
+def ordered_runs(lines: Sequence[int], words: Sequence[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`runs` in the order in which they stand, each once."""
+    first, end, marks = runs(lines, words, min_words)
+    spans, at = np.unique(np.stack([first, end], axis=1), axis=0, return_index=True)
+    return spans[:, 0], spans[:, 1], marks[at]
+
+
 def common_lines(later: Sequence[int], words: Sequence[int], earlier: Sequence[int], min_words: int) -> list[int]:
     """1-based numbers of the lines of ``later`` in blocks of at least ``min_words`` words that ``earlier`` has anywhere."""
-    gone: set[int] = set()
-    block: list[int] = []
-    previous = (-2, -2)
-    for i, j in [*align(later, earlier), (-9, -9)]:
-        if (i, j) != (previous[0] + 1, previous[1] + 1):
-            if sum(words[k] for k in block) >= min_words:
-                gone.update(block)
-            block = []
-        block.append(i)
-        previous = (i, j)
-    held = set(earlier)
-    if any(line in held for n, line in enumerate(later) if n not in gone):
-        # Lines that only ``earlier`` has can't be in a common run, so their words don't matter.
-        size = dict(zip(later, words, strict=True))
-        first, end, marks = runs(later, words, min_words)
-        common = np.isin(marks, runs(earlier, [size.get(line, 0) for line in earlier], min_words)[2])
-        depth = np.bincount(first[common], minlength=len(later) + 1) - np.bincount(end[common], minlength=len(later) + 1)
-        gone.update(np.flatnonzero(np.cumsum(depth)).tolist())
-    return [n + 1 for n in sorted(gone)]
+    # Lines that only ``earlier`` has can't be in a common run, so their words don't matter.
+    size = dict(zip(later, words, strict=True))
+    first, end, marks = ordered_runs(later, words, min_words)
+    held = ordered_runs(earlier, [size.get(line, 0) for line in earlier], min_words)[2]
+    left = np.flatnonzero(np.isin(marks, held))
+    target = numbered(held[np.isin(held, marks)].tolist())
+    depth = np.zeros(len(later) + 1, int)
+    while len(left):
+        matched = np.array([i for i, _ in align(numbered(marks[left].tolist()), target)], int)
+        if not len(matched):
+            break
+        np.add.at(depth, first[left[matched]], 1)
+        np.add.at(depth, end[left[matched]], -1)
+        left = np.delete(left, matched)
+    return (np.flatnonzero(np.cumsum(depth)) + 1).tolist()
 
 
 def find_repeated_lines(documents: DataFrame, *, id_col: str, text_col: str, min_block_words: int) -> DataFrame:

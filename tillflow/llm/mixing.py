@@ -106,6 +106,7 @@ def mix_sources(
     name = free_name(documents, "mix_plan")
     ready = limits.select(F.col("source").alias(f"{name}_source"), F.struct("source_size", "target", "whole", "limit").alias(name)).checkpoint()
     joined = documents.join(F.broadcast(ready) if small else ready, F.col(source_col).eqNullSafe(F.col(f"{name}_source")), "left")
-    copies = F.col(f"{name}.whole") + (point < F.col(f"{name}.limit")).cast("int")
+    # An empty text in a source at its limit adds nothing, but counts against the limit too.
+    copies = F.least(F.col(f"{name}.whole") + (point < F.col(f"{name}.limit")).cast("int"), F.lit(max_repeats))
     mix = F.struct(word_count(F.col(text_col)).alias("size"), F.col(f"{name}.source_size"), F.col(f"{name}.target"), copies.alias("copies"))
     return joined.withColumn("mix", mix).select(*documents.columns, "mix")

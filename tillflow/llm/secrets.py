@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillflow.llm.text import free_name
 
@@ -25,30 +26,39 @@ MIN_ASSIGNED = 12
 OPAQUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=[A-Z0-9+/_=-]*[a-z])[A-Za-z0-9+/_=-]{24,}"
 KINDS = ("assign", "access", "hex", "opaque")
 
-SPAN = "array<struct<start:int,rank:int,kind:string,end:int,value:string>>"
+PART = "array<struct<rank:int,at:int,gap:int,size:int,value:string>>"
 
 
-def pattern_spans(text: Column, pattern: str, kind: str, value_group: int = 0, min_value: int = 0) -> Column:
-    """Leftmost matches that don't overlap, with code point offsets (end exclusive).
+def pattern_parts(text: Column, pattern: str, kind: str, value_group: int = 0) -> Column:
+    """Leftmost matches that don't overlap: length, value, and characters since the one before.
 
-    ``split`` gives the text between the matches, so running sums of both lengths are
-    the offsets.  Matches whose value is shorter than ``min_value`` are dropped at the end.
+    ``split`` gives the text between the matches.  Running sums of both lengths are the
+    offsets; they are taken later, over rows, as adding them up in an expression would copy
+    the list for each match.
     """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)) if value_group else matches
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+    gaps = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+    parts = F.transform(
+        F.arrays_zip(gaps.alias("gap"), matches.alias("match"), values.alias("value")),
+        lambda p, i: F.struct(F.lit(KINDS.index(kind)).alias("rank"), i.alias("at"), p["gap"].alias("gap"), F.length(p["match"]).alias("size"), p["value"].alias("value")),
+    )
+    # The last gap has no match behind it.
+    return F.when(text.rlike(pattern), F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(F.array().cast(PART))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["gap"])
-        end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"), part["value"].alias("value")
-        )
-        kept = F.coalesce(F.length(part["value"]) >= max(min_value, 1), F.lit(False))
-        return F.struct(end.alias("at"), F.when(kept, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    return F.when(text.rlike(pattern), F.aggregate(parts, empty, add, lambda s: s["spans"])).otherwise(F.array().cast(SPAN))
+def place(parts: DataFrame) -> DataFrame:
+    """``row, rank, start, end, value`` of all matches (``row`` and the fields of :data:`PART`), opaque ones only if they overlap no other."""
+    before = Window.partitionBy("row", "rank").orderBy("at")
+    end = F.sum(F.col("gap") + F.col("size")).over(before)
+    spans = parts.withColumn("end", end.cast("int")).withColumn("start", F.col("end") - F.col("size"))
+    long_enough = F.length("value") >= F.when(F.col("rank") == KINDS.index("assign"), MIN_ASSIGNED).otherwise(1)
+    opaque = F.col("rank") == KINDS.index("opaque")
+    # The furthest end of base spans that begin no later, and the nearest start of those that begin no earlier.
+    left, right = Window.partitionBy("row").orderBy("start"), Window.partitionBy("row").orderBy(F.desc("start"))
+    spans = spans.where(long_enough).withColumns({"reach": F.max(F.when(~opaque, F.col("end"))).over(left), "next": F.min(F.when(~opaque, F.col("start"))).over(right)})
+    clear = (F.coalesce("reach", F.lit(0)) <= F.col("start")) & (F.col("next").isNull() | (F.col("next") >= F.col("end")))
+    return spans.where(~opaque | clear).drop("reach", "next", "at", "gap", "size")
 
 
 def find_secrets(
@@ -70,18 +80,16 @@ def find_secrets(
     its own.  Repeated rows are repeated in the result and count once.
     """
     row, text = free_name(documents, "row_number"), F.coalesce(F.col(text_col), F.lit(""))
-    base = F.concat(
-        pattern_spans(text, ASSIGN, "assign", 2, MIN_ASSIGNED), pattern_spans(text, ACCESS, "access"), pattern_spans(text, HEX, "hex")
-    )
-    found = documents.withColumns(
-        {f"{row}_base": base, f"{row}_more": pattern_spans(text, OPAQUE, "opaque"), f"{row}_repo": repository.cast("string"), f"{row}_owner": owner.cast("string")}
+    found = F.concat(
+        pattern_parts(text, ASSIGN, "assign", 2), pattern_parts(text, ACCESS, "access"), pattern_parts(text, HEX, "hex"), pattern_parts(text, OPAQUE, "opaque")
     )
-    # The checkpoint holds spans, not texts; it fixes the row numbers and saves a second scan.
+    found = documents.withColumns({f"{row}_parts": found, f"{row}_repo": repository.cast("string"), f"{row}_owner": owner.cast("string")})
+    # The checkpoint holds matches, not texts; it fixes the row numbers and saves a second scan.
     found = found.drop(*[text_col] if "secrets" not in documents.columns else [text_col, "secrets"])
     found = found.withColumn(row, F.monotonically_increasing_id()).checkpoint()
-    clear = F.filter(f"{row}_more", lambda m: ~F.exists(f"{row}_base", lambda b: (m["start"] < b["end"]) & (b["start"] < m["end"])))
-    spans = found.select(F.col(row).alias("row"), F.col(f"{row}_repo").alias("repo"), F.col(f"{row}_owner").alias("owner"), F.explode(F.concat(f"{row}_base", clear)).alias("span"))
-    spans = spans.select("row", "repo", "owner", "span.*").withColumn("value_hash", F.sha2("value", 256)).drop("value")
+    parts = found.select(F.col(row).alias("row"), F.col(f"{row}_repo").alias("repo"), F.col(f"{row}_owner").alias("owner"), F.inline(f"{row}_parts"))
+    kind = F.element_at(F.lit(list(KINDS)), F.col("rank") + 1)
+    spans = place(parts).withColumns({"kind": kind, "value_hash": F.sha2("value", 256)}).drop("value")
 
     # Distinct places first, so that a value in a third of the corpus is a few rows per task.
     places = spans.groupBy("value_hash", "owner", "repo").agg(F.lit(1).alias("one"))
