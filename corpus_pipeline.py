@@ -1,7 +1,9 @@
 """Prepares a document corpus for training, stage by stage.
 
 Each stage takes all documents that the one before it kept and returns them with the same
-columns; the last adds how often the mix takes each.  :func:`run` writes every stage to the
+columns; the last adds how often the mix takes each.  Repeated rows are treated alike or count
+as copies, documents with a NULL or blank text go at the first stage, and an empty table stays
+empty.  :func:`run` writes every stage to the
 shared folder and reads it again, so a lost executor or a failed stage costs one stage.
 """
 
@@ -17,15 +19,22 @@ from tillflow.llm.mixing import mix_sources
 from tillflow.llm.simhash import drop_near_duplicates
 from tillflow.session import work_dir
 
-# Four languages share the probability; below this the network is close to guessing.
-MIN_LANGUAGE_SCORE = 0.35
+# A network that guesses gives each language the same probability; the best must have this many times that.
+MIN_OVER_GUESSING = 1.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language stands out."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents without letters and those in which no language stands out.
+
+    If no document names its language, nothing can be told and all stay.
+    """
+    network = fit_languages(docs)
+    if not network.languages:
+        return docs
+    least = MIN_OVER_GUESSING / len(network.languages) if len(network.languages) > 1 else 0.0
     language = F.col("language")
-    return found.where((language["language"] != UNKNOWN) & (language["score"] >= MIN_LANGUAGE_SCORE)).select(*docs.columns)
+    found = identify_languages(docs, network)
+    return found.where((language["language"] != UNKNOWN) & (language["score"] >= least)).select(*docs.columns)
 
 
 def drop_shared_blocks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,7 +53,7 @@ def write_whole(write: Callable[[DataFrame], object], rows: DataFrame, column: s
     try:
         write(refuse_violations(rows, column))
     except Exception as error:
-        found = re.search(f"{REFUSED}[^\n]*", str(error))
+        found = re.search(rf"{REFUSED}\w[\w, ]*", str(error))
         if not found:
             raise
         raise ContractError(found.group()) from error
