@@ -87,3 +87,13 @@ def test_forecast_on_held_out_weeks(spark, small_dir):
     trend = squared_error(insights.demand_forecast(spark, small_dir, as_of="2025-11-17", with_trend=True))
     assert model["model"] < model["zero"]
     assert model["model"] < trend["model"]
+
+
+def test_trips_with_many_products_are_counted_in_blocks(spark):
+    from tillflow.plans.reports import shared_trips
+
+    bought = spark.range(1500).selectExpr("'big' AS trip", "format_string('p%04d', id) AS product")
+    bought = bought.unionByName(spark.createDataFrame([("small", "p0001"), ("small", "p0002")], "trip string, product string"))
+    pairs = shared_trips(bought, ["trip"], block=100)
+    assert pairs.count() == 1500 * 1499 // 2
+    assert pairs.where("trips > 1").collect() == [("p0001", "p0002", 2)]

@@ -74,7 +74,7 @@ def test_quarantine_and_totals_streams_restart(spark, scratch):
     rows = _feed_rows()
     root = os.path.join(scratch, "q")
     _land(spark, rows, f"{root}/in", range(1, 3))
-    sink = S.ChangeSink(spark, f"{root}/totals")
+    sink = S.ChangeSink(spark, f"{root}/totals", ["store", "day"])
     S.run_quarantine_stream(_stream(spark, f"{root}/in"), f"{root}/clean", f"{root}/bad", f"{root}/ck")
     S.run_changes_stream(S.store_day_totals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck-totals")
     _land(spark, rows, f"{root}/in", range(3, 7))
@@ -83,7 +83,7 @@ def test_quarantine_and_totals_streams_restart(spark, scratch):
     clean = spark.read.parquet(f"{root}/clean").count()
     bad = spark.read.parquet(f"{root}/bad").count()
     assert clean + bad == len(rows)
-    totals = sink.read_latest(S.STORE_DAY_SCHEMA, ["store", "day"])
+    totals = sink.read_latest(S.STORE_DAY_SCHEMA)
     distinct_dated = {r[2:] for r in rows if r[5] is not None}
     assert totals.agg(F.sum("records")).first()[0] == len(distinct_dated)
     assert {r["store"] for r in totals.collect()} == {"vila x"}
@@ -138,11 +138,24 @@ def test_response_landing_and_lateness_survive_a_restart(spark, scratch):
 def test_lateness_snapshot_counts_each_row_once_across_restarts(spark, scratch):
     rows = _feed_rows()
     root = os.path.join(scratch, "late")
-    sink = S.ChangeSink(spark, f"{root}/days")
+    sink = S.ChangeSink(spark, f"{root}/days", ["day"])
     _land(spark, rows, f"{root}/in", range(1, 4))
     S.run_changes_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
     _land(spark, rows, f"{root}/in", range(4, 7))
     S.run_changes_stream(S.late_arrivals_stream(_stream(spark, f"{root}/in")), sink, f"{root}/ck")
-    days = sink.read_latest(S.LATE_ARRIVALS_SCHEMA, ["day"]).collect()
+    days = sink.read_latest(S.LATE_ARRIVALS_SCHEMA).collect()
     assert sum(r["rows"] for r in days) == len(rows)
     assert sum(r["dated"] for r in days) == sum(1 for r in rows if r[5] is not None)
+
+
+def test_merged_folders_change_no_result(spark, scratch):
+    schema = spark.createDataFrame([], "k long, v long").schema
+    plain, merged = S.ChangeSink(spark, f"{scratch}/plain", ["k"]), S.ChangeSink(spark, f"{scratch}/merged", ["k"], merge_every=3)
+    for epoch in range(8):
+        rows = spark.createDataFrame([(epoch % 4, epoch), (9, -epoch)], schema)
+        plain.write(rows, epoch)
+        merged.write(rows, epoch)
+        merged = S.ChangeSink(spark, f"{scratch}/merged", ["k"], merge_every=3)  # as after a restart
+    merged.write(rows, 7)  # a replayed micro-batch
+    assert sorted(map(tuple, merged.read(schema).collect())) == sorted(map(tuple, plain.read(schema).collect())) == [(0, 4, 4), (1, 5, 5), (2, 6, 6), (3, 7, 7), (9, -7, 7)]
+    assert sorted(os.listdir(f"{scratch}/merged/_merged")) == ["000000000002", "000000000005"]

@@ -116,7 +116,7 @@ def test_fetch_over_two_micro_batches_keeps_all_rows(spark, scratch):
 
 
 def test_published_micro_batch_is_read_again_on_replay(spark, scratch):
-    sink = S.ChangeSink(spark, f"{scratch}/totals")
+    sink = S.ChangeSink(spark, f"{scratch}/totals", ["store", "day"])
     seen = spark.sparkContext.accumulator(0)
 
     def count(batches):

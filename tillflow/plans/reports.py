@@ -483,6 +483,21 @@ FROM b WHERE abs((sales - baseline_mean) / greatest(baseline_sd, 1.0)) > 3
 """
 
 
+def shared_trips(bought: DataFrame, trip: list[str], block: int = 500) -> DataFrame:
+    """``product, other, trips`` with ``product < other``: how many trips have both.
+
+    The products of a trip are dealt over blocks of about ``block``, and each
+    product meets one block at a time, so the pairs of a trip with very many
+    products are made by many tasks.  Each counts its own before the shuffle.
+    """
+    blocks = F.ceil(F.count(F.lit(1)).over(Window.partitionBy(*trip)) / block).cast("int")
+    dealt = bought.withColumn("blocks", blocks)
+    left = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    right = dealt.select(*trip, F.col("product").alias("other"), F.pmod(F.hash("product"), "blocks").alias("block"))
+    pairs = left.join(right, [*trip, "block"]).where("product < other")
+    return pairs.groupBy("product", "other").agg(F.count(F.lit(1)).alias("trips"))
+
+
 def bought_together(spark: SparkSession, folder: str, k: int = 5, current: DataFrame | None = None) -> DataFrame:
     """For each product the ``k`` others that most shopping trips share with it.
 
@@ -496,9 +511,7 @@ def bought_together(spark: SparkSession, folder: str, k: int = 5, current: DataF
         F.to_date("sale_date").alias("day"),
         product_key("product_name").alias("product"),
     ).dropna().distinct().checkpoint(eager=True)
-    trip = ["customer", "store", "day"]
-    pairs = bought.join(bought.withColumnRenamed("product", "other"), trip).where("product < other")
-    counts = pairs.groupBy("product", "other").agg(F.count(F.lit(1)).alias("trips")).checkpoint(eager=True)
+    counts = shared_trips(bought, ["customer", "store", "day"]).checkpoint(eager=True)
     both = counts.unionByName(counts.select(F.col("other").alias("product"), F.col("product").alias("other"), "trips"))
     top = top_k_per_group(both, "product", [F.desc("trips"), F.asc("other")], k, "other")
     totals = bought.groupBy("product").agg(F.count(F.lit(1)).alias("all_trips"))

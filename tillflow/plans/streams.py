@@ -44,9 +44,9 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def stream_store_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-store daily totals of distinct records, as they stand at the end."""
     root = work_dir(spark, "store-day-totals")
-    sink = S.ChangeSink(spark, f"{root}/totals")
+    sink = S.ChangeSink(spark, f"{root}/totals", ["store", "day"])
     S.run_changes_stream(S.store_day_totals_stream(_stream(spark, folder, C.FEED)), sink, f"{root}/checkpoint")
-    return sink.read_latest(S.STORE_DAY_SCHEMA, ["store", "day"])
+    return sink.read_latest(S.STORE_DAY_SCHEMA)
 
 
 def stream_dedup_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +69,9 @@ def stream_response_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day: rows, dated rows, rows over a day late and the worst lag in hours."""
     root = work_dir(spark, "late-arrivals")
-    sink = S.ChangeSink(spark, f"{root}/days")
+    sink = S.ChangeSink(spark, f"{root}/days", ["day"])
     S.run_changes_stream(S.late_arrivals_stream(_stream(spark, folder, C.FEED)), sink, f"{root}/checkpoint")
-    return sink.read_latest(S.LATE_ARRIVALS_SCHEMA, ["day"])
+    return sink.read_latest(S.LATE_ARRIVALS_SCHEMA)
 
 
 

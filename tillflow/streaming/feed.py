@@ -29,7 +29,7 @@ from tillflow.functions.text import city_key
 from tillflow.operators import incremental as inc
 from tillflow.operators.contracts import stream_row_reasons
 from tillflow.schemas import SALE_COLUMNS
-from tillflow.sinks.target import ParquetTarget, new_token, path_exists, rename
+from tillflow.sinks.target import ParquetTarget, folder_names, new_token, path_exists, rename
 
 # Rows a streaming load appends: the sale with its delivering fetch.
 STREAM_LOAD_SCHEMA = StructType(
@@ -82,10 +82,20 @@ def _read_only(batch: DataFrame) -> None:
 
 @dataclass
 class ChangeSink:
-    """What each micro-batch changed in a result table, as ``<root>/epoch=<n>``."""
+    """What each micro-batch changed in a result table, as ``<root>/epoch=<n>``.
+
+    After every ``merge_every`` micro-batches the rows that still count, one per
+    value of ``keys``, are written to ``<root>/_merged/<n>``.  Readers take the newest
+    of these and the epochs after it, so a stream that runs for years reads few
+    folders.  Merged folders stay for readers that began before; whoever runs
+    the store can remove those with older numbers.
+    """
 
     spark: SparkSession
     root: str
+    keys: list[str]
+    first: bool = False
+    merge_every: int = 100
 
     def write(self, df: DataFrame, epoch_id: int) -> None:
         final = f"{self.root}/epoch={epoch_id:012d}"
@@ -95,16 +105,28 @@ class ChangeSink:
         staged = f"{self.root}/_staging/{new_token()}"
         df.write.parquet(staged)
         rename(self.spark, staged, final)
-
-    def read_latest(self, schema: StructType, keys: list[str]) -> DataFrame:
-        """For each value of ``keys`` the row that was written last."""
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], schema)
+        if (epoch_id + 1) % self.merge_every == 0:
+            staged = f"{self.root}/_staging/{new_token()}"
+            self.read(df.schema).write.parquet(staged)
+            rename(self.spark, staged, f"{self.root}/_merged/{epoch_id:012d}")
+
+    def read(self, schema: StructType) -> DataFrame:
+        """For each value of ``keys`` the row that was written last (or ``first``), with its ``epoch``."""
+        merged = max(folder_names(self.spark, f"{self.root}/_merged"), default="")
+        later = [n for n in folder_names(self.spark, self.root) if n.startswith("epoch=") and n.removeprefix("epoch=") > merged]
         stored = StructType([*schema.fields, StructField("epoch", LongType(), True)])
-        values = F.struct(*[c for c in schema.fieldNames() if c not in keys])
-        rows = self.spark.read.schema(stored).option("basePath", self.root).parquet(self.root)
-        latest = rows.groupBy(*keys).agg(F.max_by(values, "epoch").alias("latest"))
-        return latest.select(*keys, "latest.*").select(*schema.fieldNames())
+        rows = self.spark.createDataFrame([], stored)
+        if merged:
+            rows = self.spark.read.schema(stored).parquet(f"{self.root}/_merged/{merged}")
+        if later:
+            rows = rows.unionByName(self.spark.read.schema(stored).option("basePath", self.root).parquet(*[f"{self.root}/{n}" for n in later]))
+        values = F.struct(*[c for c in stored.fieldNames() if c not in self.keys])
+        pick = F.min_by if self.first else F.max_by
+        return rows.groupBy(*self.keys).agg(pick(values, "epoch").alias("row")).select(*self.keys, "row.*").select(*stored.fieldNames())
+
+    def read_latest(self, schema: StructType) -> DataFrame:
+        """:meth:`read` without the epoch."""
+        return self.read(schema).select(*schema.fieldNames())
 
 
 # --- incremental load as a stream ------------------------------------------------------------
@@ -143,16 +165,14 @@ class IncrementalStream:
         """``batch, mark_before, begun`` per fetch of a micro-batch; ``begun`` if an earlier one had a part."""
         marks = inc.marks_by_batch(rows, self.current_mark(), ["fetched_at"], ts="parsed_date")
         folder = f"{self.sink.root}_marks"
-        if path_exists(self.spark, folder):
-            stored = self.spark.read.parquet(folder).where(F.col("epoch") < epoch_id)
-            first = stored.groupBy("batch").agg(F.min_by("mark_before", "epoch").alias("first"), F.lit(True).alias("begun"))
-            mark = F.when(F.col("begun"), F.col("first")).otherwise(F.col("mark_before"))
-            marks = marks.join(first, "batch", "left").select("batch", mark.alias("mark_before"), F.coalesce("begun", F.lit(False)).alias("begun"))
-        else:
-            marks = marks.withColumn("begun", F.lit(False))
+        sink = ChangeSink(self.spark, folder, ["batch"], first=True)
+        stored = sink.read(marks.withColumn("begun", F.lit(False)).schema).where(F.col("epoch") < epoch_id)
+        first = stored.select("batch", F.col("mark_before").alias("first"), F.lit(True).alias("known"))
+        mark = F.when(F.col("known"), F.col("first")).otherwise(F.col("mark_before"))
+        marks = marks.join(first, "batch", "left").select("batch", mark.alias("mark_before"), F.coalesce("known", F.lit(False)).alias("begun"))
         final = f"{folder}/epoch={epoch_id:012d}"
         if not path_exists(self.spark, final):
-            ChangeSink(self.spark, folder).write(marks, epoch_id)
+            sink.write(marks, epoch_id)
         return self.spark.read.parquet(final)
 
     def process(self, batch: DataFrame, epoch_id: int) -> None:
