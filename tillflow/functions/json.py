@@ -20,11 +20,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json(text) -> Column:
-    """Parse JSON text into a ``variant``; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
-
-
 def array_elements(text) -> Column:
     """The elements of a JSON array as ``array<variant>``; NULL for any text that is not one whole JSON array.
 
