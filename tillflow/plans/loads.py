@@ -224,6 +224,12 @@ def load_captures(spark: SparkSession, responses_df: DataFrame, target, as_of=C.
     from tillflow.sources import responses as R
 
     bound = R.bind_sale_records(R.capture_elements(responses_df))
+    return load_bound_records(spark, bound, target, as_of, lookback_days, quarantine_root)
+
+
+def load_bound_records(spark: SparkSession, bound: DataFrame, target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS,
+                       quarantine_root: str | None = None):
+    """Load records whose wrongly typed fields are NULL and named in ``bad_fields``; see :func:`load_captures`."""
     parsed = bound.withColumn("sale_date", parse_iso_timestamp("sale_date"))
     loader = inc.IncrementalLoader(spark, target, as_of, lookback_days, quarantine_root=quarantine_root)
     delta = inc.newer_than(parsed, loader.current_mark())
@@ -251,14 +257,20 @@ def fetch_and_load(spark: SparkSession, addresses: list[str], target, as_of=C.AS
     array, fails the run before anything is appended.  The rest is
     :func:`load_captures`, with its result.
     """
+    captures = fetch_answers(spark, addresses, addresses_per_task)
+    return load_captures(spark, captures, target, as_of, lookback_days, quarantine_root)
+
+
+def fetch_answers(spark: SparkSession, addresses: list[str], addresses_per_task: int = 500, tokens: list[str] | None = None) -> DataFrame:
+    """The answers of all addresses, kept in the checkpoint folder, or :class:`FetchError` if one is no JSON array."""
     from tillflow.sources import responses as R
     from tillflow.sources.http import fetch_captures
 
-    captures = fetch_captures(spark, addresses, urls_per_task=addresses_per_task).checkpoint(eager=True)
+    captures = fetch_captures(spark, addresses, urls_per_task=addresses_per_task, tokens=tokens).checkpoint(eager=True)
     problem = R.capture_report(captures, deduplicate=False).first()
     if problem is not None:
         raise FetchError(f"{problem['endpoint']} answered with status {problem['http_status']} ({problem['problem']})")
-    return load_captures(spark, captures, target, as_of, lookback_days, quarantine_root)
+    return captures
 
 
 class StrictMappingError(ValueError):
