@@ -66,6 +66,16 @@ def test_load_marks_equal_loads_one_by_one(spark, seed):
     assert found == load_one_by_one(rows)
 
 
+def test_load_marks_of_loads_that_depend_on_each_other(spark):
+    # Fetches made up so that each repeats a key of the one before.
+    rows = [(f, at(f), key, "P", "C", f"2024-03-{f + 2 * (key % 2):02d}T00:00:00", 1, 1.0, "S") for f in range(1, 13) for key in (f, f + 1)]
+    found = {
+        r["fetch_id"]: tuple(m and m.isoformat() for m in (r["mark_before"], r["mark_after"])) + (r["appended"], r["quarantined"])
+        for r in history.load_marks(spark.createDataFrame(rows, FEED_DDL)).collect()
+    }
+    assert found == load_one_by_one(rows)
+
+
 def test_products_bought_on_one_trip(spark, scratch):
     bought = [("Ana", "bread", 1), ("ana ", "MILK", 1), ("Ana", "milk", 1), ("Ana", "tea", 2), ("Bo", "bread", 1), ("Bo", "milk", 1), ("Bo", "tea", 1)]
     rows = [(1, at(1), i, p, c, f"2024-03-0{d}T0{i}:00:00", 1, 1.0, "S") for i, (c, p, d) in enumerate(bought)]

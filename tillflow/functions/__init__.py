@@ -10,7 +10,6 @@ from tillflow.functions.dates import (
 )
 from tillflow.functions.money import (
     coerce_double,
-    coerce_double_strict,
     decimal_to_double,
     money_overflow,
     round_amount,
@@ -30,7 +29,6 @@ __all__ = [
     "capitalize",
     "city_key",
     "coerce_double",
-    "coerce_double_strict",
     "collapse_spaces",
     "customer_key",
     "cut",

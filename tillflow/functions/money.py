@@ -55,17 +55,6 @@ def coerce_double(c) -> Column:
     return F.when(c.cast("string").rlike(DECIMAL_TEXT_PATTERN), F.trim(c.cast("string")).try_cast("double"))
 
 
-def coerce_double_strict(c, field: str = "sale_amount") -> Column:
-    """As :func:`coerce_double`, but NULL or junk fails the job."""
-    c = _col(c)
-    return F.coalesce(
-        coerce_double(c),
-        F.raise_error(F.concat(F.lit(f"malformed {field}: "), F.coalesce(c.cast("string"), F.lit("NULL")))).cast(
-            "double"
-        ),
-    )
-
-
 def fits_int(c) -> Column:
     """True when a whole number lies in the 32-bit integer range (NULL for NULL)."""
     c = _col(c)

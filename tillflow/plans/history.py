@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillflow.functions.dates import parse_iso_timestamp
+from tillflow.functions.dates import ntz_literal, parse_iso_timestamp
 from tillflow.operators import incremental as inc
 from tillflow.operators.contracts import reasons_array
 from tillflow.operators.records import record_struct
@@ -70,34 +73,49 @@ def load_marks(feed: DataFrame) -> DataFrame:
     The loads follow one another, since each one's mark depends on what the
     earlier ones appended.  Given all marks, though, one pass tells what every
     load appends, and that gives all marks anew.  The passes start from the
-    marks that would hold if no key were refused, and end when the marks
-    agree with what they lead to.  Each pass settles at least the first load
-    that is not settled yet, usually nearly all of them.
+    marks that would hold if no key were refused.  Loads before the first whose
+    mark changes are settled: later passes leave them out, and know only the
+    highest mark and which of the remaining records have a key that is stored.
     """
-    runs = feed.groupBy("fetch_id").agg(F.min("fetched_at").alias("first_at")).checkpoint()
+    first_at = F.coalesce(F.min("fetched_at"), ntz_literal(dt.datetime(1, 1, 1)))
+    runs = feed.groupBy("fetch_id").agg(first_at.alias("first_at")).checkpoint()
     parsed = feed.select("fetch_id", *SALE_COLUMNS).withColumn("sale_date", parse_iso_timestamp("sale_date")).distinct()
     fits = F.col("id").isNotNull() & (F.size(reasons_array(*inc.sale_rules())) == 0)
-    records = parsed.select("fetch_id", "id", "sale_date", fits.alias("fits")).checkpoint()
+    records = parsed.select("fetch_id", "id", "sale_date", fits.alias("fits")).join(runs, "fetch_id").checkpoint()
+    reached: dt.datetime | None = None
 
     def with_marks(latest: DataFrame) -> DataFrame:
         told = runs.join(latest, "fetch_id", "left")
-        return inc.running_max_before(told, ["first_at", "fetch_id"], "latest").checkpoint()
+        told = inc.running_max_before(told, ["first_at", "fetch_id"], "latest")
+        return told.withColumn("before", F.greatest("before", ntz_literal(reached))).checkpoint()
 
     marks = with_marks(records.where("fits").groupBy("fetch_id").agg(F.max("sale_date").alias("latest")))
+    settled: list[DataFrame] = []
     while True:
-        used = marks.select("fetch_id", "first_at", F.col("before").alias("mark_before"))
+        used = marks.select("fetch_id", F.col("before").alias("mark_before"))
         delta = records.join(used, "fetch_id").where("mark_before IS NULL OR sale_date > mark_before")
         by_id = delta.groupBy("fetch_id", "first_at", "id").agg(
             F.count(F.lit(1)).alias("n"), F.min("fits").alias("fits"), F.max("sale_date").alias("sale_date")
         ).checkpoint()
         first = F.min(F.struct("first_at", "fetch_id", "sale_date")).alias("first")
-        appended = by_id.where("n = 1 AND fits").groupBy("id").agg(first).select("first.*")
+        appended = by_id.where("n = 1 AND fits").groupBy("id").agg(first).select("id", "first.*")
         latest = appended.groupBy("fetch_id").agg(F.max("sale_date").alias("latest"), F.count(F.lit(1)).alias("appended"))
         marks = with_marks(latest.join(by_id.groupBy("fetch_id").agg(F.sum("n").alias("offered")), "fetch_id", "full"))
-        if marks.join(used, "fetch_id").where(~F.col("before").eqNullSafe(F.col("mark_before"))).isEmpty():
+        changed = marks.join(used, "fetch_id").where(~F.col("before").eqNullSafe(F.col("mark_before")))
+        edge = changed.select(F.min(F.struct("first_at", "fetch_id", "before")).alias("edge")).first()["edge"]
+        if edge is None:
+            settled.append(marks)
             break
+        reached = edge["before"]
+        at = ntz_literal(edge["first_at"])
+        is_open = (F.col("first_at") > at) | ((F.col("first_at") == at) & F.coalesce(F.col("fetch_id") >= edge["fetch_id"], F.lit(False)))
+        settled.append(marks.where(~is_open))
+        stored = appended.where(~is_open).select("id", F.lit(True).alias("stored"))
+        records = records.where(is_open).join(stored, "id", "left")
+        records = records.withColumn("fits", F.col("fits") & F.col("stored").isNull()).drop("stored").checkpoint()
+        runs, marks = runs.where(is_open).checkpoint(), marks.where(is_open)
     added = F.coalesce("appended", F.lit(0))
-    return marks.select(
+    return reduce(DataFrame.unionByName, settled).select(
         "fetch_id",
         F.col("before").alias("mark_before"),
         F.greatest("before", "latest").alias("mark_after"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import iso_text_not_before, ntz_literal, parse_iso_timestamp
+from tillflow.functions.money import decimal_to_double
 from tillflow.operators import incremental as inc
 from tillflow.operators.conform import conform_for_load as _conform_for_load
 from tillflow.plans import common as C
@@ -314,7 +315,7 @@ def load_captures_strict(spark: SparkSession, responses_df: DataFrame, target, a
         "id",
         "product_name",
         F.col("quantity").cast("bigint").alias("quantity"),
-        F.col("sale_amount").cast("double").alias("sale_amount"),
+        decimal_to_double("sale_amount").alias("sale_amount"),
         "sale_date",
         "store_location",
     )
@@ -332,7 +333,7 @@ def rewrite_target_types(target_df: DataFrame) -> DataFrame:
     from tillflow.functions.dates import timestamp_to_text
 
     return target_df.withColumns(
-        {"sale_amount": F.col("sale_amount").cast("double"), "sale_date": timestamp_to_text("sale_date")}
+        {"sale_amount": decimal_to_double("sale_amount"), "sale_date": timestamp_to_text("sale_date")}
     )
 
 
