@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import format_iso_timestamp, parse_iso_timestamp
 from tillflow.plans import common as C
-from tillflow.plans import insights, loads, registry, reports
+from tillflow.plans import insights, loads, registry, reports, star
 from tillflow.schemas import SALE_TABLE_SCHEMA
 from tillflow.sinks.target import ParquetTarget
 from tillflow.sources import responses as R
@@ -162,3 +162,26 @@ def test_silent_and_unknown_stores(spark, scratch):
     spark.sql(f"SELECT 'c' AS cliente_id, {lojas} AS lojas").write.parquet(f"{scratch}/{C.REGISTRY}.parquet")
     rows = [tuple(r)[1:] for r in registry.store_delivery_status(spark, scratch).orderBy("loja_id").collect()]
     assert rows == [("s1", ["api", "ftp"], 2, NOON, later, 0), ("s2", [], 1, NOON, NOON, 3), ("s3", [], 0, None, None, None)]
+
+
+def first_wide_step_above(df, name):
+    """The join or aggregate that the rows of plan node ``name`` reach first."""
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [(len(line) - len(line.lstrip(" :+-")), line.lstrip(" :+-")) for line in lines]
+    at = next(n for n, (_, step) in enumerate(steps) if step.startswith(name))
+    depth = steps[at][0]
+    for indent, step in reversed(steps[:at]):
+        if indent < depth:
+            depth = indent
+            if step.startswith(("Join", "Aggregate")):
+                return step.split()[0]
+
+
+def test_captured_records_are_reduced_before_any_join(spark, scratch):
+    spark.createDataFrame([sale(1, 1, None)], FEED).write.parquet(f"{scratch}/{C.FEED}.parquet")
+    spark.createDataFrame([capture(7, '[{"id": 3}]')], CAPTURE).write.parquet(f"{scratch}/{C.RESPONSES}.parquet")
+    spark.createDataFrame([(3, "s1")], "id long, loja_id string").write.parquet(f"{scratch}/sale_stores.parquet")
+    lojas = "array(named_struct('loja_id', 's1', 'metodos', array(named_struct('tipo_metodo', 'api'))))"
+    spark.sql(f"SELECT 'c' AS cliente_id, {lojas} AS lojas").write.parquet(f"{scratch}/{C.REGISTRY}.parquet")
+    assert first_wide_step_above(registry.store_delivery_status(spark, scratch), "Generate posexplode") == "Aggregate"
+    assert first_wide_step_above(star.captured_sales(C.responses(spark, scratch)), "Generate posexplode") == "Aggregate"

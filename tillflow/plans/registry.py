@@ -130,12 +130,10 @@ def store_delivery_status(spark: SparkSession, folder: str) -> DataFrame:
 
     feed, responses = C.feed(spark, folder), C.responses(spark, folder)
     record_id = J.field("record", "id")
-    captured = (
-        R.capture_elements(responses, deduplicate=False)
-        .select("fetch_id", F.when(J.is_whole_number(record_id), J.as_type(record_id, "bigint")).alias("id"))
-        .join(responses.select("fetch_id", "fetched_at").distinct(), "fetch_id")
+    captured = R.capture_elements(responses, deduplicate=False, keep=("fetched_at",)).select(
+        F.when(J.is_whole_number(record_id), J.as_type(record_id, "bigint")).alias("id"), "fetched_at"
     )
-    deliveries = feed.select("id", "fetched_at").unionByName(captured.select("id", "fetched_at")).where(F.col("id").isNotNull())
+    deliveries = feed.select("id", "fetched_at").unionByName(captured).where(F.col("id").isNotNull())
     sales = deliveries.groupBy("id").agg(F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"))
     stores = read_table(spark, folder, "sale_stores").select("id", plain(F.col("loja_id")).alias("loja_id"))
     delivered = sales.join(stores.where(F.col("loja_id").isNotNull()), "id").groupBy("loja_id").agg(

@@ -24,8 +24,8 @@ def store_key(c: str) -> Column:
 
 def captured_sales(responses: DataFrame) -> DataFrame:
     """Each captured sale once, as the latest capture has it, if that is dated."""
-    times = responses.groupBy("fetch_id").agg(F.max("fetched_at").alias("fetched_at"))
-    records = R.normalize_sale_records(R.capture_elements(responses)).where("id IS NOT NULL").join(times, "fetch_id")
+    elements = R.capture_elements(responses, deduplicate=False, keep=("fetched_at",))
+    records = R.normalize_sale_records(elements, keep=("fetched_at",)).where("id IS NOT NULL")
     last = F.max(F.struct("fetched_at", "fetch_id", "position", "product_name", *MEASURES)).alias("last")
     return records.groupBy("id").agg(last).select("id", "last.product_name", *[f"last.{m}" for m in MEASURES]).where("sale_date IS NOT NULL")
 

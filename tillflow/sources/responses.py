@@ -50,17 +50,17 @@ def classify_captures(responses: DataFrame) -> DataFrame:
     ).select("*", F.col("elements").isNotNull().alias("parsed"), (F.size("elements") == 0).alias("empty"))
 
 
-def capture_elements(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
+def capture_elements(responses: DataFrame, deduplicate: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of every successful capture whose body is a JSON array.
 
-    Columns: ``fetch_id``, 0-based ``position`` and the element as a variant
-    ``record``, parsed once.  Non-200 captures and bodies that are not
+    Columns: ``fetch_id``, those of the capture named in ``keep``, 0-based
+    ``position`` and the element as a variant ``record``, parsed once.  Non-200 captures and bodies that are not
     JSON arrays give no rows; :func:`capture_report` lists them.
     """
-    ok = responses.where(F.col("http_status") == OK_STATUS).select("fetch_id", "body")
+    ok = responses.where(F.col("http_status") == OK_STATUS).select("fetch_id", *keep, "body")
     if deduplicate:
         ok = unique_captures(ok)
-    return ok.select("fetch_id", F.posexplode(J.array_elements("body")).alias("position", "record"))
+    return ok.select("fetch_id", *keep, F.posexplode(J.array_elements("body")).alias("position", "record"))
 
 
 def capture_report(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
@@ -155,14 +155,14 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     )
 
 
-def normalize_sale_records(elements: DataFrame) -> DataFrame:
+def normalize_sale_records(elements: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Map each element to the seven sale fields the lenient way.
 
     ``sale_amount`` accepts a JSON number or dot-decimal text; ``sale_date``
     parses only from the strict ISO shape; ``id`` and ``quantity`` must be
     whole JSON numbers; texts take any value as text.  ``error`` lists
     ``sale_date`` and ``sale_amount`` when they did not map, the two fields a
-    strict mapping refuses.
+    strict mapping refuses.  Columns named in ``keep`` stay.
     """
     r = F.col("record")
     amount_value = J.field(r, "sale_amount")
@@ -180,6 +180,7 @@ def normalize_sale_records(elements: DataFrame) -> DataFrame:
     out = elements.select(
         "fetch_id",
         "position",
+        *keep,
         whole("id"),
         texts["product_name"],
         texts["customer_name"],
