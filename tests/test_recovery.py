@@ -86,6 +86,27 @@ def test_upsert_writes_only_the_months_that_change(spark, scratch):
     assert changed == {"month=2024-01-01", "month=2024-02-01", "month=2024-05-01"}
 
 
+def _counted(spark, feed):
+    """``feed`` and a counter of the rows read from it."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return feed.mapInArrow(count, feed.schema), seen
+
+
+def test_late_rows_are_looked_for_once(spark, scratch):
+    target = ParquetTarget(spark, os.path.join(scratch, "t"))
+    target.publish(spark.createDataFrame([(1, "P", "C", dt.datetime(2024, 3, 10), 1, None, "S")], SALE_TABLE_SCHEMA))
+    feed, seen = _counted(spark, _feed(spark, [(1, 10, "2024-03-09T00:00:00"), (2, 10, "2024-03-09T00:00:00")]))
+    accepted, _ = recovery.recover_late_rows(spark, feed, target, AS_OF)
+    assert [r["id"] for r in accepted.collect()] == [10]
+    assert seen.value == 2
+
+
 def test_month_partitions_prune_lookback_reads(spark, scratch, small_dir):
     path = os.path.join(scratch, "by-month")
     files.write_by_month(spark.read.parquet(f"{small_dir}/sellout_loaded.parquet"), path)

@@ -16,11 +16,12 @@ def late_rows(feed: DataFrame, target: DataFrame, as_of=C.AS_OF, lookback_days=C
     """Distinct feed records the rule never loads: late, tied with the mark, or undated.
 
     Only records with an id that the target does not hold are candidates.
-    The target's ids are removed with an anti-join; both sides shuffle on id.
+    The target's ids are removed with an anti-join; both sides shuffle on id,
+    and copies of a record, which share its id, are then found in place.
     """
     mark = inc.recent_rows(target, as_of, lookback_days).select(F.max("sale_date")).scalar()
-    records = feed.where(F.col("id").isNotNull()).select(*SALE_COLUMNS).distinct()
-    candidates = records.join(target.select("id").where(F.col("id").isNotNull()), "id", "left_anti")
+    records = feed.where(F.col("id").isNotNull()).select(*SALE_COLUMNS)
+    candidates = records.join(target.select("id").where(F.col("id").isNotNull()), "id", "left_anti").distinct()
     parsed = parse_iso_timestamp("sale_date")
     reason = (
         F.when(parsed.isNull(), "undated").when(parsed < mark, "late").when(parsed == mark, "tied")
@@ -32,9 +33,13 @@ def late_rows(feed: DataFrame, target: DataFrame, as_of=C.AS_OF, lookback_days=C
     return out.where(F.col("reason").isNotNull())
 
 
-def late_row_recovery(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed sales the incremental rule can never load and the target lacks, with the reason."""
-    late = late_rows(C.feed(spark, folder), C.target(spark, folder))
+def late_row_recovery(spark: SparkSession, folder: str, late: DataFrame | None = None) -> DataFrame:
+    """Feed sales the incremental rule can never load and the target lacks, with the reason.
+
+    ``late`` has the result of :func:`late_rows` if that is already known.
+    """
+    if late is None:
+        late = late_rows(C.feed(spark, folder), C.target(spark, folder))
     return late.select("id", "sale_date_text", "sale_date", "reason")
 
 
@@ -145,16 +150,21 @@ def apply_restored_dates(target: DataFrame, restored: DataFrame) -> DataFrame:
     )
 
 
-def recover_late_rows(spark: SparkSession, feed: DataFrame, target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS):
+def recover_late_rows(
+    spark: SparkSession, feed: DataFrame, target, as_of=C.AS_OF, lookback_days=C.LOOKBACK_DAYS, late: DataFrame | None = None
+):
     """Append the late, tied and undated records that pass the sale contract to ``target``.
 
     ``target`` is a :class:`~tillflow.sinks.target.ParquetTarget` (or any
     target with ``read`` and ``publish``).  The records are checked like a
     delta (ids already loaded or shared with other values are rejected) and
     published in one rename.  Returns ``(accepted, rejected)`` where
-    ``accepted`` is the published batch read back.
+    ``accepted`` is the published batch read back.  ``late`` has the result of
+    :func:`late_rows` if that is already known; else it is kept in the
+    checkpoint folder, since the checks read it several times.
     """
-    late = late_rows(feed, target.read(), as_of, lookback_days)
+    if late is None:
+        late = late_rows(feed, target.read(), as_of, lookback_days).checkpoint(eager=True)
     delta = late.select(*SALE_COLUMNS)
     checked = inc.delta_reasons(delta, target.read()).checkpoint(eager=True)
     accepted, rejected = inc.split_checked(checked)
