@@ -140,6 +140,15 @@ def test_contract_rejections_are_quarantined(spark, scratch):
     }
 
 
+def test_more_rows_are_replayed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(inc, "ROWS_PER_TASK", 10)
+    feed = spark.createDataFrame([(1, day("04-01"), i % 300, "P", "C", "2024-03-11T00:00:00", 1, 1.0, "S") for i in range(600)], FEED_DDL)
+    rows = feed.withColumn("parsed_date", inc.parse_iso_timestamp("sale_date")).withColumn("batch", F.col("fetch_id"))
+    found = inc.load_batches_closed_form(rows, None, ["fetched_at"], ts="parsed_date")
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and len(sizes) > 30 and max(sizes) < 30
+
+
 def test_closed_form_batches_equal_sequential_loads(spark, scratch):
     rng = random.Random(7)
     start = day("03-10")

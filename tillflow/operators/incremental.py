@@ -35,6 +35,7 @@ from tillflow.operators.contracts import _flag_by_id, ids_with_conflicts, reason
 from tillflow.schemas import SALE_COLUMNS
 
 DEFAULT_LOOKBACK_DAYS = 30
+ROWS_PER_TASK = 250_000  # rows among which one task looks for copies
 
 
 def recent_rows(target: DataFrame, as_of, lookback_days: int | None = DEFAULT_LOOKBACK_DAYS, ts: str = "sale_date"):
@@ -320,12 +321,15 @@ def marks_by_batch(batches: DataFrame, start_mark, batch_order: list[str], ts: s
     dates.  This computes it with one aggregate per batch and a running max
     over the (small) table of batches, one row per batch, instead of one job
     per batch.  ``batches`` must carry a ``batch`` key and the ``batch_order``
-    columns; the result has one row per batch: ``batch``, ``mark_before``.
+    columns; the result has one row per batch: ``batch``, ``mark_before`` and
+    its number of rows, ``batch_rows``.
     """
     order_cols = [c for c in batch_order if c != "batch"]
-    per_batch = batches.groupBy("batch").agg(F.max(ts).alias("batch_max"), *[F.min(c).alias(c) for c in order_cols])
+    per_batch = batches.groupBy("batch").agg(
+        F.max(ts).alias("batch_max"), F.count(F.lit(1)).alias("batch_rows"), *[F.min(c).alias(c) for c in order_cols]
+    )
     earlier = running_max_before(per_batch, [*order_cols, "batch"], "batch_max")
-    return earlier.select("batch", F.greatest(ntz_literal(start_mark), F.col("before")).alias("mark_before"))
+    return earlier.select("batch", F.greatest(ntz_literal(start_mark), F.col("before")).alias("mark_before"), "batch_rows")
 
 
 def running_max_before(table: DataFrame, order: list[str], value: str) -> DataFrame:
@@ -360,15 +364,20 @@ def load_batches_closed_form(rows: DataFrame, start_mark, batch_order: list[str]
 
     ``rows`` carries ``batch``, the ``batch_order`` columns and parsed dates.
     The batch table (one row per batch, not per sale) is checkpointed once.
+    Copies are looked for in as many tasks as the number of rows asks for, so
+    that a task needs no more memory when there are more rows.
     """
-    return rows_after_marks(rows, marks_by_batch(rows, start_mark, batch_order, ts).checkpoint(eager=True), ts)
+    marks = marks_by_batch(rows, start_mark, batch_order, ts).checkpoint(eager=True)
+    total = marks.agg(F.sum("batch_rows")).first()[0] or 0
+    return rows_after_marks(rows, marks.drop("batch_rows"), ts, tasks=1 + total // ROWS_PER_TASK)
 
 
-def rows_after_marks(rows: DataFrame, marks: DataFrame, ts: str = "sale_date") -> DataFrame:
+def rows_after_marks(rows: DataFrame, marks: DataFrame, ts: str = "sale_date", tasks: int | None = None) -> DataFrame:
     """Rows dated after their batch's ``mark_before``, exact copies within a batch once.
 
     Rows are filtered before copies are removed, so only appended rows take
-    part in that shuffle.
+    part in that shuffle, which deals them to ``tasks`` tasks if that is given.
     """
     keep = F.col("mark_before").isNull() | (F.col(ts) > F.col("mark_before"))
-    return rows.join(marks, "batch").where(keep).dropDuplicates(["batch", *SALE_COLUMNS])
+    appended, record = rows.join(marks, "batch").where(keep), ["batch", *SALE_COLUMNS]
+    return (appended.repartition(tasks, *record) if tasks else appended).dropDuplicates(record)

@@ -163,7 +163,7 @@ class IncrementalStream:
 
     def marks(self, rows: DataFrame, epoch_id: int) -> DataFrame:
         """``batch, mark_before, begun`` per fetch of a micro-batch; ``begun`` if an earlier one had a part."""
-        marks = inc.marks_by_batch(rows, self.current_mark(), ["fetched_at"], ts="parsed_date")
+        marks = inc.marks_by_batch(rows, self.current_mark(), ["fetched_at"], ts="parsed_date").drop("batch_rows")
         folder = f"{self.sink.root}_marks"
         sink = ChangeSink(self.spark, folder, ["batch"], first=True)
         stored = sink.read(marks.withColumn("begun", F.lit(False)).schema).where(F.col("epoch") < epoch_id)
