@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -107,6 +108,19 @@ def test_late_rows_are_looked_for_once(spark, scratch):
     assert seen.value == 2
 
 
+def test_upsert_reads_the_feed_once(spark, scratch):
+    table = MonthlyTable(spark, os.path.join(scratch, "target"))
+    rows = [(1, "P", None, dt.datetime(2024, 1, 5), 1, Decimal(1), "S"), (2, "P", "C", dt.datetime(2024, 1, 5), 1, Decimal(1), "S")]
+    table.replace_months(spark.createDataFrame(rows, SALE_TABLE_SCHEMA))
+    feed = _feed(spark, [(1, 1, "2024-01-05T00:00:00"), (1, 3, None)]).withColumns({"product_name": F.lit(None).cast("string"), "customer_name": F.lit("P")})
+    feed, seen = _counted(spark, feed)
+    found = loads.upsert_sales(table, feed, os.path.join(scratch, "refused"))
+    # The same text in another column is a change.
+    assert sorted((r["id"], r["product_name"], r["customer_name"]) for r in found.collect()) == [(1, None, "P"), (2, "P", "C")]
+    assert [(r["id"], r["reasons"]) for r in spark.read.parquet(os.path.join(scratch, "refused")).collect()] == [(3, ["sale_date"])]
+    assert seen.value == 2
+
+
 def test_month_partitions_prune_lookback_reads(spark, scratch, small_dir):
     path = os.path.join(scratch, "by-month")
     files.write_by_month(spark.read.parquet(f"{small_dir}/sellout_loaded.parquet"), path)

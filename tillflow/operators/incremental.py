@@ -115,8 +115,8 @@ def sale_rules() -> list[tuple[Column, str]]:
     ]
 
 
-def to_stored_sale(rows: DataFrame) -> DataFrame:
-    """Accepted rows in the stored form: int quantity, cents, texts cut to 100."""
+def to_stored_sale(rows: DataFrame, *keep: str) -> DataFrame:
+    """Accepted rows in the stored form: int quantity, cents, texts cut to 100.  Columns named in ``keep`` stay."""
     return rows.select(
         "id",
         *[cut(c).alias(c) for c in ("product_name", "customer_name")],
@@ -124,6 +124,7 @@ def to_stored_sale(rows: DataFrame) -> DataFrame:
         F.col("quantity").cast("int").alias("quantity"),
         to_money("sale_amount").alias("sale_amount"),
         cut("store_location").alias("store_location"),
+        *keep,
     )
 
 

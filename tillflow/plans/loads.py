@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import iso_text_not_before, ntz_literal, parse_iso_timestamp
@@ -346,8 +346,8 @@ def rewrite_in_place(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def accepted_versions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted latest versions in stored form, rejected versions with reasons)."""
+def checked_versions(feed: DataFrame) -> DataFrame:
+    """The latest version of each sale with the ``reasons`` that bar it from the target."""
     from tillflow.operators.contracts import reasons_array
     from tillflow.functions.money import fits_int, money_overflow
     from tillflow.functions.text import too_long
@@ -360,7 +360,12 @@ def accepted_versions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         (money_overflow("sale_amount"), "sale_amount"),
         (too_long("product_name") | too_long("customer_name") | too_long("store_location"), "length"),
     )
-    checked = v.withColumn("reasons", reasons)
+    return v.withColumn("reasons", reasons)
+
+
+def accepted_versions(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(accepted latest versions in stored form, rejected versions with reasons)."""
+    checked = checked_versions(feed)
     accepted = inc.to_stored_sale(checked.where(F.size("reasons") == 0))
     return accepted, checked.where(F.size("reasons") > 0)
 
@@ -370,21 +375,32 @@ def upsert_sales(table, feed: DataFrame, quarantine_path: str | None = None) ->
 
     ``table`` is a :class:`~tillflow.sinks.target.MonthlyTable`.  Sales that it
     holds with the same values are left alone, and only the months that a
-    changed sale leaves or enters are written.
+    changed sale leaves or enters are written.  Of the sales that the table
+    holds, only ids, months and 128 bits of their values meet the versions,
+    which are found once and kept in the checkpoint folder.
     """
-    accepted, rejected = accepted_versions(feed)
+    columns = table.schema.fieldNames()
+
+    def values() -> Column:
+        # Hashes skip NULLs, so which values are NULL counts too.
+        parts = [*columns, *[F.col(c).isNull() for c in columns]]
+        return F.struct(F.xxhash64(F.lit(1), *parts).alias("a"), F.xxhash64(F.lit(2), *parts).alias("b"))
+
+    held = table.read().where("id IS NOT NULL").select("id", values().alias("held"), table.month_name().alias("month"))
+    held = held.groupBy("id").agg(F.min("held").alias("low"), F.max("held").alias("high"), F.collect_set("month").alias("months"))
+    versions = checked_versions(feed)
+    checked = versions.join(held, "id", "left").checkpoint(eager=True)
     if quarantine_path is not None:
+        rejected = checked.where(F.size("reasons") > 0).select(*versions.columns)
         rejected.write.mode("errorifexists").parquet(quarantine_path)
-    columns = table.schema.fieldNames()
-    accepted = accepted.select(*columns).checkpoint(eager=True)
-    held = table.read().select("id", F.struct(*columns).alias("held"), table.month_name().alias("old_month"))
-    latest = accepted.select("id", F.struct(*columns).alias("latest"), table.month_name().alias("new_month"))
-    changed = latest.join(held, "id", "left").where(~F.col("latest").eqNullSafe(F.col("held")))
-    changed = changed.select("id", F.array_compact(F.array("old_month", "new_month")).alias("months")).checkpoint(eager=True)
-    months = [r[0] for r in changed.select(F.explode("months")).distinct().collect()]
+    accepted = inc.to_stored_sale(checked.where(F.size("reasons") == 0), "low", "high", "months")
+    unchanged = F.col("low").eqNullSafe(values()) & F.col("high").eqNullSafe(values())
+    changed = accepted.where(~unchanged).checkpoint(eager=True)
+    touched = F.array_append(F.coalesce("months", F.array().cast("array<string>")), table.month_name())
+    months = [r[0] for r in changed.select(F.explode(touched)).distinct().collect()]
     if months:
-        kept = table.read(months).join(changed, "id", "left_anti")
-        table.replace_months(kept.unionByName(accepted.join(changed, "id", "left_semi")), months)
+        kept = table.read(months).join(changed.select("id"), "id", "left_anti")
+        table.replace_months(kept.unionByName(changed.select(*columns)), months)
     return table.read()
 
 
