@@ -5,8 +5,10 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import permutations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,6 +166,16 @@ def test_suffixes_counted_in_steps_are_the_same(monkeypatch):
     assert counts() == whole and whole.total() == len(text.split())
 
 
+def test_suffixes_of_a_group_travel_in_one_row():
+    text = " ".join(random.Random(1).choices("a b c d \n", k=3000)).encode()
+    crowded = reduce(phrases.extend, phrases.hashes(["en", "a", "b"]).reshape(-1, 1))
+    rows = [r for batch in phrases.group_suffixes_of("en", text, 3, 4, crowded) for r in batch.to_pylist()]
+    assert len(rows) == len({(r["group"], r["prefix"]) for r in rows}) <= 8
+    found = {p: (n, r["prefix"]) for r in rows for p, n in zip(r["phrases"].split("\n"), np.frombuffer(r["counts"], "i4").tolist(), strict=True)}
+    plain = {p: n for part, counts in phrases.count_suffixes(text, 3) for p, n in zip(part.to_pylist(), counts.tolist(), strict=True) if " " in p}
+    assert found == {p: (n, 3 if p.startswith("a b") else 2) for p, n in plain.items()}
+
+
 def test_new_jobs_on_empty_tables(spark, scratch, vocabulary):
     write(spark, scratch, "documents", [], DOCS)
     write(spark, scratch, "labels", [], "doc_id long, quality int, toxic int")

@@ -10,12 +10,14 @@ of any phrase is the total of the leaves below it.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pandas.util import hash_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -35,36 +37,61 @@ def split_words(text: bytes) -> tuple[pa.StringArray, np.ndarray]:
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     starts = np.flatnonzero(first)
-    offsets = np.append(np.cumsum(inside)[starts] - 1, inside.sum()).astype("i4")
+    offsets = np.append(np.cumsum(inside, dtype="i4")[starts] - 1, inside.sum()).astype("i4")
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
-    return words, np.cumsum(ends)[starts]
+    return words, np.cumsum(ends, dtype="i4")[starts]
 
 
-def count_suffixes(text: bytes, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """Distinct suffixes of all pieces, cut off at ``depth`` words, with a space between words; and how often each occurs."""
+def number_suffixes(text: bytes, depth: int) -> Iterator[tuple[pa.StringArray, list[tuple[np.ndarray, np.ndarray]]]]:
+    """The distinct words of each stretch of a text; and, for one word, two and so on up to ``depth``, a number for
+    each suffix cut off there and whether it has as many words.  :func:`spell` turns numbers into phrases."""
     words, piece = split_words(text)
     room = min(SUFFIXES, int(2 ** (63 / depth)) - 2 * depth)
     for at in range(0, len(words), room):
         coded = words[at : at + room + depth - 1].dictionary_encode()
         codes, own = coded.indices.to_numpy().astype("i8") + 1, piece[at : at + room + depth - 1]
         n, base = min(room, len(codes)), len(coded.dictionary) + 1
-        key = np.zeros(n, "i8")
+        key, levels = np.zeros(n, "i8"), []
         for ahead in range(depth):
             inside = np.zeros(n, bool)
             there = min(n, len(codes) - ahead)
             inside[:there] = own[ahead : ahead + there] == own[:there]
-            key *= base
+            key = key * base
             key[inside] += codes[ahead : ahead + there][inside[:there]]
-        found, counts = np.unique(key, return_counts=True)
-        columns = []
-        for _ in range(depth):
-            found, code = np.divmod(found, base)
-            columns.insert(0, coded.dictionary.take(pa.array(code - 1, mask=code == 0)))
-        yield pc.binary_join_element_wise(*columns, " ", null_handling="skip"), counts
+            levels.append((key, inside))
+        yield coded.dictionary, levels
+
+
+def spell(words: pa.StringArray, numbers: np.ndarray, depth: int) -> pa.StringArray:
+    """The phrases, with a space between words, that have these numbers at ``depth``."""
+    columns = []
+    for _ in range(depth):
+        numbers, code = np.divmod(numbers, len(words) + 1)
+        columns.insert(0, words.take(pa.array(code - 1, mask=code == 0)))
+    return pc.binary_join_element_wise(*columns, " ", null_handling="skip")
+
+
+def count_suffixes(text: bytes, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Distinct suffixes of all pieces, cut off at ``depth`` words, with a space between words; and how often each occurs."""
+    for words, levels in number_suffixes(text, depth):
+        found, counts = np.unique(levels[-1][0], return_counts=True)
+        yield spell(words, found, depth), counts
+
 
+def count_starts(text: bytes, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """How often each word occurs, and each phrase of two to ``depth`` words that begins over one in ``MOST_EXTENDED``
+    suffixes of its stretch; the empty phrase stands for all words."""
+    for words, levels in number_suffixes(text, depth):
+        total = len(levels[0][0])
+        yield pa.array([""]), np.array([total])
+        for size, (numbers, inside) in enumerate(levels, 1):
+            found, counts = np.unique(numbers[inside], return_counts=True)
+            many = counts > (total / MOST_EXTENDED if size > 1 else 0)
+            yield spell(words, found[many], size), counts[many]
 
-def suffix_table(texts: DataFrame, depth: int) -> DataFrame:
-    """``part, phrase, n``: suffixes of ``texts`` (``part, text``) with partial counts, several rows for some."""
+
+def each_part(texts: DataFrame, count: Callable[[str, bytes], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """What ``count`` gives for the texts of each part, many at once (``texts`` has ``part, text``)."""
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,87 +101,131 @@ def suffix_table(texts: DataFrame, depth: int) -> DataFrame:
                 size += len(waiting[part][-1])
                 if size >= TOGETHER or row == len(batch):
                     for part, some in waiting.items():
-                        for suffixes, counts in count_suffixes("\n".join(some).encode().translate(PLAIN), depth):
-                            yield pa.RecordBatch.from_arrays([pa.repeat(part, len(counts)), suffixes, pa.array(counts)], ["part", "phrase", "n"])
+                        yield from count(part, "\n".join(some).encode().translate(PLAIN))
                     waiting, size = defaultdict(list), 0
 
-    return texts.mapInArrow(each, "part string, phrase string, n long")
+    return texts.mapInArrow(each, schema)
+
+
+def hashes(words: Iterable[str]) -> np.ndarray:
+    return hash_array(np.array([*words], object), categorize=False)
 
 
+def extend(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of a prefix and its next word."""
+    return (prefix ^ word) * np.uint64(0x9E3779B97F4A7C15) + (word >> np.uint64(32))
 
-def crowded_prefixes(texts: DataFrame, depth: int, most: int) -> tuple[list[DataFrame], int]:
-    """For one word, two words and so on the prefixes with over ``most`` suffixes; and how many suffixes there are.
 
-    Only prefixes of over ``most`` suffixes are extended.  ``most`` rises with the corpus so
-    far that there are never more than ``MOST_EXTENDED`` of them.
+def group_suffixes_of(part: str, text: bytes, depth: int, groups: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Suffixes of two words or more, one row for all that go to one group: their phrases in lines, and their counts.
+
+    The group follows from the first two words, and from one more for each prefix in ``crowded`` (hashes).
     """
-    found: list[DataFrame] = []
-    total = 0
-    for length in range(1, depth):
-        suffixes = suffix_table(texts, length)
-        if found:
-            longer = suffixes.withColumn("start", F.substring_index("phrase", " ", length - 1))
-            suffixes = longer.join(F.broadcast(found[-1].withColumnRenamed("phrase", "start")), ["part", "start"], "left_semi")
-        seen = Observation()
-        sizes = suffixes.groupBy("part", "phrase").agg(F.sum("n").alias("n")).observe(seen, F.sum("n").alias("n"))
-        large = sizes.where(F.col("n") > most).checkpoint()
-        total = total or seen.get["n"] or 0
-        large = large.where(F.col("n") > total // MOST_EXTENDED).select("part", "phrase").checkpoint()
-        if large.isEmpty():
-            break
-        found.append(large)
-    return found, total
+    for words, levels in number_suffixes(text, depth):
+        found, counts = np.unique(levels[-1][0][levels[1][1]], return_counts=True)
+        if not len(found):
+            continue
+        base, own = len(words) + 1, np.append(np.zeros(1, "u8"), hashes(words.to_pylist()))
+        key, prefix = np.repeat(hashes([part]), len(found)), np.full(len(found), 2)
+        for size in range(1, depth + 1):
+            longer = extend(key, own[found // base ** (depth - size) % base])
+            if size > 2:
+                more = (prefix == size - 1) & np.isin(key, crowded)
+                prefix += more
+                longer = np.where(more, longer, key)
+            key = longer
+        slot = (key >> np.uint64(32)).astype("i8") % groups * (depth + 1) + prefix
+        order = np.argsort(slot.astype("u2") if groups * (depth + 1) < 2**16 else slot, kind="stable")  # 16 bits sort fastest
+        slot = slot[order]
+        at = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
+        ends = np.append(at, len(slot)).astype("i4")
+        lines = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), spell(words, found[order], depth)), "\n")
+        numbers = pa.BinaryArray.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends * 4), pa.py_buffer(counts[order].astype("i4"))])
+        group, prefix = np.divmod(slot[at], depth + 1)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(group.astype("i4")), pa.repeat(part, len(at)), pa.array(prefix.astype("i4")), lines, numbers], ["group", "part", "prefix", "phrases", "counts"]
+        )
 
 
 def read_subtrees(batches: Iterator[pa.RecordBatch], depth: int, least: int) -> Iterator[pa.RecordBatch]:
     """Build the subtrees of a group from its suffixes and return the nodes with their totals.
 
     Sorted suffixes are the leaves of the tree; a node of some depth begins wherever that many
-    first words change.  Nodes below ``least`` are left out, but not those whose prefix is spread
-    over several groups (``prefix`` longer than they are), as each has a part of their total.
+    first words change.  Nodes of one word are left out, and those below ``least``, but not those whose
+    prefix is spread over several groups (``prefix`` longer than they are), as each has a part of their total.
     """
     group = [b for b in batches if len(b)]
     if not group:
         return
     rows = pa.Table.from_batches(group)
-    words = pc.split_pattern(rows["phrase"].combine_chunks(), " ")
-    lengths, starts = words.value_lengths().to_numpy(), words.offsets.to_numpy()[:-1]
-    known = words.flatten().dictionary_encode()
+    counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), "i4").astype("i8")
+    sizes = pc.binary_length(rows["counts"]).to_numpy() // 4
+    words, line = split_words("\n".join(rows["phrases"].to_pylist()).encode())
+    lengths = np.bincount(line, minlength=len(counts))
+    starts = np.cumsum(lengths) - lengths
+    known = words.dictionary_encode()
     numbers = np.append(known.indices.to_numpy(), NO_WORD)
-    codes = [rows["part"].combine_chunks().dictionary_encode().indices.to_numpy()]
+    parts = rows["part"].combine_chunks().dictionary_encode()
+    codes = [np.repeat(parts.indices.to_numpy(), sizes)]
     codes += [numbers[np.where(lengths > k, starts + k, -1)] for k in range(depth)]
-    order = np.lexsort(codes[::-1])
-    counts, prefix = rows["n"].to_numpy()[order], rows["prefix"].to_numpy()[order]
-    begins = np.zeros(len(rows), bool)
+    base = len(known.dictionary) + 1
+    if len(parts.dictionary) * base**depth < 2**63:  # one number per row sorts much faster
+        order = np.argsort(reduce(lambda key, code: key * base + (code + 1), codes[1:], codes[0].astype("i8")))
+    else:
+        order = np.lexsort(codes[::-1])
+    counts, prefix = counts[order], np.repeat(rows["prefix"].to_numpy(), sizes)[order]
+    begins = np.zeros(len(order), bool)
     begins[0] = True
     for size, code in enumerate(codes):
         code = code[order]
         begins[1:] |= code[1:] != code[:-1]
+        if size < 2:
+            continue
         at = np.flatnonzero(begins)
         totals = np.add.reduceat(counts, at)
         nodes = (code[at] != NO_WORD) & ((totals >= least) | (prefix[at] > size))
         first = order[at[nodes]]
         spelled = [known.dictionary.take(pa.array(code[first])) for code in codes[1 : size + 1]]
-        phrase = pc.binary_join_element_wise(*spelled, " ") if size else pa.repeat("", len(first))
-        columns = {"part": rows["part"].take(first), "phrase": phrase, "size": pa.repeat(pa.scalar(size, pa.int32()), len(first)), "n": totals[nodes]}
+        columns = {
+            "part": parts.dictionary.take(pa.array(codes[0][first])), "phrase": pc.binary_join_element_wise(*spelled, " "),
+            "size": pa.repeat(pa.scalar(size, pa.int32()), len(first)), "n": totals[nodes],
+        }
         yield from pa.table(columns).to_batches(100_000)
 
 
 def count_phrases(texts: DataFrame, longest: int, least: int, group_suffixes: int) -> DataFrame:
     """``part, phrase, size, n`` of all phrases of up to ``longest`` words that occur ``least`` times, and the empty
-    phrase, which stands for all words of a part."""
-    crowded, total = crowded_prefixes(texts, longest, group_suffixes)
-    suffixes, prefix = suffix_table(texts, longest), F.lit(1)
-    for length, table in enumerate(crowded, 1):
-        start, known = f"start{length}", f"crowded{length}"
-        suffixes = suffixes.withColumn(start, F.substring_index("phrase", " ", length))
-        suffixes = suffixes.join(F.broadcast(table.select("part", F.col("phrase").alias(start), F.lit(1).alias(known))), ["part", start], "left")
-        prefix += F.coalesce(known, F.lit(0))
-    suffixes = suffixes.select("part", "phrase", "n", prefix.cast("int").alias("prefix"))
-    group = F.xxhash64("part", F.expr("substring_index(phrase, ' ', prefix)"))
-    groups = suffixes.repartition(max(1, -(-total // group_suffixes)), group)
-    nodes = groups.mapInArrow(lambda batches: read_subtrees(batches, longest, least), "part string, phrase string, size int, n long")
-    return nodes.groupBy("part", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0))
+    phrase, which stands for all words of a part.
+
+    Words are counted first.  Subtrees begin at two words, and a longer prefix is taken where over
+    ``group_suffixes`` suffixes begin alike.  The first pass finds those too: it leaves out so little of
+    a phrase that half of that number remains.
+    """
+
+    def starts_of(part: str, text: bytes) -> Iterator[pa.RecordBatch]:
+        for phrases, counts in count_starts(text, longest - 1):
+            yield pa.RecordBatch.from_arrays([pa.repeat(part, len(counts)), phrases, pa.array(counts)], ["part", "phrase", "n"])
+
+    starts = each_part(texts, starts_of, "part string, phrase string, n long").groupBy("part", "phrase").agg(F.sum("n").alias("n"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    starts = starts.withColumn("size", size).where((F.col("size") != 1) | (F.col("n") >= least)).checkpoint()
+    total = starts.where("size = 0").agg(F.sum("n")).first()[0] or 0
+    most = max(group_suffixes, 2 * total // MOST_EXTENDED)
+    # These are MOST_EXTENDED at most for each length.
+    extended = starts.where((F.col("size") > 1) & (F.col("n") > most // 2)).select("part", "phrase").collect()
+    keys = [reduce(extend, hashes([part, *phrase.split(" ")]).reshape(-1, 1)) for part, phrase in extended]
+    crowded = np.concatenate([np.empty(0, "u8"), *keys])
+
+    groups = max(1, -(-total // group_suffixes))
+    suffixes = each_part(
+        texts, lambda part, text: group_suffixes_of(part, text, longest, groups, crowded),
+        "group int, part string, prefix int, phrases string, counts binary",
+    )
+    nodes = suffixes.repartitionById(groups, "group").mapInArrow(
+        lambda batches: read_subtrees(batches, longest, least), "part string, phrase string, size int, n long"
+    )
+    longer = nodes.groupBy("part", "phrase", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return longer.unionByName(starts.where("size < 2"))
 
 
 def mine_phrases(
