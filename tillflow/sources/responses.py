@@ -75,29 +75,24 @@ def capture_report(responses: DataFrame, deduplicate: bool = True) -> DataFrame:
     )
 
 
-def _bind(record, name: str):
-    value = J.field(record, name)
-    present = J.is_present(value)
+def _bound(value, name: str) -> Column:
+    """A variant as the declared type of the sale column ``name``; NULL for another JSON type or a number out of range."""
     if name == "id":
-        ok = J.is_whole_number(value)
-        bound = F.when(ok, J.as_type(value, "bigint"))
-    elif name == "quantity":
-        ok = J.is_whole_number(value)
-        bound = F.when(ok, J.as_type(value, "int"))
-    elif name == "sale_amount":
-        ok = J.is_number(value)
-        bound = F.when(ok, J.as_type(value, "double"))
-    else:
-        ok = J.is_string(value)
-        bound = F.when(ok, J.as_type(value, "string"))
-    # A present value of the wrong JSON type, or a number out of range, is bad.
-    bad = present & bound.isNull()
-    return bound, bad
+        return F.when(J.is_whole_number(value), J.as_type(value, "bigint"))
+    if name == "quantity":
+        return F.when(J.is_whole_number(value), J.as_type(value, "int"))
+    if name == "sale_amount":
+        return F.when(J.is_number(value), J.as_type(value, "double"))
+    return F.when(J.is_string(value), J.as_type(value, "string"))
+
+
+def _names_of(bad: dict[str, Column]) -> Column:
+    return F.filter(F.array(*[F.when(wrong, F.lit(name)) for name, wrong in bad.items()]), lambda x: x.isNotNull())
 
 
 def _bad_fields(record):
-    bads = [F.when(_bind(record, name)[1], F.lit(name)) for name in SALE_COLUMNS]
-    return F.filter(F.array(*bads), lambda x: x.isNotNull())
+    values = {name: J.field(record, name) for name in SALE_COLUMNS}
+    return _names_of({name: J.is_present(value) & _bound(value, name).isNull() for name, value in values.items()})
 
 
 def bind_sale_records(elements: DataFrame) -> DataFrame:
@@ -108,9 +103,12 @@ def bind_sale_records(elements: DataFrame) -> DataFrame:
     goes into ``bad_fields`` in schema order.  ``sale_date`` stays text.
     Unknown keys are dropped.
     """
-    record = F.col("record")
-    cols = [_bind(record, name)[0].alias(name) for name in SALE_COLUMNS]
-    return elements.select("fetch_id", "position", *cols, _bad_fields(record).alias("bad_fields"))
+    # In steps, so that each value is looked up once and converted once.
+    values = elements.select("fetch_id", "position", *[J.field("record", name).alias(name) for name in SALE_COLUMNS])
+    present = [J.is_present(name).alias(f"has_{name}") for name in SALE_COLUMNS]
+    bound = values.select("fetch_id", "position", *[_bound(F.col(name), name).alias(name) for name in SALE_COLUMNS], *present)
+    bad = _names_of({name: F.col(f"has_{name}") & F.col(name).isNull() for name in SALE_COLUMNS})
+    return bound.select("fetch_id", "position", *SALE_COLUMNS, bad.alias("bad_fields"))
 
 
 def sale_type_violations(elements: DataFrame, on_violation: str = "report") -> DataFrame:
