@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import jobs, phrases
 from tillflow.llm.filter_audit import potentials
 from tillflow.llm.phrases import mine_phrases
-from tillflow.llm.subwords import encode_texts
+from tillflow.llm.subwords import SPACE, encode_texts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -63,6 +63,20 @@ def test_subwords_stop_at_a_difference(spark, vocabulary, monkeypatch):
         encoder.encode_batch(["other words"])
 
 
+def test_new_words_are_joined_together(vocabulary, monkeypatch):
+    from tillflow.llm.subwords import LONGEST_KNOWN, PieceEncoder
+
+    rng = random.Random(6)
+    letters = "etaoinshrdluxxx.,-\nß漢😀" + SPACE * 2
+    words = ["".join(rng.choices(letters, k=rng.randint(1, LONGEST_KNOWN - 1))) for _ in range(500)] + ["x" * n for n in range(1, LONGEST_KNOWN)]
+    encoder = PieceEncoder(open(vocabulary, "rb").read())
+    assert encoder.merge_together(words) == [encoder.merge(word) for word in words]
+    monkeypatch.setattr(PieceEncoder, "merge", lambda self, word: pytest.fail("a short word was joined on its own"))
+    text = " ".join(words).replace(SPACE, " ")
+    ids = encoder.library.encode(text, add_eos=True)
+    assert [list(found) for found in PieceEncoder(open(vocabulary, "rb").read()).encode_batch([text])] == [ids]
+
+
 def test_potentials_give_the_mean_over_all_orders():
     rng = random.Random(2)
     value = [0, *[rng.randint(0, 50) for _ in range(15)]]
